@@ -52,6 +52,16 @@ def transliterate_text(text: str) -> str:
     return decomposed.encode("ascii", "ignore").decode("ascii")
 
 
+def strip_marks_text(text: str) -> str:
+    """NFKD decomposition with the combining marks (accents) dropped; other characters stay."""
+    return "".join(ch for ch in unicodedata.normalize("NFKD", text) if not unicodedata.combining(ch))
+
+
+@F.pandas_udf(T.StringType())
+def _strip_marks_udf(values: pd.Series) -> pd.Series:
+    return values.map(strip_marks_text, na_action="ignore")
+
+
 @F.pandas_udf(T.StringType())
 def _fold_udf(values: pd.Series) -> pd.Series:
     return values.map(fold_text, na_action="ignore")
@@ -73,6 +83,11 @@ def transliterate(col: Column | str) -> Column:
     return _transliterate_udf(F.col(col) if isinstance(col, str) else col)
 
 
+def strip_marks(col: Column | str) -> Column:
+    """Remove accents: NFKD decomposition without its combining marks."""
+    return _strip_marks_udf(F.col(col) if isinstance(col, str) else col)
+
+
 def title_letters(col: Column | str) -> Column:
     """Upper-case each letter at the start or after a non-letter; lower-case the other letters.
 

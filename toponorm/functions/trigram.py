@@ -7,8 +7,9 @@ space on each side. Each 3-character window adds 1 to bucket
 length unless all are zero. Case, accents and outer spaces do not change the vector;
 similar spellings get near vectors. It measures spelling, not meaning.
 
-Everything after the fold runs on the JVM: ``md5``, ``conv`` and higher-order array
-functions, so no Python worker is involved in building the vector.
+The encoder is a small per-text helper (fold, windows, md5, counts) run as an
+Arrow-batched pandas UDF: jobs call it on distinct texts only, and Spark spreads those
+over the executors.
 """
 
 from __future__ import annotations
@@ -16,41 +17,30 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from toponorm.functions.text import fold_key, fold_text, strip_ascii_space
+from toponorm.functions.text import fold_text
 
 TRIGRAM_ENCODER_ID = "trigram256"
 TRIGRAM_WIDTH = 256
 
 
-def _bucket_counts(padded: Column) -> Column:
-    n_windows = F.length(padded) - 2
-    positions = F.when(n_windows > 0, F.sequence(F.lit(1), n_windows)).otherwise(F.array().cast("array<int>"))
-    buckets = F.transform(
-        positions,
-        lambda i: F.pmod(F.conv(F.substring(F.md5(F.substring(padded, i, 3)), 1, 8), 16, 10).cast("bigint"),
-                         F.lit(TRIGRAM_WIDTH)).cast("int"))
-    return F.transform(F.sequence(F.lit(0), F.lit(TRIGRAM_WIDTH - 1)),
-                       lambda b: F.size(F.filter(buckets, lambda x: x == b)).cast("double"))
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _trigram_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: trigram_vector_py(t).tolist(), na_action="ignore")
 
 
-def with_trigram_vector(df: DataFrame, text: str, output: str = "embedding", folded: bool = False) -> DataFrame:
-    """Add ``output`` (array<double>, 256 wide): the trigram vector of column ``text``.
+def trigram_vector(text: Column | str) -> Column:
+    """Trigram vector (array<double>, 256 wide) of raw text; null for null."""
+    return _trigram_udf(F.col(text) if isinstance(text, str) else text)
 
-    ``folded=True`` says the column already holds folded text. Null text gives null.
-    The fold is a Python UDF, so it is computed into its own column first; the vector is
-    then built by JVM expressions in separate projections.
-    """
-    out = df.withColumn("_tg_folded", F.col(text) if folded else fold_key(F.col(text)))
-    out = out.withColumn("_tg_padded", F.concat(F.lit(" "), strip_ascii_space(F.col("_tg_folded")), F.lit(" ")))
-    out = out.withColumn("_tg_counts", _bucket_counts(F.col("_tg_padded")))
-    out = out.withColumn("_tg_norm", F.sqrt(F.aggregate("_tg_counts", F.lit(0.0), lambda acc, x: acc + x * x)))
-    vector = (F.when(F.col("_tg_folded").isNull(), F.lit(None))
-              .when(F.col("_tg_norm") == 0, F.col("_tg_counts"))
-              .otherwise(F.transform("_tg_counts", lambda x: x / F.col("_tg_norm"))))
-    return out.withColumn(output, vector).drop("_tg_folded", "_tg_padded", "_tg_counts", "_tg_norm")
+
+def with_trigram_vector(df: DataFrame, text: str, output: str = "embedding") -> DataFrame:
+    """Add ``output``: the trigram vector of column ``text`` (null for null)."""
+    return df.withColumn(output, trigram_vector(text))
 
 
 def trigram_vector_py(text: str) -> np.ndarray:
