@@ -215,57 +215,80 @@ def _nearest_broadcast(qs, cands, query_cols, key, order, k, metric, schema) ->
     return qs.mapInPandas(score_partition, schema)
 
 
-def _nearest_blocked(qs, cands, query_cols, key, order, k, metric, schema, n_cands, cell_rows) -> DataFrame:
-    n_queries = qs.count()
-    cand_blocks = max(1, math.ceil(n_cands / cell_rows))
-    query_blocks = max(1, math.ceil(n_queries / cell_rows))
-    score = _score_name(metric)
+def score_cells(q_cells: DataFrame, c_cells: DataFrame, cell_cols: Sequence[str], query_cols: Sequence[str],
+                key: str, order: Sequence[str], k: int, metric: str) -> DataFrame:
+    """Score every cell of a partition of the (query x candidate) space in one task each.
+
+    ``q_cells`` holds ``cell_cols``, ``query_cols`` and ``_vec``; ``c_cells`` holds
+    ``cell_cols``, ``key``, the ``order`` columns and ``_vec``. Each cell emits, per query,
+    its local ``k`` best candidates as rows of ``query_cols, _invalid, _tie, <order>,
+    _key, _score`` (``_invalid`` = 1 and nulls when the cell has no answer for the query).
+    """
     query_cols = list(query_cols)
-    order_cols = [c for c in order]
-
-    q_cells = (qs.withColumn("_qb", F.pmod(F.xxhash64(*query_cols), F.lit(query_blocks)).cast("int"))
-               .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(cand_blocks - 1)))))
-    c_cells = (cands.withColumn("_cb", F.pmod(F.xxhash64(key), F.lit(cand_blocks)).cast("int"))
-               .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
-
-    local_fields = [qs.schema[c] for c in query_cols] + [
+    order_cols = list(order)
+    local_fields = [q_cells.schema[c] for c in query_cols] + [
         T.StructField("_invalid", T.IntegerType()),
         T.StructField("_tie", T.DoubleType()),
-        *[cands.schema[c] for c in order_cols],
-        T.StructField("_key", cands.schema[key].dataType),
+        *[c_cells.schema[c] for c in order_cols],
+        T.StructField("_key", c_cells.schema[key].dataType),
         T.StructField("_score", T.DoubleType()),
     ]
-    local_schema = T.StructType(local_fields)
+    names = [f.name for f in local_fields]
 
     def score_cell(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty:
-            return pd.DataFrame({f.name: [] for f in local_fields})
-        cpdf = _sorted_candidates(cpdf, order_cols)
-        cand_matrix, _ = _as_matrix(list(cpdf["_vec"])) if len(cpdf) else (np.zeros((0, 0)), None)
-        width = cand_matrix.shape[1] if len(cpdf) else None
-        q, valid = _as_matrix(list(qpdf["_vec"]), width)
-        results = score_top_k(q, valid, cand_matrix, k, metric) if len(cpdf) else [[] for _ in range(len(qpdf))]
+            return pd.DataFrame({n: [] for n in names})
+        if cpdf.empty:
+            results = [[] for _ in range(len(qpdf))]
+        else:
+            cpdf = _sorted_candidates(cpdf, order_cols)
+            cand_matrix, _ = _as_matrix(list(cpdf["_vec"]))
+            q, valid = _as_matrix(list(qpdf["_vec"]), cand_matrix.shape[1])
+            results = score_top_k(q, valid, cand_matrix, k, metric)
+        idents = qpdf[query_cols].itertuples(index=False, name=None)
+        order_values = list(cpdf[order_cols].itertuples(index=False, name=None)) if not cpdf.empty else []
+        keys = list(cpdf[key]) if not cpdf.empty else []
         rows = []
-        for r, found in enumerate(results):
-            ident = [qpdf.iloc[r][c] for c in query_cols]
+        for ident, found in zip(idents, results):
             if not found:
-                rows.append(ident + [1, None] + [None] * len(order_cols) + [None, None])
+                rows.append(list(ident) + [1, None] + [None] * len(order_cols) + [None, None])
                 continue
             for ci, value in found:
                 tie = round(value, TIE_DECIMALS) if metric == "l2" else -round(value, TIE_DECIMALS)
-                rows.append(ident + [0, tie] + [cpdf.iloc[ci][c] for c in order_cols] + [cpdf.iloc[ci][key], value])
-        return pd.DataFrame(rows, columns=[f.name for f in local_fields])
+                rows.append(list(ident) + [0, tie] + list(order_values[ci]) + [keys[ci], value])
+        return pd.DataFrame(rows, columns=names)
+
+    grouped_q = q_cells.groupBy(*cell_cols)
+    grouped_c = c_cells.groupBy(*cell_cols)
+    return grouped_q.cogroup(grouped_c).applyInPandas(score_cell, T.StructType(local_fields))
 
-    local = q_cells.groupBy("_qb", "_cb").cogroup(c_cells.groupBy("_qb", "_cb")).applyInPandas(score_cell, local_schema)
-    ranked = F.struct("_invalid", "_tie", *order_cols, "_key", "_score")
+
+def merge_cells(local: DataFrame, query_cols: Sequence[str], order: Sequence[str], k: int, metric: str) -> DataFrame:
+    """Global ``k`` best per query from the cells' local results (a partial aggregate)."""
+    query_cols = list(query_cols)
+    score = _score_name(metric)
+    ranked = F.struct("_invalid", "_tie", *order, "_key", "_score")
     if k == 1:
         best = local.groupBy(*query_cols).agg(F.min(ranked).alias("_best"))
-        return best.select(*query_cols,
-                           F.when(F.col("_best._invalid") == 0, F.lit(1)).cast("int").alias("rank"),
-                           F.when(F.col("_best._invalid") == 0, F.col("_best._key")).alias("key"),
-                           F.when(F.col("_best._invalid") == 0, F.col("_best._score")).alias(score))
+        ok = F.col("_best._invalid") == 0
+        return best.select(*query_cols, F.when(ok, F.lit(1)).cast("int").alias("rank"),
+                           F.when(ok, F.col("_best._key")).alias("key"),
+                           F.when(ok, F.col("_best._score")).alias(score))
     merged = (local.groupBy(*query_cols)
               .agg(F.slice(F.array_sort(F.filter(F.collect_list(ranked), lambda s: s["_invalid"] == 0)), 1, k).alias("_top")))
     exploded = merged.select(*query_cols, F.posexplode_outer("_top").alias("_pos", "_hit"))
     return exploded.select(*query_cols, (F.col("_pos") + 1).cast("int").alias("rank"),
                            F.col("_hit._key").alias("key"), F.col("_hit._score").alias(score))
+
+
+def _nearest_blocked(qs, cands, query_cols, key, order, k, metric, schema, n_cands, cell_rows) -> DataFrame:
+    n_queries = qs.count()
+    cand_blocks = max(1, math.ceil(n_cands / cell_rows))
+    query_blocks = max(1, math.ceil(n_queries / cell_rows))
+    query_cols = list(query_cols)
+    q_cells = (qs.withColumn("_qb", F.pmod(F.xxhash64(*query_cols), F.lit(query_blocks)).cast("int"))
+               .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(cand_blocks - 1)))))
+    c_cells = (cands.withColumn("_cb", F.pmod(F.xxhash64(key), F.lit(cand_blocks)).cast("int"))
+               .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
+    local = score_cells(q_cells, c_cells, ["_qb", "_cb"], query_cols, key, order, k, metric)
+    return merge_cells(local, query_cols, order, k, metric)

@@ -77,6 +77,28 @@ def commit(df: DataFrame, location: str, fmt: str = "parquet", **options: str) -
     return batch
 
 
+def commit_once(df: DataFrame, location: str, tag: str, fmt: str = "parquet", **options: str) -> str | None:
+    """Commit ``df`` as the batch for ``tag`` unless a complete batch for ``tag`` exists.
+
+    Streaming sinks call this with the micro-batch id: a batch replayed after a restart
+    finds its earlier commit and writes nothing, so every batch lands exactly once.
+    Returns the new batch path, or None when the tag was already committed.
+    """
+    prefix = f"batch=tag-{tag}-"
+    if any(posixpath.basename(b).startswith(prefix) for b in committed_batches(df.sparkSession, location)):
+        return None
+    spark = df.sparkSession
+    batch = posixpath.join(location, f"{prefix}{uuid.uuid4().hex[:8]}")
+    try:
+        df.write.format(fmt).options(**options).mode("errorifexists").save(batch)
+    except Exception:
+        fs, hpath = _hadoop_fs(spark, batch)
+        if fs.exists(hpath):
+            fs.delete(hpath, True)
+        raise
+    return batch
+
+
 def read_snapshot(spark: SparkSession, location: str, schema: T.StructType | None = None,
                   fmt: str = "parquet") -> DataFrame | None:
     """The newest complete batch of a snapshot table, or None when nothing is committed."""
