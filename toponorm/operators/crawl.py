@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toponorm.functions.html_cards import page_cards
-from toponorm.operators.joins import lookup_join
+from toponorm.operators.joins import lookup_join, reused
 
 
 def url_pattern(template: str) -> str:
@@ -64,14 +64,17 @@ def bad_pages(pages: DataFrame) -> DataFrame:
 
 def directory_pages(pages: DataFrame, template: str) -> DataFrame:
     """The current fetch of every directory URL, with ``slug``, ``page``, ``cards`` (names,
-    null entries for cards without a name) and ``n_cards``. Other URLs are left out."""
+    null entries for cards without a name) and ``n_cards``. Other URLs are left out.
+
+    Each page is parsed once: the parsed table (without the page bodies) is kept for the
+    several steps that read it."""
     pattern = url_pattern(template)
     current = latest_fetch(pages)
     parsed = (current.where(F.col("url").rlike(pattern))
               .withColumn("slug", F.regexp_extract("url", pattern, 1))
               .withColumn("page", F.regexp_extract("url", pattern, 2).cast("int")))
     with_cards = parsed.withColumn("cards", F.coalesce(page_cards(F.col("html")), F.array().cast("array<string>")))
-    return with_cards.withColumn("n_cards", F.size("cards").cast("int"))
+    return reused(with_cards.withColumn("n_cards", F.size("cards").cast("int")).drop("html"))
 
 
 def first_gap(pages: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ splitting never multiplies work.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +28,24 @@ def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def reused(df: DataFrame) -> DataFrame:
+    """Keep ``df`` once it is computed, for a plan that reads it more than once.
+
+    Memory first, disk beyond; a lost executor's blocks are recomputed from the lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "left",
                 limit: int | None = None) -> DataFrame:
     """Join ``big`` to ``small`` (unique on ``on``), broadcasting ``small`` when its size
-    is checked to be within the limit and shuffling otherwise."""
+    is checked to be within the limit and shuffling otherwise.
+
+    The lookup side is kept once computed, so the job that checks its size also
+    produces the rows the broadcast ships; nothing upstream runs twice.
+    """
+    small = reused(small)
     if fits_broadcast(small, limit):
         return big.join(F.broadcast(small), on=on, how=how)
+    small.unpersist()
     return big.join(small, on=on, how=how)

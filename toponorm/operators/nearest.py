@@ -36,6 +36,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from toponorm.operators.joins import reused
+
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 DEFAULT_CELL_ROWS = 20_000
 # Upper bound on the entries of one score matrix slice (queries x candidates).
@@ -154,7 +156,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, *, query_cols: Sequence[s
     if max_broadcast_bytes is None:
         max_broadcast_bytes = int(spark.conf.get("toponorm.nearest.maxBroadcastBytes", str(DEFAULT_MAX_BROADCAST_BYTES)))
     cand_cols = list(dict.fromkeys([key, *order]))
-    cands = candidates.select(*cand_cols, F.col(candidate_vector).alias("_vec"))
+    cands = reused(candidates.select(*cand_cols, F.col(candidate_vector).alias("_vec")))
     qs = queries.select(*query_cols, F.col(query_vector).alias("_vec"))
     n_cands, width = _candidate_stats(cands, "_vec")
     if n_cands == 0:
