@@ -228,30 +228,37 @@ def score_cells(q_cells: DataFrame, c_cells: DataFrame, cell_cols: Sequence[str]
     """
     query_cols = list(query_cols)
     order_cols = list(order)
+    # Candidate columns get names of their own, so the two cogroup inputs never share a
+    # column name, even when queries and candidates come from the same table.
+    cand_names = {c: f"_c{i}" for i, c in enumerate(dict.fromkeys([key, *order_cols]))}
+    c_side = c_cells.select(*cell_cols, *[F.col(c).alias(n) for c, n in cand_names.items()],
+                            F.col("_vec").alias("_cvec"))
     local_fields = [q_cells.schema[c] for c in query_cols] + [
         T.StructField("_invalid", T.IntegerType()),
         T.StructField("_tie", T.DoubleType()),
-        *[c_cells.schema[c] for c in order_cols],
+        *[T.StructField(c, c_cells.schema[c].dataType) for c in order_cols],
         T.StructField("_key", c_cells.schema[key].dataType),
         T.StructField("_score", T.DoubleType()),
     ]
     names = [f.name for f in local_fields]
+    order_internal = [cand_names[c] for c in order_cols]
+    key_internal = cand_names[key]
 
     def score_cell(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty:
             return pd.DataFrame({n: [] for n in names})
         if cpdf.empty:
             results = [[] for _ in range(len(qpdf))]
+            order_values, keys = [], []
         else:
-            cpdf = _sorted_candidates(cpdf, order_cols)
-            cand_matrix, _ = _as_matrix(list(cpdf["_vec"]))
+            cpdf = _sorted_candidates(cpdf, order_internal)
+            cand_matrix, _ = _as_matrix(list(cpdf["_cvec"]))
             q, valid = _as_matrix(list(qpdf["_vec"]), cand_matrix.shape[1])
             results = score_top_k(q, valid, cand_matrix, k, metric)
-        idents = qpdf[query_cols].itertuples(index=False, name=None)
-        order_values = list(cpdf[order_cols].itertuples(index=False, name=None)) if not cpdf.empty else []
-        keys = list(cpdf[key]) if not cpdf.empty else []
+            order_values = list(cpdf[order_internal].itertuples(index=False, name=None))
+            keys = list(cpdf[key_internal])
         rows = []
-        for ident, found in zip(idents, results):
+        for ident, found in zip(qpdf[query_cols].itertuples(index=False, name=None), results):
             if not found:
                 rows.append(list(ident) + [1, None] + [None] * len(order_cols) + [None, None])
                 continue
@@ -261,7 +268,7 @@ def score_cells(q_cells: DataFrame, c_cells: DataFrame, cell_cols: Sequence[str]
         return pd.DataFrame(rows, columns=names)
 
     grouped_q = q_cells.groupBy(*cell_cols)
-    grouped_c = c_cells.groupBy(*cell_cols)
+    grouped_c = c_side.groupBy(*cell_cols)
     return grouped_q.cogroup(grouped_c).applyInPandas(score_cell, T.StructType(local_fields))
 
 

@@ -32,8 +32,10 @@ def pairs_within(candidates: DataFrame, radius: float, *, key: str = "key", vect
     with_block = cands.withColumn("_b", F.pmod(F.xxhash64("_key"), F.lit(blocks)).cast("int"))
     left = with_block.select(F.col("_b").alias("_i"), F.explode(F.sequence("_b", F.lit(blocks - 1))).alias("_j"),
                              "_key", "_vec")
+    # The right side gets its own column names: both sides come from one table, and
+    # distinct names keep the two inputs of the cogroup apart.
     right = with_block.select(F.explode(F.sequence(F.lit(0), "_b")).alias("_i"), F.col("_b").alias("_j"),
-                              "_key", "_vec")
+                              F.col("_key").alias("_rkey"), F.col("_vec").alias("_rvec"))
     key_type = candidates.schema[key].dataType
     schema = T.StructType([T.StructField("key_a", key_type), T.StructField("key_b", key_type),
                            T.StructField("distance", T.DoubleType())])
@@ -42,12 +44,12 @@ def pairs_within(candidates: DataFrame, radius: float, *, key: str = "key", vect
         if lpdf.empty or rpdf.empty:
             return pd.DataFrame({"key_a": [], "key_b": [], "distance": []})
         a, a_ok = _as_matrix(list(lpdf["_vec"]))
-        b, b_ok = _as_matrix(list(rpdf["_vec"]), a.shape[1])
+        b, b_ok = _as_matrix(list(rpdf["_rvec"]), a.shape[1])
         a_sq = np.einsum("ij,ij->i", a, a)
         b_sq = np.einsum("ij,ij->i", b, b)
         approx = np.sqrt(np.maximum(a_sq[:, None] + b_sq[None, :] - 2.0 * (a @ b.T), 0.0))
         rows_a, rows_b = np.nonzero(approx <= radius + SHORTLIST_TOLERANCE)
-        ka, kb = list(lpdf["_key"]), list(rpdf["_key"])
+        ka, kb = list(lpdf["_key"]), list(rpdf["_rkey"])
         out = []
         for i, j in zip(rows_a, rows_b):
             if not (a_ok[i] and b_ok[j]) or ka[i] == kb[j]:
