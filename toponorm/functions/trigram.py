@@ -30,7 +30,7 @@ TRIGRAM_WIDTH = 256
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _trigram_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: trigram_vector_py(t).tolist(), na_action="ignore")
+    return texts.map(trigram_vector_py, na_action="ignore")
 
 
 def trigram_vector(text: Column | str) -> Column:
@@ -43,13 +43,26 @@ def with_trigram_vector(df: DataFrame, text: str, output: str = "embedding") ->
     return df.withColumn(output, trigram_vector(text))
 
 
+# Bucket of each trigram seen so far in this Python worker. Folded text is ASCII, so the
+# number of distinct trigrams is small and each one is hashed once per worker.
+_BUCKETS: dict[str, int] = {}
+_MAX_REMEMBERED = 1 << 20
+
+
+def _bucket(gram: str) -> int:
+    bucket = _BUCKETS.get(gram)
+    if bucket is None:
+        digest = hashlib.md5(gram.encode("utf-8")).digest()
+        bucket = int.from_bytes(digest[:4], "big") % TRIGRAM_WIDTH
+        if len(_BUCKETS) < _MAX_REMEMBERED:
+            _BUCKETS[gram] = bucket
+    return bucket
+
+
 def trigram_vector_py(text: str) -> np.ndarray:
-    """The same encoder in plain Python, for batch encoders and tests."""
-    stripped = fold_text(text).strip()
-    padded = f" {stripped} "
-    counts = np.zeros(TRIGRAM_WIDTH, dtype=np.float64)
-    for i in range(len(padded) - 2):
-        digest = hashlib.md5(padded[i:i + 3].encode("utf-8")).hexdigest()
-        counts[int(digest[:8], 16) % TRIGRAM_WIDTH] += 1.0
+    """The encoder for one text: fold, strip, pad, count trigram buckets, normalise."""
+    padded = f" {fold_text(text).strip()} "
+    buckets = [_bucket(padded[i:i + 3]) for i in range(len(padded) - 2)]
+    counts = np.bincount(buckets, minlength=TRIGRAM_WIDTH).astype(np.float64)
     norm = float(np.sqrt(np.dot(counts, counts)))
     return counts / norm if norm > 0 else counts
