@@ -95,8 +95,8 @@ def normalize_cities(spark: SparkSession, data_dir: str, location: str | None =
     the enriched table (``row_id`` first)."""
     listings = tables.read_listings(spark, data_dir).select("row_id", "cidade")
     matches = match_table(spark, data_dir, CITY_KIND, "cidade")
-    enriched = attach_matches(listings, "cidade", matches, "_key")
-    out = enriched.select("row_id", "cidade", text.title_letters(F.col("_key")).alias("cidade_estimada"))
+    titled = matches.withColumn("key", text.title_letters(F.col("key")))
+    out = attach_matches(listings, "cidade", titled, "cidade_estimada").select("row_id", "cidade", "cidade_estimada")
     return store.replace_snapshot(out, location or job_dir(spark, "outputs", "normalize_cities"))
 
 
@@ -172,8 +172,9 @@ def city_enrichment(spark: SparkSession, data_dir: str, listings: DataFrame) ->
     """``row_id, cidade, cidade_estimada`` for the given listing rows."""
     vectors = stored_text_vectors(spark, data_dir)
     matches = match_texts(listing_texts(listings, "cidade"), vectors, stored_keys(spark, data_dir, CITY_KIND))
-    enriched = attach_matches(listings.select("row_id", "cidade"), "cidade", matches, "_key")
-    return enriched.select("row_id", "cidade", text.title_letters(F.col("_key")).alias("cidade_estimada"))
+    titled = matches.withColumn("key", text.title_letters(F.col("key")))
+    enriched = attach_matches(listings.select("row_id", "cidade"), "cidade", titled, "cidade_estimada")
+    return enriched.select("row_id", "cidade", "cidade_estimada")
 
 
 def resume_normalize_cities(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

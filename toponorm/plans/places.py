@@ -104,11 +104,13 @@ def _vectors_for(texts: DataFrame, stored: DataFrame, encoder=None) -> DataFrame
 
 
 def _finish(spark, cleaned, city_dict, city_matches, nb_dict, nb_matches, output) -> DataFrame:
-    with_city = attach_matches(cleaned, "cidade", city_matches, "_city_key")
-    with_city = with_city.withColumn("cidade_estimada", text.title_letters(F.col("_city_key"))).drop("_city_key")
+    # Title case and official spelling are worked out once per distinct city text, then
+    # attached to the rows with the neighborhood match.
+    titled = city_matches.withColumn("key", text.title_letters(F.col("key")))
+    restored = dictionary.lookup_with_fallback(titled, "key", city_dict, "key")
+    with_city = attach_matches(cleaned, "cidade", restored, "cidade_estimada")
     with_both = attach_matches(with_city, "bairro", nb_matches, "bairro_estimado")
-    restored = dictionary.lookup_with_fallback(with_both, "cidade_estimada", city_dict, "cidade_estimada")
-    result = restored.select(*cleaned.columns, "cidade_estimada", "bairro_estimado")
+    result = with_both.select(*cleaned.columns, "cidade_estimada", "bairro_estimado")
     return store.replace_snapshot(result, output)
 
 

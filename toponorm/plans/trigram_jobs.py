@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from toponorm.functions import text
 from toponorm.functions.trigram import with_trigram_vector
 from toponorm.operators import crawl, dictionary
+from toponorm.operators.joins import lookup_join
 from toponorm.operators.nearest import nearest
 from toponorm.plans.common import DIRECTORY_URL_TEMPLATE, city_dictionary
 from toponorm.plans.matching_jobs import attach_matches, listing_texts
@@ -55,9 +56,10 @@ def normalize_cities_trigram(spark: SparkSession, data_dir: str, location: str |
     city_dict = city_dictionary(spark, data_dir)
     matches = match_cities_trigram(listing_texts(listings, "cidade"), city_dict)
     matches = store.replace_snapshot(matches, job_dir(spark, "matches", "city_trigram"))
-    enriched = attach_matches(listings, "cidade", matches, "_key")
-    titled = enriched.withColumn("cidade_estimada", text.title_letters(F.col("_key")))
-    restored = dictionary.lookup_with_fallback(titled, "cidade_estimada", city_dict, "cidade_final")
+    titled = matches.withColumn("key", text.title_letters(F.col("key")))
+    restored_per_text = dictionary.lookup_with_fallback(titled, "key", city_dict, "final")
+    per_text = restored_per_text.select("text", F.col("key").alias("cidade_estimada"), F.col("final").alias("cidade_final"))
+    restored = lookup_join(listings, per_text.withColumnRenamed("text", "cidade"), "cidade")
     out = restored.select("row_id", "cidade", "cidade_estimada", "cidade_final")
     return store.replace_snapshot(out, location or job_dir(spark, "outputs", "normalize_cities_trigram"))
 

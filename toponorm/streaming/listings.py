@@ -101,9 +101,10 @@ def stored_city_matches(spark: SparkSession, data_dir: str, location: str | None
     return store.replace_snapshot(matches, location or job_dir(spark, "matches", "stored_city_all"), MATCH_SCHEMA)
 
 
-def _with_city_key(spark: SparkSession, data_dir: str, stream: DataFrame) -> DataFrame:
+def _with_city_key(spark: SparkSession, data_dir: str, stream: DataFrame, titled: bool = False) -> DataFrame:
     matches = stored_city_matches(spark, data_dir).where(F.col("text") != "")
-    return lookup_join(stream, matches.select(F.col("text").alias("cidade"), F.col("key").alias("_key")), "cidade")
+    key = text.title_letters(F.col("key")) if titled else F.col("key")
+    return lookup_join(stream, matches.select(F.col("text").alias("cidade"), key.alias("_key")), "cidade")
 
 
 def stream_normalize_cities(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -112,8 +113,8 @@ def stream_normalize_cities(spark: SparkSession, data_dir: str, output: str | No
     output = output or job_dir(spark, "streams", "normalize_cities", "output")
     checkpoint = checkpoint or job_dir(spark, "streams", "normalize_cities", "checkpoint")
     stream = listing_stream(spark, data_dir).select("row_id", "cidade")
-    enriched = _with_city_key(spark, data_dir, stream).select(
-        "row_id", "cidade", text.title_letters(F.col("_key")).alias("cidade_estimada"))
+    enriched = _with_city_key(spark, data_dir, stream, titled=True).select(
+        "row_id", "cidade", F.col("_key").alias("cidade_estimada"))
     _run(enriched.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
     return spark.read.schema(enriched.schema).parquet(output)
 
