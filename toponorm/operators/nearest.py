@@ -96,9 +96,19 @@ def score_top_k(queries: np.ndarray, valid: np.ndarray, cands: np.ndarray, k: in
             shortlist &= np.isfinite(sims)
         else:
             raise ValueError(f"unknown metric {metric!r}")
+        single = np.zeros(stop - start, dtype=bool)
+        if kk == 1 and metric == "l2":
+            # One shortlisted candidate: its exact distance for all such rows at once.
+            single = (shortlist.sum(axis=1) == 1) & valid[start:stop]
+            if single.any():
+                winners = np.argmax(shortlist[single], axis=1)
+                diff = cands[winners] - block[single]
+                exact = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+                for r, ci, d in zip(np.flatnonzero(single), winners, exact):
+                    out[start + r] = [(int(ci), float(d))]
         for r in range(stop - start):
             row = start + r
-            if not valid[row]:
+            if not valid[row] or single[r]:
                 continue
             q = block[r]
             idx = np.flatnonzero(shortlist[r])
