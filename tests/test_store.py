@@ -41,3 +41,11 @@ def test_ensure_city_dictionary_builds_once(spark, sf0001, scratch):
     assert len(store.committed_batches(spark, location)) == 1
     again = sorted(map(tuple, dictionary_jobs.ensure_city_dictionary(spark, sf0001, location).collect()))
     assert first == again and len(store.committed_batches(spark, location)) == 1
+
+
+def test_default_locations_are_per_data_folder(spark, sf0001, sf001):
+    small = dictionary_jobs.ensure_city_dictionary(spark, sf0001).count()
+    larger = dictionary_jobs.ensure_city_dictionary(spark, sf001).count()
+    assert small == dictionary_jobs.city_dictionary(spark, sf0001).count()
+    assert larger == dictionary_jobs.city_dictionary(spark, sf001).count()
+    assert small != larger

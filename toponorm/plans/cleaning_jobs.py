@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from toponorm.functions.codes import DEAL_LABELS, STATUS_LABELS, label_of
 from toponorm.operators import cleaning
-from toponorm.session import job_dir
+from toponorm.session import data_job_dir
 from toponorm.sources import store, tables
 
 CLEAN_COLUMNS = ["row_id", "id", "id_modalidade", "status", "cidade", "bairro"]
@@ -26,7 +26,7 @@ def quarantine_dropped_listings(spark: SparkSession, data_dir: str, location: st
     to a quarantine table so that no record disappears silently."""
     listings = tables.read_listings(spark, data_dir)
     dropped = cleaning.dropped_rows(listings)
-    location = location or job_dir(spark, "quarantine", "listings")
+    location = location or data_job_dir(spark, data_dir, "quarantine", "listings")
     batch = store.commit(dropped, location)
     return spark.read.schema(dropped.schema).parquet(batch)
 

@@ -11,7 +11,7 @@ from toponorm.functions.html_cards import page_cards
 from toponorm.operators import crawl, dictionary
 from toponorm.operators.joins import lookup_join
 from toponorm.plans.common import DIRECTORY_URL_TEMPLATE, MAX_PAGES, city_dictionary
-from toponorm.session import job_dir
+from toponorm.session import data_job_dir
 from toponorm.sources import store, tables
 
 NEIGHBORHOOD_DICTIONARY_SCHEMA = T.StructType([
@@ -44,7 +44,7 @@ def latest_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_pages(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Fetched pages that cannot be trusted as complete, appended to a quarantine table."""
     bad = crawl.bad_pages(tables.read_pages(spark, data_dir))
-    batch = store.commit(bad, location or job_dir(spark, "quarantine", "pages"))
+    batch = store.commit(bad, location or data_job_dir(spark, data_dir, "quarantine", "pages"))
     return spark.read.schema(bad.schema).parquet(batch)
 
 
@@ -136,13 +136,13 @@ def neighborhood_dictionary(spark: SparkSession, data_dir: str, template: str =
 def build_neighborhood_dictionary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build the neighborhood dictionary from the crawled pages and store it as the new
     snapshot of its table."""
-    location = location or job_dir(spark, "dictionaries", "neighborhood")
+    location = location or data_job_dir(spark, data_dir, "dictionaries", "neighborhood")
     return store.replace_snapshot(neighborhood_dictionary(spark, data_dir), location, NEIGHBORHOOD_DICTIONARY_SCHEMA)
 
 
 def ensure_neighborhood_dictionary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The stored neighborhood dictionary when committed; otherwise build, store and return it."""
-    location = location or job_dir(spark, "dictionaries", "neighborhood")
+    location = location or data_job_dir(spark, data_dir, "dictionaries", "neighborhood")
     stored = store.read_snapshot(spark, location, NEIGHBORHOOD_DICTIONARY_SCHEMA)
     if stored is not None:
         return stored

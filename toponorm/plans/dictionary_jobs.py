@@ -12,7 +12,7 @@ from toponorm.functions.trigram import TRIGRAM_ENCODER_ID, with_trigram_vector
 from toponorm.operators import cleaning, dictionary
 from toponorm.operators.joins import lookup_join
 from toponorm.plans.common import CITY_KIND, CURRENT_ENCODER, ENCODER_WIDTHS, city_dictionary, city_keys
-from toponorm.session import job_dir
+from toponorm.session import data_job_dir
 from toponorm.sources import payloads as payload_source
 from toponorm.sources import store, tables
 
@@ -33,20 +33,20 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str, location: str |
     """Payloads that cannot feed the dictionary (error responses, bodies that are not a
     complete JSON array), appended to a quarantine table."""
     bad = payload_source.bad_payloads(tables.read_payloads(spark, data_dir))
-    batch = store.commit(bad, location or job_dir(spark, "quarantine", "payloads"))
+    batch = store.commit(bad, location or data_job_dir(spark, data_dir, "quarantine", "payloads"))
     return spark.read.schema(bad.schema).parquet(batch)
 
 
 def build_city_dictionary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build the city dictionary and store it as the new snapshot of its table."""
     built = city_dictionary(spark, data_dir)
-    return store.replace_snapshot(built, location or job_dir(spark, "dictionaries", "city"), CITY_DICTIONARY_SCHEMA)
+    return store.replace_snapshot(built, location or data_job_dir(spark, data_dir, "dictionaries", "city"), CITY_DICTIONARY_SCHEMA)
 
 
 def ensure_city_dictionary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The stored city dictionary when one is committed at ``location``; otherwise build
     it, commit it atomically and return it."""
-    location = location or job_dir(spark, "dictionaries", "city")
+    location = location or data_job_dir(spark, data_dir, "dictionaries", "city")
     stored = store.read_snapshot(spark, location, CITY_DICTIONARY_SCHEMA)
     if stored is not None:
         return stored
@@ -143,7 +143,7 @@ def refresh_key_vectors(spark: SparkSession, data_dir: str, location: str | None
     and returns it. A second run on the same data finds nothing missing and appends
     nothing.
     """
-    location = location or job_dir(spark, "key_vectors")
+    location = location or data_job_dir(spark, data_dir, "key_vectors")
     base = tables.read_key_vectors(spark, data_dir).select(
         "kind", "key", "encoder_id", F.col("embedding").cast("array<double>").alias("embedding"))
     appended = store.read_appended(spark, location, KEY_VECTOR_STORE_SCHEMA)

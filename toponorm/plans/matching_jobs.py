@@ -22,7 +22,7 @@ from toponorm.operators import cleaning
 from toponorm.operators.joins import lookup_join
 from toponorm.operators.nearest import nearest
 from toponorm.plans.common import CITY_KIND, NEIGHBORHOOD_KIND, stored_keys, stored_text_vectors
-from toponorm.session import job_dir
+from toponorm.session import data_job_dir
 from toponorm.sources import store, tables
 
 MATCH_SCHEMA = T.StructType([
@@ -51,7 +51,7 @@ def match_table(spark: SparkSession, data_dir: str, kind: str, column: str | Non
     vectors = stored_text_vectors(spark, data_dir)
     texts = vectors.select("text") if column is None else listing_texts(tables.read_listings(spark, data_dir), column)
     matches = match_texts(texts, vectors, stored_keys(spark, data_dir, kind))
-    location = location or job_dir(spark, "matches", f"{kind}_{column or 'all'}")
+    location = location or data_job_dir(spark, data_dir, "matches", f"{kind}_{column or 'all'}")
     return store.replace_snapshot(matches, location, MATCH_SCHEMA)
 
 
@@ -97,7 +97,7 @@ def normalize_cities(spark: SparkSession, data_dir: str, location: str | None =
     matches = match_table(spark, data_dir, CITY_KIND, "cidade")
     titled = matches.withColumn("key", text.title_letters(F.col("key")))
     out = attach_matches(listings, "cidade", titled, "cidade_estimada").select("row_id", "cidade", "cidade_estimada")
-    return store.replace_snapshot(out, location or job_dir(spark, "outputs", "normalize_cities"))
+    return store.replace_snapshot(out, location or data_job_dir(spark, data_dir, "outputs", "normalize_cities"))
 
 
 def normalize_neighborhoods(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ def normalize_neighborhoods(spark: SparkSession, data_dir: str, location: str |
     listings = tables.read_listings(spark, data_dir).select("row_id", "bairro")
     matches = match_table(spark, data_dir, NEIGHBORHOOD_KIND, "bairro")
     out = attach_matches(listings, "bairro", matches, "bairro_estimado").select("row_id", "bairro", "bairro_estimado")
-    return store.replace_snapshot(out, location or job_dir(spark, "outputs", "normalize_neighborhoods"))
+    return store.replace_snapshot(out, location or data_job_dir(spark, data_dir, "outputs", "normalize_neighborhoods"))
 
 
 def spelling_variants_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +181,7 @@ def resume_normalize_cities(spark: SparkSession, data_dir: str, location: str |
     """Finish a city-matching run whose output table (an append table at ``location``) may
     hold committed rows of an earlier, stopped run: match only the listing rows whose
     ``row_id`` is not there yet, append them as one batch, and return the whole table."""
-    location = location or job_dir(spark, "outputs", "resume_normalize_cities")
+    location = location or data_job_dir(spark, data_dir, "outputs", "resume_normalize_cities")
     done = store.read_appended(spark, location, RESUME_SCHEMA).select("row_id")
     listings = tables.read_listings(spark, data_dir).select("row_id", "cidade")
     todo = listings.join(done, "row_id", "left_anti")

@@ -35,7 +35,7 @@ from toponorm.plans.crawl_jobs import (NEIGHBORHOOD_DICTIONARY_SCHEMA, neighborh
 from toponorm.plans.dictionary_jobs import ensure_city_dictionary
 from toponorm.plans.matching_jobs import MATCH_SCHEMA, attach_matches, city_enrichment, listing_texts, match_texts
 from toponorm.plans.trigram_jobs import match_cities_trigram
-from toponorm.session import job_dir
+from toponorm.session import data_job_dir
 from toponorm.sources import store, tables
 
 REQUIRED_COLUMNS = ("row_id", "id", "id_modalidade", "status", "cidade", "bairro")
@@ -130,20 +130,20 @@ def normalize_places(spark: SparkSession, data_dir: str, encoder=None, output: s
     city_queries = _vectors_for(listing_texts(cleaned, "cidade"), texts, encoder)
     city_found = nearest(city_queries, city_cands.withColumnRenamed("text", "key"), query_cols=["text"])
     city_matches = store.replace_snapshot(city_found.select("text", "key", "distance"),
-                                          job_dir(spark, "matches", "places_city"), MATCH_SCHEMA)
+                                          data_job_dir(spark, data_dir, "matches", "places_city"), MATCH_SCHEMA)
 
     with_city = attach_matches(cleaned.select("row_id", "cidade"), "cidade", city_matches, "_k")
     cities = matched_cities(with_city.withColumn("cidade_estimada", text.title_letters(F.col("_k"))))
     nb_dict = _ensure_neighborhoods(spark, data_dir, cities,
-                                    neighborhood_dictionary_location or job_dir(spark, "dictionaries", "places_neighborhood"))
+                                    neighborhood_dictionary_location or data_job_dir(spark, data_dir, "dictionaries", "places_neighborhood"))
     stored_nb = stored_keys(spark, data_dir, NEIGHBORHOOD_KIND, encoder_id).withColumnRenamed("key", "text")
     nb_cands = _vectors_for(nb_dict.select(F.col("key").alias("text")), stored_nb, encoder)
     nb_queries = _vectors_for(listing_texts(cleaned, "bairro"), texts, encoder)
     nb_found = nearest(nb_queries, nb_cands.withColumnRenamed("text", "key"), query_cols=["text"])
     nb_matches = store.replace_snapshot(nb_found.select("text", "key", "distance"),
-                                        job_dir(spark, "matches", "places_neighborhood"), MATCH_SCHEMA)
+                                        data_job_dir(spark, data_dir, "matches", "places_neighborhood"), MATCH_SCHEMA)
     return _finish(spark, cleaned, city_dict, city_matches, nb_dict, nb_matches,
-                   output or job_dir(spark, "outputs", "normalize_places"))
+                   output or data_job_dir(spark, data_dir, "outputs", "normalize_places"))
 
 
 def normalize_places_trigram(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -154,19 +154,19 @@ def normalize_places_trigram(spark: SparkSession, data_dir: str, output: str | N
     listings = tables.read_listings(spark, data_dir)
     cleaned = cleaning.clean_records(listings, drop_columns=True, protect=REQUIRED_COLUMNS)
     city_dict = ensure_city_dictionary(spark, data_dir,
-                                       city_dictionary_location or job_dir(spark, "dictionaries", "places_trigram_city"))
+                                       city_dictionary_location or data_job_dir(spark, data_dir, "dictionaries", "places_trigram_city"))
     city_found = match_cities_trigram(listing_texts(cleaned, "cidade"), city_dict)
-    city_matches = store.replace_snapshot(city_found, job_dir(spark, "matches", "places_trigram_city"), MATCH_SCHEMA)
+    city_matches = store.replace_snapshot(city_found, data_job_dir(spark, data_dir, "matches", "places_trigram_city"), MATCH_SCHEMA)
 
     with_city = attach_matches(cleaned.select("row_id", "cidade"), "cidade", city_matches, "_k")
     cities = matched_cities(with_city.withColumn("cidade_estimada", text.title_letters(F.col("_k"))))
     nb_dict = _ensure_neighborhoods(
         spark, data_dir, cities,
-        neighborhood_dictionary_location or job_dir(spark, "dictionaries", "places_trigram_neighborhood"))
+        neighborhood_dictionary_location or data_job_dir(spark, data_dir, "dictionaries", "places_trigram_neighborhood"))
     nb_cands = with_trigram_vector(nb_dict.select("key"), "key", "embedding")
     nb_queries = with_trigram_vector(listing_texts(cleaned, "bairro"), "text", "embedding")
     nb_found = nearest(nb_queries, nb_cands, query_cols=["text"])
     nb_matches = store.replace_snapshot(nb_found.select("text", "key", "distance"),
-                                        job_dir(spark, "matches", "places_trigram_neighborhood"), MATCH_SCHEMA)
+                                        data_job_dir(spark, data_dir, "matches", "places_trigram_neighborhood"), MATCH_SCHEMA)
     return _finish(spark, cleaned, city_dict, city_matches, nb_dict, nb_matches,
-                   output or job_dir(spark, "outputs", "normalize_places_trigram"))
+                   output or data_job_dir(spark, data_dir, "outputs", "normalize_places_trigram"))

@@ -18,7 +18,7 @@ from toponorm.operators.joins import lookup_join
 from toponorm.operators.nearest import nearest
 from toponorm.plans.common import DIRECTORY_URL_TEMPLATE, city_dictionary
 from toponorm.plans.matching_jobs import attach_matches, listing_texts
-from toponorm.session import job_dir
+from toponorm.session import data_job_dir
 from toponorm.sources import store, tables
 
 
@@ -55,13 +55,13 @@ def normalize_cities_trigram(spark: SparkSession, data_dir: str, location: str |
     listings = tables.read_listings(spark, data_dir).select("row_id", "cidade")
     city_dict = city_dictionary(spark, data_dir)
     matches = match_cities_trigram(listing_texts(listings, "cidade"), city_dict)
-    matches = store.replace_snapshot(matches, job_dir(spark, "matches", "city_trigram"))
+    matches = store.replace_snapshot(matches, data_job_dir(spark, data_dir, "matches", "city_trigram"))
     titled = matches.withColumn("key", text.title_letters(F.col("key")))
     restored_per_text = dictionary.lookup_with_fallback(titled, "key", city_dict, "final")
     per_text = restored_per_text.select("text", F.col("key").alias("cidade_estimada"), F.col("final").alias("cidade_final"))
     restored = lookup_join(listings, per_text.withColumnRenamed("text", "cidade"), "cidade")
     out = restored.select("row_id", "cidade", "cidade_estimada", "cidade_final")
-    return store.replace_snapshot(out, location or job_dir(spark, "outputs", "normalize_cities_trigram"))
+    return store.replace_snapshot(out, location or data_job_dir(spark, data_dir, "outputs", "normalize_cities_trigram"))
 
 
 def published_neighborhoods(spark: SparkSession, data_dir: str, template: str = DIRECTORY_URL_TEMPLATE) -> DataFrame:
@@ -81,9 +81,9 @@ def normalize_neighborhoods_trigram(spark: SparkSession, data_dir: str, location
     queries = with_trigram_vector(listing_texts(listings, "bairro"), "text", "embedding")
     found = nearest(queries, candidates, query_cols=["text"], order=["o_slug", "o_page", "o_card"])
     matches = store.replace_snapshot(found.select("text", "key", "distance"),
-                                     job_dir(spark, "matches", "neighborhood_trigram"))
+                                     data_job_dir(spark, data_dir, "matches", "neighborhood_trigram"))
     out = attach_matches(listings, "bairro", matches, "bairro_estimado").select("row_id", "bairro", "bairro_estimado")
-    return store.replace_snapshot(out, location or job_dir(spark, "outputs", "normalize_neighborhoods_trigram"))
+    return store.replace_snapshot(out, location or data_job_dir(spark, data_dir, "outputs", "normalize_neighborhoods_trigram"))
 
 
 PROBE_KINDS = ("upper", "no_accents", "drop_last", "suffix")

@@ -57,6 +57,25 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(shared_dir(spark), "toponorm", *parts)
 
 
+def dataset_tag(data_dir: str) -> str:
+    """A folder name that identifies a data folder: its base name and a digest of its path."""
+    import hashlib
+
+    normalized = data_dir.rstrip("/")
+    digest = hashlib.sha1(normalized.encode("utf-8")).hexdigest()[:12]
+    return f"{posixpath.basename(normalized) or 'root'}-{digest}"
+
+
+def data_job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Default location of a table a job derives from ``data_dir``.
+
+    Stored dictionaries, match tables, outputs and streaming checkpoints of different data
+    folders never share a location, so reusing a stored table or resuming a stream always
+    refers to the same inputs.
+    """
+    return job_dir(spark, dataset_tag(data_dir), *parts)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the executors' Python workers.
 

@@ -32,7 +32,7 @@ from toponorm.operators.joins import lookup_join
 from toponorm.plans.cleaning_jobs import CLEAN_COLUMNS
 from toponorm.plans.common import CITY_KIND, stored_keys, stored_text_vectors
 from toponorm.plans.matching_jobs import MATCH_SCHEMA, match_texts
-from toponorm.session import job_dir
+from toponorm.session import data_job_dir
 from toponorm.sources import store, tables
 
 CLEAN_SCHEMA = T.StructType([
@@ -79,9 +79,9 @@ def _run(writer, checkpoint: str) -> None:
 def stream_clean_records(spark: SparkSession, data_dir: str, output: str | None = None,
                          quarantine: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Clean listings as they arrive; returns the kept rows once everything arrived is processed."""
-    output = output or job_dir(spark, "streams", "clean_records", "output")
-    quarantine = quarantine or job_dir(spark, "streams", "clean_records", "quarantine")
-    checkpoint = checkpoint or job_dir(spark, "streams", "clean_records", "checkpoint")
+    output = output or data_job_dir(spark, data_dir, "streams", "clean_records", "output")
+    quarantine = quarantine or data_job_dir(spark, data_dir, "streams", "clean_records", "quarantine")
+    checkpoint = checkpoint or data_job_dir(spark, data_dir, "streams", "clean_records", "checkpoint")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         kept = cleaning.clean_records(batch).select(*CLEAN_COLUMNS)
@@ -98,7 +98,7 @@ def stored_city_matches(spark: SparkSession, data_dir: str, location: str | None
     """Match table of every stored text vector to its nearest stored city key, committed."""
     vectors = stored_text_vectors(spark, data_dir)
     matches = match_texts(vectors.select("text"), vectors, stored_keys(spark, data_dir, CITY_KIND))
-    return store.replace_snapshot(matches, location or job_dir(spark, "matches", "stored_city_all"), MATCH_SCHEMA)
+    return store.replace_snapshot(matches, location or data_job_dir(spark, data_dir, "matches", "stored_city_all"), MATCH_SCHEMA)
 
 
 def _with_city_key(spark: SparkSession, data_dir: str, stream: DataFrame, titled: bool = False) -> DataFrame:
@@ -110,8 +110,8 @@ def _with_city_key(spark: SparkSession, data_dir: str, stream: DataFrame, titled
 def stream_normalize_cities(spark: SparkSession, data_dir: str, output: str | None = None,
                             checkpoint: str | None = None) -> DataFrame:
     """Match the city of listings as they arrive, writing each enriched row exactly once."""
-    output = output or job_dir(spark, "streams", "normalize_cities", "output")
-    checkpoint = checkpoint or job_dir(spark, "streams", "normalize_cities", "checkpoint")
+    output = output or data_job_dir(spark, data_dir, "streams", "normalize_cities", "output")
+    checkpoint = checkpoint or data_job_dir(spark, data_dir, "streams", "normalize_cities", "checkpoint")
     stream = listing_stream(spark, data_dir).select("row_id", "cidade")
     enriched = _with_city_key(spark, data_dir, stream, titled=True).select(
         "row_id", "cidade", F.col("_key").alias("cidade_estimada"))
@@ -123,8 +123,8 @@ def stream_city_counts(spark: SparkSession, data_dir: str, output: str | None =
                        checkpoint: str | None = None) -> DataFrame:
     """Running listing counts per matched city key (null for rows without a match), with
     the latest change time; state is checkpointed, so a restart never double counts."""
-    output = output or job_dir(spark, "streams", "city_counts", "output")
-    checkpoint = checkpoint or job_dir(spark, "streams", "city_counts", "checkpoint")
+    output = output or data_job_dir(spark, data_dir, "streams", "city_counts", "output")
+    checkpoint = checkpoint or data_job_dir(spark, data_dir, "streams", "city_counts", "checkpoint")
     stream = listing_stream(spark, data_dir).select("row_id", "cidade", "updated_at")
     counts = (_with_city_key(spark, data_dir, stream)
               .groupBy(F.col("_key").alias("key"))
