@@ -156,3 +156,26 @@ def test_spellings_per_key_and_top_values(spark, data_dir):
     assert len(top) <= 20
     assert all(v in top for v, c in counts.items() if c >= 0.02 * n)
     assert all(counts[v] >= 0.005 * n and abs(c - counts[v]) <= 0.005 * n for v, c in top.items())
+
+
+def test_neighborhood_match_recovery_rate(spark, data_dir):
+    _, runs = pages_py(data_dir)
+    first = {}
+    for slug in sorted(runs):
+        for page, cards in runs[slug]:
+            for card, name in enumerate(cards):
+                if name is not None and name not in first:
+                    first[name] = (slug, page, card)
+    keys = sorted(first, key=lambda n: first[n])
+    matrix = np.stack([trigram_vector_py(k) for k in keys])
+    probes = {
+        "upper": lambda v: v.upper(),
+        "no_accents": lambda v: "".join(c for c in unicodedata.normalize("NFKD", v) if not unicodedata.combining(c)),
+        "drop_last": lambda v: v[:-1],
+        "suffix": lambda v: v + " - MG",
+    }
+    want = {kind: (len(keys), sum(nearest_py(trigram_vector_py(corrupt(k)), keys, matrix) == k for k in keys))
+            for kind, corrupt in probes.items()}
+    got = {r.kind: (r.n_probes, r.n_recovered) for r in
+           trigram_jobs.neighborhood_match_recovery_rate(spark, data_dir).collect()}
+    assert got == want

@@ -187,3 +187,36 @@ def resume_normalize_cities(spark: SparkSession, data_dir: str, location: str |
     todo = listings.join(done, "row_id", "left_anti")
     store.commit(city_enrichment(spark, data_dir, todo), location)
     return store.read_appended(spark, location, RESUME_SCHEMA)
+
+
+def city_match_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct stored text: its nearest and second-nearest stored city keys and the
+    margin between their distances. A small margin marks a match that could easily have
+    gone to another city, so review can start with the most ambiguous texts."""
+    vectors = stored_text_vectors(spark, data_dir)
+    top2 = nearest(vectors, stored_keys(spark, data_dir, CITY_KIND), query_cols=["text"], k=2)
+    pairs = top2.groupBy("text").agg(
+        F.max_by(F.struct("key", "distance"), F.when(F.col("rank") == 1, F.lit(1))).alias("_first"),
+        F.max_by(F.struct("key", "distance"), F.when(F.col("rank") == 2, F.lit(1))).alias("_second"))
+    return pairs.select(
+        "text", F.col("_first.key").alias("key"), F.col("_first.distance").alias("distance"),
+        F.col("_second.key").alias("runner_up"), F.col("_second.distance").alias("runner_up_distance"),
+        (F.col("_second.distance") - F.col("_first.distance")).alias("margin"))
+
+
+def listings_per_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listings per matched (city key, neighborhood key), both matched by stored
+    vectors; a null key means the value had no vector (or was empty)."""
+    listings = tables.read_listings(spark, data_dir)
+    kept = cleaning.require_columns(
+        cleaning.blanks_to_null(cleaning.drop_empty_rows(cleaning.exclude_ids(listings)), ["cidade", "bairro"]),
+        ["cidade"])
+    grouped = kept.groupBy("cidade", "bairro", "id").agg(F.count(F.lit(1)).alias("_n"))
+    vectors = stored_text_vectors(spark, data_dir)
+    cities = match_texts(grouped.select(F.col("cidade").alias("text")).distinct(), vectors,
+                         stored_keys(spark, data_dir, CITY_KIND))
+    hoods = match_texts(grouped.where(F.col("bairro").isNotNull()).select(F.col("bairro").alias("text")).distinct(),
+                        vectors, stored_keys(spark, data_dir, NEIGHBORHOOD_KIND))
+    with_keys = attach_matches(attach_matches(grouped, "cidade", cities, "city"), "bairro", hoods, "neighborhood")
+    per_id = with_keys.groupBy("city", "neighborhood", "id").agg(F.sum("_n").alias("_n"))
+    return per_id.groupBy("city", "neighborhood").agg(F.sum("_n").alias("n_rows"), F.count("id").alias("n_ids"))

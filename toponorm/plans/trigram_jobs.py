@@ -112,3 +112,27 @@ def match_recovery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                                              F.count(F.when(F.col("ok"), F.lit(1))).alias("n_recovered"))
     return per_kind.select("kind", "n_probes", "n_recovered",
                            (F.col("n_recovered") / F.col("n_probes")).cast(T.DoubleType()).alias("share"))
+
+
+def neighborhood_match_recovery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of corrupted published neighborhood names matched back to themselves under the
+    trigram encoder, per corruption (the same corruptions as for cities)."""
+    names = published_neighborhoods(spark, data_dir)
+    value = F.col("key")
+    with_plain = names.withColumn("_plain", text.strip_marks(value))
+    probes = with_plain.select("key", F.explode(F.array(
+        F.struct(F.lit("upper").alias("kind"), F.upper(value).alias("text")),
+        F.struct(F.lit("no_accents").alias("kind"), F.col("_plain").alias("text")),
+        F.struct(F.lit("drop_last").alias("kind"), F.substring(value, 1, F.length(value) - 1).alias("text")),
+        F.struct(F.lit("suffix").alias("kind"), F.concat(value, F.lit(STATE_SUFFIX)).alias("text")),
+    )).alias("probe")).select(F.col("key").alias("own_key"), "probe.kind", "probe.text")
+    probes = probes.withColumn("probe_id", F.xxhash64("own_key", "kind"))
+    queries = with_trigram_vector(probes, "text", "embedding")
+    candidates = with_trigram_vector(names, "key", "embedding")
+    found = nearest(queries, candidates, query_cols=["probe_id", "own_key", "kind"],
+                    order=["o_slug", "o_page", "o_card"])
+    recovered = found.select("kind", (F.col("key") == F.col("own_key")).alias("ok"))
+    per_kind = recovered.groupBy("kind").agg(F.count(F.lit(1)).alias("n_probes"),
+                                             F.count(F.when(F.col("ok"), F.lit(1))).alias("n_recovered"))
+    return per_kind.select("kind", "n_probes", "n_recovered",
+                           (F.col("n_recovered") / F.col("n_probes")).cast(T.DoubleType()).alias("share"))
