@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from toponorm.operators.joins import lookup_join
+
 
 def latest_versions(listings: DataFrame, columns: Sequence[str] = ("row_id", "updated_at", "status", "preco", "cidade", "bairro")) -> DataFrame:
     """One row per non-null id: the row with the greatest ``updated_at`` (null loses to
@@ -44,7 +46,7 @@ def repeated_rows(listings: DataFrame, position: str = "row_id") -> DataFrame:
     content = [c for c in listings.columns if c != position]
     hashed = listings.withColumn("_h", F.xxhash64(*[_canonical(listings, c) for c in content]))
     repeated_hashes = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    candidates = hashed.join(repeated_hashes, "_h", "left_semi")
+    candidates = lookup_join(hashed, repeated_hashes, "_h", how="left_semi")
     groups = (candidates.groupBy(*content)
               .agg(F.min(position).alias("first_row_id"), F.count(F.lit(1)).alias("n_rows")))
     return groups.where(F.col("n_rows") > 1).select("first_row_id", "n_rows", "id")

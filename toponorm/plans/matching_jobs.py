@@ -143,7 +143,7 @@ def far_city_matches(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     texts = listings.select(F.col("cidade").alias("text")).distinct()
     matches = match_texts(texts, stored_text_vectors(spark, data_dir), stored_keys(spark, data_dir, CITY_KIND))
     far = matches.where(F.col("distance") > threshold)
-    return (listings.join(far.withColumnRenamed("text", "cidade"), "cidade", "inner")
+    return (lookup_join(listings, far.withColumnRenamed("text", "cidade"), "cidade", how="inner")
             .select("row_id", "cidade", "key", "distance"))
 
 

@@ -76,11 +76,12 @@ def neighborhood_city_mismatch(spark: SparkSession, data_dir: str, template: str
     """Listings whose matched neighborhood is published only under cities other than the
     listing's matched city: ``row_id, cidade_estimada, bairro_estimado, published_slugs``."""
     listings = tables.read_listings(spark, data_dir).select("row_id", "cidade", "bairro")
-    with_city = city_enrichment(spark, data_dir, listings.select("row_id", "cidade"))
     vectors = stored_text_vectors(spark, data_dir)
+    city_matches = match_texts(listing_texts(listings, "cidade"), vectors, stored_keys(spark, data_dir, CITY_KIND))
+    titled = city_matches.withColumn("key", text.title_letters(F.col("key")))
     nb_matches = match_texts(listing_texts(listings, "bairro"), vectors, stored_keys(spark, data_dir, NEIGHBORHOOD_KIND))
-    with_both = attach_matches(listings.select("row_id", "bairro"), "bairro", nb_matches, "bairro_estimado")
-    both = with_city.join(with_both, "row_id").where(
+    with_city = attach_matches(listings, "cidade", titled, "cidade_estimada")
+    both = attach_matches(with_city, "bairro", nb_matches, "bairro_estimado").where(
         F.col("cidade_estimada").isNotNull() & F.col("bairro_estimado").isNotNull())
     pages = crawl.directory_pages(tables.read_pages(spark, data_dir), template)
     names = crawl.page_names(crawl.readable_pages(pages)).where(F.col("name").isNotNull())
