@@ -3,9 +3,10 @@
 Listing exports are skewed: one city spelling can hold a large share of all rows. A
 shuffle join on such a key sends that share to one task. So a lookup table whose size
 is checked to be small is broadcast, and the large side is never shuffled. Beyond the
-limit the join is a shuffle join, and adaptive execution (``skewJoin``) splits the
-oversized partitions of the large side; the lookup side holds one row per key, so
-splitting never multiplies work.
+limit, the hot keys of the large side are found from a sample and split off: their rows
+meet a broadcast of just their lookup rows, and only the remaining rows are shuffled.
+Adaptive execution (``skewJoin``) still splits any partition that turns out oversized;
+the lookup side holds one row per key, so splitting never multiplies work.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
@@ -36,10 +38,39 @@ def reused(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def hot_keys(big: DataFrame, on: list[str], fraction: float = 0.01, min_share: float = 0.01,
+             max_keys: int = 1000) -> list[tuple]:
+    """Join keys that hold at least ``min_share`` of a sample of ``big``.
+
+    The sample only finds the keys; no row is dropped. At most ``max_keys`` keys can
+    reach the share (1 / ``min_share`` of them), so the result is bounded.
+    """
+    counts = reused(big.sample(fraction=fraction, seed=13).groupBy(*on).agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    if total == 0:
+        return []
+    rows = counts.where(F.col("_n") >= F.lit(min_share * total)).limit(max_keys).collect()
+    return [tuple(row[c] for c in on) for row in rows]
+
+
+def skew_split_join(big: DataFrame, small: DataFrame, on: list[str], how: str, hot: list[tuple]) -> DataFrame:
+    """Join with the hot keys split off: rows with a hot key meet a broadcast of the
+    lookup rows of those keys (one per key), the other rows go through a shuffle join,
+    so no task receives the whole share of a hot key."""
+    spark = big.sparkSession
+    fields = [big.schema[c] for c in on]
+    hot_df = F.broadcast(spark.createDataFrame(hot, T.StructType(fields)))
+    big_hot = big.join(hot_df, on=on, how="left_semi")
+    big_cold = big.join(hot_df, on=on, how="left_anti")
+    small_hot = F.broadcast(small.join(hot_df, on=on, how="left_semi"))
+    return big_hot.join(small_hot, on=on, how=how).unionByName(big_cold.join(small, on=on, how=how))
+
+
 def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "left",
                 limit: int | None = None) -> DataFrame:
     """Join ``big`` to ``small`` (unique on ``on``), broadcasting ``small`` when its size
-    is checked to be within the limit and shuffling otherwise.
+    is checked to be within the limit, and otherwise shuffling with the hot keys of
+    ``big`` split off (``skew_split_join``).
 
     The lookup side is kept once computed, so the job that checks its size also
     produces the rows the broadcast ships; nothing upstream runs twice.
@@ -48,4 +79,8 @@ def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str
     if fits_broadcast(small, limit):
         return big.join(F.broadcast(small), on=on, how=how)
     small.unpersist()
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = hot_keys(big, keys) if how in ("left", "inner", "left_semi", "left_anti") else []
+    if hot:
+        return skew_split_join(big, small, keys, how, hot)
     return big.join(small, on=on, how=how)
