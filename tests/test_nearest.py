@@ -90,7 +90,10 @@ def test_approximate_index_respects_its_bound(spark):
     queries = [(f"q{i:03d}", (cand_vecs[i % 300] + rng.normal(scale=0.05, size=6)).tolist()) for i in range(200)]
     q, c = frames(spark, queries, cands)
     expected = brute(queries, cands)
-    rows = approx_nearest(q, c, query_cols=["qid"], n_lists=12, n_probe=2).collect()
+    rows = approx_nearest(q, c, query_cols=["qid"], n_lists=12, n_probe=2, strategy="index").collect()
+    assert len(rows) == len(queries)
+    auto = approx_nearest(q, c, query_cols=["qid"]).collect()
+    assert {r.qid: r.key for r in auto} == {qid: want[0][0] for qid, want in expected.items()}
     assert len(rows) == len(queries)
     exact = 0
     for r in rows:

@@ -18,6 +18,9 @@ Scoring reuses the cell machinery of ``toponorm.operators.nearest``: a cell is (
 query block), so a popular list is split across tasks instead of gathering every query
 that probes it. Centroids and radii are one row per list and are shipped to the
 executors; they are bounded by ``n_lists``.
+
+An index only pays off when the candidates are too many to ship whole: below the
+broadcast budget of the exact join, ``approx_nearest`` searches exactly instead.
 """
 
 from __future__ import annotations
@@ -32,7 +35,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from toponorm.operators.joins import reused
-from toponorm.operators.nearest import DEFAULT_CELL_ROWS, _as_matrix, merge_cells, nearest, score_cells
+from toponorm.operators.nearest import (DEFAULT_CELL_ROWS, DEFAULT_MAX_BROADCAST_BYTES, _as_matrix, merge_cells,
+                                       nearest, score_cells)
 
 BOUND_TOLERANCE = 1e-6
 
@@ -73,11 +77,25 @@ def _probe_schema(queries: DataFrame, query_cols: Sequence[str]) -> T.StructType
 def approx_nearest(queries: DataFrame, candidates: DataFrame, *, query_cols: Sequence[str], key: str = "key",
                    query_vector: str = "embedding", candidate_vector: str = "embedding",
                    n_lists: int | None = None, n_probe: int = 4, slack: float = 1.2,
-                   cell_rows: int = DEFAULT_CELL_ROWS) -> DataFrame:
+                   cell_rows: int = DEFAULT_CELL_ROWS, strategy: str = "auto") -> DataFrame:
     """Nearest candidate of each query, within ``slack`` times the true nearest distance:
-    ``query_cols, key, distance`` (the true distance to the returned key)."""
+    ``query_cols, key, distance`` (the true distance to the returned key).
+
+    ``strategy="auto"`` searches exactly when the candidate matrix fits the broadcast
+    budget of the exact join (``toponorm.nearest.maxBroadcastBytes``): one pass over a
+    shipped matrix is then cheaper than building and probing an index, and its answers
+    are within any bound. Larger candidate sets use the index; ``strategy="index"``
+    always does.
+    """
     query_cols = list(query_cols)
     cands = reused(candidates.select(key, F.col(candidate_vector).cast("array<double>").alias("_vec")))
+    if strategy == "auto":
+        budget = int(queries.sparkSession.conf.get("toponorm.nearest.maxBroadcastBytes", str(DEFAULT_MAX_BROADCAST_BYTES)))
+        stats = cands.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_vec")).alias("w")).first()
+        if stats["n"] and stats["n"] * max(stats["w"] or 1, 1) * 8 <= budget:
+            found = nearest(queries, cands.withColumnRenamed(key, "key"), query_cols=query_cols,
+                            query_vector=query_vector, candidate_vector="_vec", strategy="broadcast")
+            return found.select(*query_cols, "key", "distance")
     listed, centroid_matrix, radii = build_index(cands, n_lists, key)
     n_lists = centroid_matrix.shape[0]
     n_probe = max(1, min(n_probe, n_lists))
