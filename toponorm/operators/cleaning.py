@@ -66,6 +66,11 @@ def decode_codes(df: DataFrame, deal_column: str = "id_modalidade", status_colum
     })
 
 
+def cast_to_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Make the given columns text (null stays null), as matching works on text."""
+    return df.withColumns({c: F.col(c).cast("string") for c in columns})
+
+
 def column_census(df: DataFrame, ignore: Sequence[str] = (ROW_ID,)) -> DataFrame:
     """One row per column outside ``ignore``: ``column_name`` and ``kept``, false when the
     column holds no value in any row (NaN counts as missing; '' and empty lists are values).
