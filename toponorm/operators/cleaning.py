@@ -21,12 +21,14 @@ ROW_ID = "row_id"
 
 def is_excluded_id(id_col: Column, ids: Iterable[int]) -> Column:
     """True when the id is in the exclusion list; a null id is never excluded."""
-    return F.coalesce(id_col.isin(list(ids)), F.lit(False))
+    return id_col.isNotNull() & id_col.isin(list(ids))
 
 
 def exclude_ids(df: DataFrame, ids: Iterable[int] = TEST_LISTING_IDS, column: str = "id") -> DataFrame:
-    """Drop rows whose id is in ``ids``; rows with a null id stay."""
-    return df.where(~is_excluded_id(F.col(column), ids))
+    """Drop rows whose id is in ``ids``; rows with a null id stay. Written as
+    ``id IS NULL OR id NOT IN (...)`` so that the scan receives it as a pushed filter."""
+    c = F.col(column)
+    return df.where(c.isNull() | ~c.isin(list(ids)))
 
 
 def _is_missing(df: DataFrame, name: str) -> Column:
@@ -103,6 +105,10 @@ def clean_records(df: DataFrame, *, ids: Iterable[int] = TEST_LISTING_IDS, city:
     optionally drop all-empty columns, turn '' into null in the name columns, drop rows
     without a city, and decode the code columns."""
     out = exclude_ids(df, ids)
+    if not drop_columns:
+        # Rows without a city are dropped in the end anyway; dropping them first lets the
+        # scan skip them. The column census must still see them, so not when it runs.
+        out = out.where(F.col(city).isNotNull() & (F.col(city) != ""))
     out = drop_empty_rows(out)
     if drop_columns:
         out = drop_empty_columns(out, protect=protect)
