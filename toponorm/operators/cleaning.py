@@ -117,6 +117,14 @@ def clean_records(df: DataFrame, *, ids: Iterable[int] = TEST_LISTING_IDS, city:
     return decode_codes(out)
 
 
+def kept_rows(df: DataFrame, *, ids: Iterable[int] = TEST_LISTING_IDS, city: str = "cidade",
+              blank_columns: Sequence[str] = ("cidade",)) -> DataFrame:
+    """The rows the cleaning keeps, with their raw codes: excluded ids, empty rows and rows
+    without a city removed, '' turned into null in ``blank_columns``."""
+    out = exclude_ids(df, ids).where(F.col(city).isNotNull() & (F.col(city) != ""))
+    return blanks_to_null(drop_empty_rows(out), list(blank_columns))
+
+
 def drop_reason(df: DataFrame, *, ids: Iterable[int] = TEST_LISTING_IDS, city: str = "cidade") -> Column:
     """Why the cleaning removes a row (first rule that applies), or null when it keeps it."""
     city_col = F.col(city)

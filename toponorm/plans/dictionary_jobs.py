@@ -98,8 +98,7 @@ def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def official_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned listings per city after exact dictionary lookup with fallback (no vectors)."""
     listings = tables.read_listings(spark, data_dir)
-    kept = cleaning.require_columns(
-        cleaning.blanks_to_null(cleaning.drop_empty_rows(cleaning.exclude_ids(listings)), ["cidade"]), ["cidade"])
+    kept = cleaning.kept_rows(listings)
     per_value = kept.groupBy("cidade").agg(F.count(F.lit(1)).alias("_n"))
     restored = dictionary.lookup_with_fallback(per_value, "cidade", city_dictionary(spark, data_dir), "city",
                                                hit_column="hit")

@@ -126,8 +126,7 @@ def spelling_variants_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned listings per matched city key and deal type: rows and distinct ids."""
     listings = tables.read_listings(spark, data_dir)
-    kept = cleaning.require_columns(
-        cleaning.blanks_to_null(cleaning.drop_empty_rows(cleaning.exclude_ids(listings)), ["cidade"]), ["cidade"])
+    kept = cleaning.kept_rows(listings)
     grouped = (kept.withColumn("modalidade", decode_code(F.col("id_modalidade"), DEAL_LABELS))
                .groupBy("cidade", "modalidade", "id").agg(F.count(F.lit(1)).alias("_n")))
     texts = grouped.select(F.col("cidade").alias("text")).distinct()
@@ -208,9 +207,7 @@ def listings_per_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned listings per matched (city key, neighborhood key), both matched by stored
     vectors; a null key means the value had no vector (or was empty)."""
     listings = tables.read_listings(spark, data_dir)
-    kept = cleaning.require_columns(
-        cleaning.blanks_to_null(cleaning.drop_empty_rows(cleaning.exclude_ids(listings)), ["cidade", "bairro"]),
-        ["cidade"])
+    kept = cleaning.kept_rows(listings, blank_columns=("cidade", "bairro"))
     grouped = kept.groupBy("cidade", "bairro", "id").agg(F.count(F.lit(1)).alias("_n"))
     vectors = stored_text_vectors(spark, data_dir)
     cities = match_texts(grouped.select(F.col("cidade").alias("text")).distinct(), vectors,
