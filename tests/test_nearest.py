@@ -117,3 +117,25 @@ def test_pairs_within_radius_match_brute_force(spark):
     for block_rows in (1000, 9):
         got = {(r.key_a, r.key_b, round(r.distance, 9)) for r in pairs_within(c, 0.7, block_rows=block_rows).collect()}
         assert got == want
+
+
+def test_encoders_inside_both_strategies(spark):
+    from toponorm.functions.trigram import trigram_vector_py
+
+    # Made-up place names for the test, with accents, case and spacing variants.
+    keys = ["sao joao", "sao jose", "uberaba", "uberlandia", "pingo dagua", "agua boa", "aguas claras"]
+    texts = ["São João", "SAO JOSE ", "Uberlândia", "uberaba", "Pingo-d'Água", "Água  Boa", None, "", "x"]
+    c = spark.createDataFrame([(k, k) for k in keys], "key string, name string")
+    q = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "qid int, text string")
+    matrix = np.stack([trigram_vector_py(k) for k in keys])
+    want = {}
+    for i, t in enumerate(texts):
+        if t is None:
+            want[i] = None
+            continue
+        d = np.sqrt(((matrix - trigram_vector_py(t)) ** 2).sum(axis=1))
+        want[i] = min(keys, key=lambda k: (round(float(d[keys.index(k)]), 9), k))
+    for strategy in ("broadcast", "blocked"):
+        found = nearest(q, c, query_cols=["qid"], query_vector="text", candidate_vector="name", strategy=strategy,
+                        cell_rows=3, query_encoder=trigram_vector_py, candidate_encoder=trigram_vector_py)
+        assert {r.qid: r.key for r in found.collect()} == want

@@ -60,6 +60,13 @@ def _as_matrix(vectors: Sequence, width: int | None = None) -> tuple[np.ndarray,
     return matrix, valid
 
 
+def _vectors(values: Sequence, encoder=None) -> list:
+    """Vectors as given, or the encoder's vectors of texts (null stays null)."""
+    if encoder is None:
+        return list(values)
+    return [None if v is None else encoder(v) for v in values]
+
+
 def score_top_k(queries: np.ndarray, valid: np.ndarray, cands: np.ndarray, k: int,
                 metric: str = "l2") -> list[list[tuple[int, float]]]:
     """For each query row, its ``k`` best candidates as ``(candidate index, score)``.
@@ -150,13 +157,17 @@ def _candidate_stats(candidates: DataFrame, vector: str) -> tuple[int, int]:
 def nearest(queries: DataFrame, candidates: DataFrame, *, query_cols: Sequence[str], query_vector: str = "embedding",
             key: str = "key", candidate_vector: str = "embedding", order: Sequence[str] | None = None,
             k: int = 1, metric: str = "l2", strategy: str = "auto", max_broadcast_bytes: int | None = None,
-            cell_rows: int = DEFAULT_CELL_ROWS) -> DataFrame:
+            cell_rows: int = DEFAULT_CELL_ROWS, query_encoder=None, candidate_encoder=None) -> DataFrame:
     """The ``k`` nearest candidates of every query.
 
     ``queries`` holds ``query_cols`` (the query's identity, carried to the output) and
     ``query_vector``. ``candidates`` holds ``key``, the tie-order columns ``order``
     (default: the key) and ``candidate_vector``; it must hold one row per key.
 
+    With ``query_encoder`` (or ``candidate_encoder``), a function from text to vector,
+    the vector column holds text instead, and vectors are computed inside the task that
+    scores them: they are never materialised as a column or shipped between stages.
+
     Output: ``query_cols``, ``rank`` (1-based), ``key`` and ``distance`` (``l2``) or
     ``similarity`` (``cosine``). A query with no valid vector (null, wrong width, or zero
     under cosine) gets one row with rank, key and score null.
@@ -168,16 +179,20 @@ def nearest(queries: DataFrame, candidates: DataFrame, *, query_cols: Sequence[s
     cand_cols = list(dict.fromkeys([key, *order]))
     cands = reused(candidates.select(*cand_cols, F.col(candidate_vector).alias("_vec")))
     qs = queries.select(*query_cols, F.col(query_vector).alias("_vec"))
-    n_cands, width = _candidate_stats(cands, "_vec")
+    if candidate_encoder is None:
+        n_cands, width = _candidate_stats(cands, "_vec")
+    else:
+        n_cands, width = cands.count(), len(candidate_encoder(""))
     if n_cands == 0:
         raise ValueError("nearest: the candidate table is empty")
     if strategy == "auto":
         strategy = "broadcast" if n_cands * max(width, 1) * 8 <= max_broadcast_bytes else "blocked"
     schema = _result_schema(queries, query_cols, candidates.schema[key].dataType, metric)
     if strategy == "broadcast":
-        return _nearest_broadcast(qs, cands, query_cols, key, order, k, metric, schema)
+        return _nearest_broadcast(qs, cands, query_cols, key, order, k, metric, schema, query_encoder, candidate_encoder)
     if strategy == "blocked":
-        return _nearest_blocked(qs, cands, query_cols, key, order, k, metric, schema, n_cands, cell_rows)
+        return _nearest_blocked(qs, cands, query_cols, key, order, k, metric, schema, n_cands, cell_rows,
+                                query_encoder, candidate_encoder)
     raise ValueError(f"unknown strategy {strategy!r}")
 
 
@@ -207,10 +222,11 @@ def _emit(pdf: pd.DataFrame, query_cols: Sequence[str], keys: Sequence, results,
     return out
 
 
-def _nearest_broadcast(qs, cands, query_cols, key, order, k, metric, schema) -> DataFrame:
+def _nearest_broadcast(qs, cands, query_cols, key, order, k, metric, schema, query_encoder=None,
+                       candidate_encoder=None) -> DataFrame:
     spark = qs.sparkSession
     local = _sorted_candidates(cands.toPandas(), order)
-    matrix, ok = _as_matrix(list(local["_vec"]))
+    matrix, ok = _as_matrix(_vectors(local["_vec"], candidate_encoder))
     if not ok.all():
         raise ValueError("nearest: candidate vectors must be non-null and of one width")
     shipped = spark.sparkContext.broadcast((list(local[key]), matrix))
@@ -220,7 +236,7 @@ def _nearest_broadcast(qs, cands, query_cols, key, order, k, metric, schema) ->
     def score_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, cand_matrix = shipped.value
         for pdf in batches:
-            q, valid = _as_matrix(list(pdf["_vec"]), cand_matrix.shape[1])
+            q, valid = _as_matrix(_vectors(pdf["_vec"], query_encoder), cand_matrix.shape[1])
             results = score_top_k(q, valid, cand_matrix, k, metric)
             yield _emit(pdf, query_cols, keys, results, score)
 
@@ -228,7 +244,8 @@ def _nearest_broadcast(qs, cands, query_cols, key, order, k, metric, schema) ->
 
 
 def score_cells(q_cells: DataFrame, c_cells: DataFrame, cell_cols: Sequence[str], query_cols: Sequence[str],
-                key: str, order: Sequence[str], k: int, metric: str) -> DataFrame:
+                key: str, order: Sequence[str], k: int, metric: str, query_encoder=None,
+                candidate_encoder=None) -> DataFrame:
     """Score every cell of a partition of the (query x candidate) space in one task each.
 
     ``q_cells`` holds ``cell_cols``, ``query_cols`` and ``_vec``; ``c_cells`` holds
@@ -262,8 +279,8 @@ def score_cells(q_cells: DataFrame, c_cells: DataFrame, cell_cols: Sequence[str]
             order_values, keys = [], []
         else:
             cpdf = _sorted_candidates(cpdf, order_internal)
-            cand_matrix, _ = _as_matrix(list(cpdf["_cvec"]))
-            q, valid = _as_matrix(list(qpdf["_vec"]), cand_matrix.shape[1])
+            cand_matrix, _ = _as_matrix(_vectors(cpdf["_cvec"], candidate_encoder))
+            q, valid = _as_matrix(_vectors(qpdf["_vec"], query_encoder), cand_matrix.shape[1])
             results = score_top_k(q, valid, cand_matrix, k, metric)
             order_values = list(cpdf[order_internal].itertuples(index=False, name=None))
             keys = list(cpdf[key_internal])
@@ -300,7 +317,8 @@ def merge_cells(local: DataFrame, query_cols: Sequence[str], order: Sequence[str
                            F.col("_hit._key").alias("key"), F.col("_hit._score").alias(score))
 
 
-def _nearest_blocked(qs, cands, query_cols, key, order, k, metric, schema, n_cands, cell_rows) -> DataFrame:
+def _nearest_blocked(qs, cands, query_cols, key, order, k, metric, schema, n_cands, cell_rows, query_encoder=None,
+                     candidate_encoder=None) -> DataFrame:
     n_queries = qs.count()
     cand_blocks = max(1, math.ceil(n_cands / cell_rows))
     query_blocks = max(1, math.ceil(n_queries / cell_rows))
@@ -309,5 +327,6 @@ def _nearest_blocked(qs, cands, query_cols, key, order, k, metric, schema, n_can
                .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(cand_blocks - 1)))))
     c_cells = (cands.withColumn("_cb", F.pmod(F.xxhash64(key), F.lit(cand_blocks)).cast("int"))
                .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
-    local = score_cells(q_cells, c_cells, ["_qb", "_cb"], query_cols, key, order, k, metric)
+    local = score_cells(q_cells, c_cells, ["_qb", "_cb"], query_cols, key, order, k, metric, query_encoder,
+                        candidate_encoder)
     return merge_cells(local, query_cols, order, k, metric)

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from toponorm.functions import text
 from toponorm.functions.encoders import embed_texts
-from toponorm.functions.trigram import with_trigram_vector
 from toponorm.operators import cleaning, crawl, dictionary
 from toponorm.operators.joins import lookup_join
 from toponorm.operators.nearest import nearest
@@ -34,7 +33,7 @@ from toponorm.plans.crawl_jobs import (NEIGHBORHOOD_DICTIONARY_SCHEMA, neighborh
                                        neighborhood_occurrences)
 from toponorm.plans.dictionary_jobs import ensure_city_dictionary
 from toponorm.plans.matching_jobs import MATCH_SCHEMA, attach_matches, city_enrichment, listing_texts, match_texts
-from toponorm.plans.trigram_jobs import match_cities_trigram
+from toponorm.plans.trigram_jobs import match_cities_trigram, trigram_nearest
 from toponorm.session import data_job_dir
 from toponorm.sources import store, tables
 
@@ -164,9 +163,8 @@ def normalize_places_trigram(spark: SparkSession, data_dir: str, output: str | N
     nb_dict = _ensure_neighborhoods(
         spark, data_dir, cities,
         neighborhood_dictionary_location or data_job_dir(spark, data_dir, "dictionaries", "places_trigram_neighborhood"))
-    nb_cands = with_trigram_vector(nb_dict.select("key"), "key", "embedding")
-    nb_queries = with_trigram_vector(listing_texts(cleaned, "bairro"), "text", "embedding")
-    nb_found = nearest(nb_queries, nb_cands, query_cols=["text"])
+    nb_queries = listing_texts(cleaned, "bairro").withColumn("_text", F.col("text"))
+    nb_found = trigram_nearest(nb_queries, "_text", ["text"], nb_dict.select("key"), ["key"])
     nb_matches = store.replace_snapshot(nb_found.select("text", "key", "distance"),
                                         data_job_dir(spark, data_dir, "matches", "places_trigram_neighborhood"), MATCH_SCHEMA)
     return _finish(spark, cleaned, city_dict, city_matches, nb_dict, nb_matches,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from toponorm.functions import text
-from toponorm.functions.trigram import with_trigram_vector
+from toponorm.functions.trigram import trigram_vector_py, with_trigram_vector
 from toponorm.operators import crawl, dictionary
 from toponorm.operators.joins import lookup_join
 from toponorm.operators.nearest import nearest
@@ -34,17 +34,22 @@ def embed_text_trigram(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_trigram_vector(values, "text", "embedding").select("text", "embedding")
 
 
-def trigram_city_candidates(city_dict: DataFrame) -> DataFrame:
-    """Dictionary keys with their trigram vectors and dictionary order."""
-    return with_trigram_vector(city_dict.select("key", "ord_fetch_id", "ord_pos"), "key", "embedding")
+def trigram_nearest(queries: DataFrame, query_text: str, query_cols: list[str], candidates: DataFrame,
+                    order: list[str]) -> DataFrame:
+    """Nearest candidate (by its ``key`` text) of each query text under the trigram
+    encoder. Texts are encoded inside the tasks that score them, so no vector column is
+    ever written or shipped between stages."""
+    return nearest(queries, candidates.withColumn("_key_text", F.col("key")), query_cols=query_cols,
+                   query_vector=query_text, candidate_vector="_key_text", order=order,
+                   query_encoder=trigram_vector_py, candidate_encoder=trigram_vector_py)
 
 
 def match_cities_trigram(texts: DataFrame, city_dict: DataFrame) -> DataFrame:
     """Nearest dictionary key of each text under the trigram encoder (ties to the earliest
     dictionary entry): ``text, key, distance``."""
-    queries = with_trigram_vector(texts, "text", "embedding")
-    found = nearest(queries, trigram_city_candidates(city_dict), query_cols=["text"],
-                    order=["ord_fetch_id", "ord_pos"])
+    candidates = city_dict.select("key", "ord_fetch_id", "ord_pos")
+    found = trigram_nearest(texts.withColumn("_text", F.col("text")), "_text", ["text"], candidates,
+                            ["ord_fetch_id", "ord_pos"])
     return found.select("text", "key", "distance")
 
 
@@ -77,9 +82,9 @@ def published_neighborhoods(spark: SparkSession, data_dir: str, template: str =
 def normalize_neighborhoods_trigram(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each listing's nearest published neighborhood name under the trigram encoder."""
     listings = tables.read_listings(spark, data_dir).select("row_id", "bairro")
-    candidates = with_trigram_vector(published_neighborhoods(spark, data_dir), "key", "embedding")
-    queries = with_trigram_vector(listing_texts(listings, "bairro"), "text", "embedding")
-    found = nearest(queries, candidates, query_cols=["text"], order=["o_slug", "o_page", "o_card"])
+    queries = listing_texts(listings, "bairro").withColumn("_text", F.col("text"))
+    found = trigram_nearest(queries, "_text", ["text"], published_neighborhoods(spark, data_dir),
+                            ["o_slug", "o_page", "o_card"])
     matches = store.replace_snapshot(found.select("text", "key", "distance"),
                                      data_job_dir(spark, data_dir, "matches", "neighborhood_trigram"))
     out = attach_matches(listings, "bairro", matches, "bairro_estimado").select("row_id", "bairro", "bairro_estimado")
@@ -104,9 +109,8 @@ def match_recovery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit("suffix").alias("kind"), F.concat(value, F.lit(STATE_SUFFIX)).alias("text")),
     )).alias("probe")).select(F.col("key").alias("own_key"), "probe.kind", "probe.text")
     probes = probes.withColumn("probe_id", F.xxhash64("own_key", "kind"))
-    queries = with_trigram_vector(probes, "text", "embedding")
-    found = nearest(queries, trigram_city_candidates(city_dict), query_cols=["probe_id", "own_key", "kind"],
-                    order=["ord_fetch_id", "ord_pos"])
+    found = trigram_nearest(probes, "text", ["probe_id", "own_key", "kind"],
+                            city_dict.select("key", "ord_fetch_id", "ord_pos"), ["ord_fetch_id", "ord_pos"])
     recovered = found.select("kind", (F.col("key") == F.col("own_key")).alias("ok"))
     per_kind = recovered.groupBy("kind").agg(F.count(F.lit(1)).alias("n_probes"),
                                              F.count(F.when(F.col("ok"), F.lit(1))).alias("n_recovered"))
@@ -127,10 +131,7 @@ def neighborhood_match_recovery_rate(spark: SparkSession, data_dir: str) -> Data
         F.struct(F.lit("suffix").alias("kind"), F.concat(value, F.lit(STATE_SUFFIX)).alias("text")),
     )).alias("probe")).select(F.col("key").alias("own_key"), "probe.kind", "probe.text")
     probes = probes.withColumn("probe_id", F.xxhash64("own_key", "kind"))
-    queries = with_trigram_vector(probes, "text", "embedding")
-    candidates = with_trigram_vector(names, "key", "embedding")
-    found = nearest(queries, candidates, query_cols=["probe_id", "own_key", "kind"],
-                    order=["o_slug", "o_page", "o_card"])
+    found = trigram_nearest(probes, "text", ["probe_id", "own_key", "kind"], names, ["o_slug", "o_page", "o_card"])
     recovered = found.select("kind", (F.col("key") == F.col("own_key")).alias("ok"))
     per_kind = recovered.groupBy("kind").agg(F.count(F.lit(1)).alias("n_probes"),
                                              F.count(F.when(F.col("ok"), F.lit(1))).alias("n_recovered"))
