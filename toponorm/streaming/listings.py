@@ -84,11 +84,14 @@ def stream_clean_records(spark: SparkSession, data_dir: str, output: str | None
     checkpoint = checkpoint or data_job_dir(spark, data_dir, "streams", "clean_records", "checkpoint")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = cleaning.clean_records(batch).select(*CLEAN_COLUMNS)
-        dropped = cleaning.dropped_rows(batch)
-        tag = f"{batch_id:012d}"
-        store.commit_once(kept, output, tag)
-        store.commit_once(dropped, quarantine, tag)
+        # The micro-batch feeds two writes; it is read from the source once.
+        batch = batch.persist()
+        try:
+            tag = f"{batch_id:012d}"
+            store.commit_once(cleaning.clean_records(batch).select(*CLEAN_COLUMNS), output, tag)
+            store.commit_once(cleaning.dropped_rows(batch), quarantine, tag)
+        finally:
+            batch.unpersist()
 
     _run(listing_stream(spark, data_dir).writeStream.foreachBatch(write_batch), checkpoint)
     return store.read_appended(spark, output, CLEAN_SCHEMA)
