@@ -51,3 +51,17 @@ def test_embed_texts_batches_and_keeps_nulls(spark):
 def test_cast_to_text(spark):
     df = spark.createDataFrame([(1, 2.5), (None, None)], "a long, b double")
     assert [tuple(r) for r in cast_to_text(df, ["a", "b"]).collect()] == [("1", "2.5"), (None, None)]
+
+
+def test_read_records_with_declared_schema(spark, scratch):
+    from toponorm.sources import tables
+
+    path = os.path.join(scratch, "listings.jsonl")
+    # Made-up listing records for the test, one with an extra field and one with a missing one.
+    lines = [{"row_id": 0, "id": 5, "cidade": "Uberaba", "extra": 1}, {"row_id": 1, "bairro": "Centro"}]
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("\n".join(json.dumps(line) for line in lines))
+    df = tables.read_records(spark, path, tables.LISTINGS_SCHEMA, fmt="json")
+    assert df.columns == tables.LISTINGS_SCHEMA.names
+    assert [(r.row_id, r.id, r.cidade, r.bairro) for r in df.orderBy("row_id").collect()] == \
+        [(0, 5, "Uberaba", None), (1, None, None, "Centro")]

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toponorm.functions.text import fold_key, lookup_key, title_letters
+from toponorm.functions.text import fold_key, key_to_slug, lookup_key, title_letters
 from toponorm.operators.joins import lookup_join
 from toponorm.sources.payloads import gazetteer_records
 
@@ -54,7 +54,7 @@ def dictionary_cities(dictionary: DataFrame) -> DataFrame:
     name (how matched cities are written) and the URL slug (spaces as '-')."""
     return dictionary.select(
         "key", title_letters(F.col("key")).alias("city"),
-        F.replace(F.col("key"), F.lit(" "), F.lit("-")).alias("slug"),
+        key_to_slug(F.col("key")).alias("slug"),
         "ord_fetch_id", "ord_pos")
 
 
