@@ -53,3 +53,30 @@ def test_normalize_places_trigram(spark, sf001, scratch):
         if r["bairro"] not in (None, ""):
             hood = nearest_py(trigram_vector_py(r["bairro"]), hood_keys, hood_matrix)
         assert got[r["row_id"]] == (city, hood), r["row_id"]
+
+
+def test_normalize_places_stores_embedded_keys_once(spark, sf0001, scratch):
+    from toponorm.functions.trigram import trigram_vector_py as encode_one
+    from toponorm.sources import store
+
+    # A stand-in sentence model for the test; defined here so that it travels by value.
+    class StandInModel:
+        encoder_id = "stand_in"
+
+        def encode(self, texts):
+            return np.stack([encode_one(t) for t in texts])
+
+    locations = {name: os.path.join(scratch, name) for name in ("out", "cities", "hoods", "keys")}
+
+    def run():
+        return sorted(map(tuple, places.normalize_places(
+            spark, sf0001, encoder=StandInModel(), output=locations["out"],
+            city_dictionary_location=locations["cities"], neighborhood_dictionary_location=locations["hoods"],
+            key_store_location=locations["keys"]).select("row_id", "cidade_estimada", "bairro_estimado").collect()))
+
+    first = run()
+    assert len(store.committed_batches(spark, locations["keys"])) == 2      # city keys, then neighborhood keys
+    second = run()
+    assert len(store.committed_batches(spark, locations["keys"])) == 2
+    assert first == second
+    assert all(city is not None for _, city, _ in first)

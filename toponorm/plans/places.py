@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from toponorm.functions import text
 from toponorm.functions.encoders import embed_texts
@@ -103,6 +104,38 @@ def _vectors_for(texts: DataFrame, stored: DataFrame, encoder=None) -> DataFrame
     return have.unionByName(embed_texts(missing, "text", encoder, "embedding"))
 
 
+KEY_STORE_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("encoder_id", T.StringType()),
+    T.StructField("embedding", T.ArrayType(T.DoubleType())),
+])
+
+
+def key_vectors(spark: SparkSession, data_dir: str, keys: DataFrame, kind: str, encoder_id: str, encoder=None,
+                store_location: str | None = None) -> DataFrame:
+    """Vectors of dictionary ``keys`` (``key``) for ``encoder_id``: from the key-vector
+    table plus the batches appended at ``store_location``. With an encoder, keys that have
+    no vector yet are embedded once and appended to the store, so later runs reuse them."""
+    location = store_location or data_job_dir(spark, data_dir, "key_vectors")
+    base = stored_keys(spark, data_dir, kind, encoder_id).select("key", F.col("embedding").cast("array<double>").alias("embedding"))
+    appended = (store.read_appended(spark, location, KEY_STORE_SCHEMA)
+                .where((F.col("kind") == kind) & (F.col("encoder_id") == encoder_id))
+                .select("key", "embedding").dropDuplicates(["key"]))
+    known = base.unionByName(appended.join(base.select("key"), "key", "left_anti"))
+    have = lookup_join(keys, known, "key", how="inner")
+    if encoder is None:
+        return have
+    missing = lookup_join(keys, known.select("key"), "key", how="left_anti")
+    if missing.limit(1).count() == 0:
+        return have
+    embedded = embed_texts(missing, "key", encoder, "embedding")
+    rows = embedded.select(F.lit(kind).alias("kind"), "key", F.lit(encoder_id).alias("encoder_id"), "embedding")
+    batch = store.commit(rows, location)
+    fresh = spark.read.schema(KEY_STORE_SCHEMA).parquet(batch).select("key", "embedding")
+    return have.unionByName(fresh)
+
+
 def _finish(spark, cleaned, city_dict, city_matches, nb_dict, nb_matches, output) -> DataFrame:
     # Title case and official spelling are worked out once per distinct city text, then
     # attached to the rows with the neighborhood match.
@@ -116,19 +149,20 @@ def _finish(spark, cleaned, city_dict, city_matches, nb_dict, nb_matches, output
 
 def normalize_places(spark: SparkSession, data_dir: str, encoder=None, output: str | None = None,
                      city_dictionary_location: str | None = None,
-                     neighborhood_dictionary_location: str | None = None) -> DataFrame:
+                     neighborhood_dictionary_location: str | None = None,
+                     key_store_location: str | None = None) -> DataFrame:
     """The whole job with a sentence model's vectors: stored key and text vectors of the
-    current encoder, and ``encoder`` (when given) for texts and keys that have none."""
+    current encoder, and ``encoder`` (when given) for texts and keys that have none; keys
+    it embeds are appended to the key-vector store and reused by later runs."""
     encoder_id = encoder.encoder_id if encoder is not None else CURRENT_ENCODER
     listings = tables.read_listings(spark, data_dir)
     cleaned = cleaning.clean_records(listings, drop_columns=True, protect=REQUIRED_COLUMNS)
     city_dict = ensure_city_dictionary(spark, data_dir, city_dictionary_location)
     texts = stored_text_vectors(spark, data_dir, encoder_id)
 
-    stored_city = stored_keys(spark, data_dir, CITY_KIND, encoder_id).withColumnRenamed("key", "text")
-    city_cands = _vectors_for(city_dict.select(F.col("key").alias("text")), stored_city, encoder)
+    city_cands = key_vectors(spark, data_dir, city_dict.select("key"), CITY_KIND, encoder_id, encoder, key_store_location)
     city_queries = _vectors_for(listing_texts(cleaned, "cidade"), texts, encoder)
-    city_found = nearest(city_queries, city_cands.withColumnRenamed("text", "key"), query_cols=["text"])
+    city_found = nearest(city_queries, city_cands, query_cols=["text"])
     city_matches = store.replace_snapshot(city_found.select("text", "key", "distance"),
                                           data_job_dir(spark, data_dir, "matches", "places_city"), MATCH_SCHEMA)
 
@@ -136,10 +170,10 @@ def normalize_places(spark: SparkSession, data_dir: str, encoder=None, output: s
     cities = matched_cities(with_city.withColumn("cidade_estimada", text.title_letters(F.col("_k"))))
     nb_dict = _ensure_neighborhoods(spark, data_dir, cities,
                                     neighborhood_dictionary_location or data_job_dir(spark, data_dir, "dictionaries", "places_neighborhood"))
-    stored_nb = stored_keys(spark, data_dir, NEIGHBORHOOD_KIND, encoder_id).withColumnRenamed("key", "text")
-    nb_cands = _vectors_for(nb_dict.select(F.col("key").alias("text")), stored_nb, encoder)
+    nb_cands = key_vectors(spark, data_dir, nb_dict.select("key"), NEIGHBORHOOD_KIND, encoder_id, encoder,
+                           key_store_location)
     nb_queries = _vectors_for(listing_texts(cleaned, "bairro"), texts, encoder)
-    nb_found = nearest(nb_queries, nb_cands.withColumnRenamed("text", "key"), query_cols=["text"])
+    nb_found = nearest(nb_queries, nb_cands, query_cols=["text"])
     nb_matches = store.replace_snapshot(nb_found.select("text", "key", "distance"),
                                         data_job_dir(spark, data_dir, "matches", "places_neighborhood"), MATCH_SCHEMA)
     return _finish(spark, cleaned, city_dict, city_matches, nb_dict, nb_matches,
