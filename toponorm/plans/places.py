@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from toponorm.functions import text
 from toponorm.functions.encoders import embed_texts
 from toponorm.operators import cleaning, crawl, dictionary
-from toponorm.operators.joins import lookup_join
+from toponorm.operators.joins import lookup_join, reused
 from toponorm.operators.nearest import nearest
 from toponorm.plans.common import (CITY_KIND, CURRENT_ENCODER, DIRECTORY_URL_TEMPLATE, NEIGHBORHOOD_KIND,
                                    stored_keys, stored_text_vectors)
@@ -136,7 +136,7 @@ def key_vectors(spark: SparkSession, data_dir: str, keys: DataFrame, kind: str,
     return have.unionByName(fresh)
 
 
-def _finish(spark, cleaned, city_dict, city_matches, nb_dict, nb_matches, output) -> DataFrame:
+def _finish(cleaned, city_dict, city_matches, nb_matches, output) -> DataFrame:
     # Title case and official spelling are worked out once per distinct city text, then
     # attached to the rows with the neighborhood match.
     titled = city_matches.withColumn("key", text.title_letters(F.col("key")))
@@ -147,6 +147,18 @@ def _finish(spark, cleaned, city_dict, city_matches, nb_dict, nb_matches, output
     return store.replace_snapshot(result, output)
 
 
+def _name_columns(cleaned: DataFrame) -> DataFrame:
+    """The cleaned rows' identity and name columns, kept once computed. The cleaning reads
+    every column (a row is empty only if all are), so the steps that need only the names
+    read this narrow table instead of scanning the export again."""
+    return reused(cleaned.select("row_id", "cidade", "bairro"))
+
+
+def _cities_in_order(names: DataFrame, city_matches: DataFrame) -> DataFrame:
+    titled = city_matches.withColumn("key", text.title_letters(F.col("key")))
+    return matched_cities(attach_matches(names, "cidade", titled, "cidade_estimada"))
+
+
 def normalize_places(spark: SparkSession, data_dir: str, encoder=None, output: str | None = None,
                      city_dictionary_location: str | None = None,
                      neighborhood_dictionary_location: str | None = None,
@@ -157,26 +169,26 @@ def normalize_places(spark: SparkSession, data_dir: str, encoder=None, output: s
     encoder_id = encoder.encoder_id if encoder is not None else CURRENT_ENCODER
     listings = tables.read_listings(spark, data_dir)
     cleaned = cleaning.clean_records(listings, drop_columns=True, protect=REQUIRED_COLUMNS)
+    names = _name_columns(cleaned)
     city_dict = ensure_city_dictionary(spark, data_dir, city_dictionary_location)
     texts = stored_text_vectors(spark, data_dir, encoder_id)
 
-    city_cands = key_vectors(spark, data_dir, city_dict.select("key"), CITY_KIND, encoder_id, encoder, key_store_location)
-    city_queries = _vectors_for(listing_texts(cleaned, "cidade"), texts, encoder)
-    city_found = nearest(city_queries, city_cands, query_cols=["text"])
+    city_cands = key_vectors(spark, data_dir, city_dict.select("key"), CITY_KIND, encoder_id, encoder,
+                             key_store_location)
+    city_found = nearest(_vectors_for(listing_texts(names, "cidade"), texts, encoder), city_cands,
+                         query_cols=["text"])
     city_matches = store.replace_snapshot(city_found.select("text", "key", "distance"),
                                           data_job_dir(spark, data_dir, "matches", "places_city"), MATCH_SCHEMA)
 
-    with_city = attach_matches(cleaned.select("row_id", "cidade"), "cidade", city_matches, "_k")
-    cities = matched_cities(with_city.withColumn("cidade_estimada", text.title_letters(F.col("_k"))))
-    nb_dict = _ensure_neighborhoods(spark, data_dir, cities,
-                                    neighborhood_dictionary_location or data_job_dir(spark, data_dir, "dictionaries", "places_neighborhood"))
+    nb_location = neighborhood_dictionary_location or data_job_dir(spark, data_dir, "dictionaries",
+                                                                   "places_neighborhood")
+    nb_dict = _ensure_neighborhoods(spark, data_dir, _cities_in_order(names, city_matches), nb_location)
     nb_cands = key_vectors(spark, data_dir, nb_dict.select("key"), NEIGHBORHOOD_KIND, encoder_id, encoder,
                            key_store_location)
-    nb_queries = _vectors_for(listing_texts(cleaned, "bairro"), texts, encoder)
-    nb_found = nearest(nb_queries, nb_cands, query_cols=["text"])
+    nb_found = nearest(_vectors_for(listing_texts(names, "bairro"), texts, encoder), nb_cands, query_cols=["text"])
     nb_matches = store.replace_snapshot(nb_found.select("text", "key", "distance"),
                                         data_job_dir(spark, data_dir, "matches", "places_neighborhood"), MATCH_SCHEMA)
-    return _finish(spark, cleaned, city_dict, city_matches, nb_dict, nb_matches,
+    return _finish(cleaned, city_dict, city_matches, nb_matches,
                    output or data_job_dir(spark, data_dir, "outputs", "normalize_places"))
 
 
@@ -187,19 +199,20 @@ def normalize_places_trigram(spark: SparkSession, data_dir: str, output: str | N
     committed enriched table."""
     listings = tables.read_listings(spark, data_dir)
     cleaned = cleaning.clean_records(listings, drop_columns=True, protect=REQUIRED_COLUMNS)
-    city_dict = ensure_city_dictionary(spark, data_dir,
-                                       city_dictionary_location or data_job_dir(spark, data_dir, "dictionaries", "places_trigram_city"))
-    city_found = match_cities_trigram(listing_texts(cleaned, "cidade"), city_dict)
-    city_matches = store.replace_snapshot(city_found, data_job_dir(spark, data_dir, "matches", "places_trigram_city"), MATCH_SCHEMA)
-
-    with_city = attach_matches(cleaned.select("row_id", "cidade"), "cidade", city_matches, "_k")
-    cities = matched_cities(with_city.withColumn("cidade_estimada", text.title_letters(F.col("_k"))))
-    nb_dict = _ensure_neighborhoods(
-        spark, data_dir, cities,
-        neighborhood_dictionary_location or data_job_dir(spark, data_dir, "dictionaries", "places_trigram_neighborhood"))
-    nb_queries = listing_texts(cleaned, "bairro").withColumn("_text", F.col("text"))
+    names = _name_columns(cleaned)
+    city_location = city_dictionary_location or data_job_dir(spark, data_dir, "dictionaries", "places_trigram_city")
+    city_dict = ensure_city_dictionary(spark, data_dir, city_location)
+    city_found = match_cities_trigram(listing_texts(names, "cidade"), city_dict)
+    city_matches = store.replace_snapshot(city_found, data_job_dir(spark, data_dir, "matches", "places_trigram_city"),
+                                          MATCH_SCHEMA)
+
+    nb_location = neighborhood_dictionary_location or data_job_dir(spark, data_dir, "dictionaries",
+                                                                   "places_trigram_neighborhood")
+    nb_dict = _ensure_neighborhoods(spark, data_dir, _cities_in_order(names, city_matches), nb_location)
+    nb_queries = listing_texts(names, "bairro").withColumn("_text", F.col("text"))
     nb_found = trigram_nearest(nb_queries, "_text", ["text"], nb_dict.select("key"), ["key"])
     nb_matches = store.replace_snapshot(nb_found.select("text", "key", "distance"),
-                                        data_job_dir(spark, data_dir, "matches", "places_trigram_neighborhood"), MATCH_SCHEMA)
-    return _finish(spark, cleaned, city_dict, city_matches, nb_dict, nb_matches,
+                                        data_job_dir(spark, data_dir, "matches", "places_trigram_neighborhood"),
+                                        MATCH_SCHEMA)
+    return _finish(cleaned, city_dict, city_matches, nb_matches,
                    output or data_job_dir(spark, data_dir, "outputs", "normalize_places_trigram"))
