@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from toponorm.functions import text
 from toponorm.functions.codes import DEAL_LABELS, decode_code
 from toponorm.operators import cleaning
-from toponorm.operators.joins import lookup_join
+from toponorm.operators.joins import lookup_join, reused
 from toponorm.operators.nearest import nearest
 from toponorm.plans.common import CITY_KIND, NEIGHBORHOOD_KIND, stored_keys, stored_text_vectors
 from toponorm.session import data_job_dir
@@ -112,7 +112,8 @@ def normalize_neighborhoods(spark: SparkSession, data_dir: str, location: str |
 def spelling_variants_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per matched city key: listing rows, distinct raw spellings and the most common spelling."""
     listings = tables.read_listings(spark, data_dir)
-    per_value = listings.where(F.col("cidade").isNotNull()).groupBy("cidade").agg(F.count(F.lit(1)).alias("_n"))
+    per_value = reused(listings.where(F.col("cidade").isNotNull()).groupBy("cidade")
+                       .agg(F.count(F.lit(1)).alias("_n")))
     vectors = stored_text_vectors(spark, data_dir)
     matches = match_texts(per_value.select(F.col("cidade").alias("text")), vectors,
                           stored_keys(spark, data_dir, CITY_KIND))
@@ -127,8 +128,8 @@ def listing_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned listings per matched city key and deal type: rows and distinct ids."""
     listings = tables.read_listings(spark, data_dir)
     kept = cleaning.kept_rows(listings)
-    grouped = (kept.withColumn("modalidade", decode_code(F.col("id_modalidade"), DEAL_LABELS))
-               .groupBy("cidade", "modalidade", "id").agg(F.count(F.lit(1)).alias("_n")))
+    grouped = reused(kept.withColumn("modalidade", decode_code(F.col("id_modalidade"), DEAL_LABELS))
+                     .groupBy("cidade", "modalidade", "id").agg(F.count(F.lit(1)).alias("_n")))
     texts = grouped.select(F.col("cidade").alias("text")).distinct()
     matches = match_texts(texts, stored_text_vectors(spark, data_dir), stored_keys(spark, data_dir, CITY_KIND))
     with_city = attach_matches(grouped, "cidade", matches, "city")
@@ -208,7 +209,7 @@ def listings_per_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors; a null key means the value had no vector (or was empty)."""
     listings = tables.read_listings(spark, data_dir)
     kept = cleaning.kept_rows(listings, blank_columns=("cidade", "bairro"))
-    grouped = kept.groupBy("cidade", "bairro", "id").agg(F.count(F.lit(1)).alias("_n"))
+    grouped = reused(kept.groupBy("cidade", "bairro", "id").agg(F.count(F.lit(1)).alias("_n")))
     vectors = stored_text_vectors(spark, data_dir)
     cities = match_texts(grouped.select(F.col("cidade").alias("text")).distinct(), vectors,
                          stored_keys(spark, data_dir, CITY_KIND))
