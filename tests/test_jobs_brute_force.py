@@ -149,3 +149,18 @@ def test_neighborhood_dictionary(spark, data_dir):
     got = {r.key: (r.value, r.first_city, r.first_page, r.first_card) for r in
            crawl_jobs.build_neighborhood_dictionary(spark, data_dir).collect()}
     assert got == want
+
+
+def test_neighborhood_dictionary_conflicts(spark, data_dir):
+    d = dictionary_py(data_dir)
+    _, runs = pages_py(data_dir)
+    cities = {}
+    for key in sorted(d, key=lambda k: d[k][1]):
+        for _, cards in runs.get(key.replace(" ", "-"), []):
+            for name in cards:
+                if name is not None:
+                    cities.setdefault(name, []).append(title_py(key))
+    want = {n: (c[-1], c[0], len(set(c))) for n, c in cities.items() if c[-1] != c[0]}
+    got = {r.key: (r.value, r.first_city, r.n_cities) for r in
+           crawl_jobs.neighborhood_dictionary_conflicts(spark, data_dir).collect()}
+    assert got == want

@@ -156,3 +156,18 @@ def neighborhood_homonyms(spark: SparkSession, data_dir: str, template: str = DI
     per_name = names.groupBy("name").agg(F.sort_array(F.collect_set("slug")).alias("slugs"))
     return (per_name.withColumn("n_slugs", F.size("slugs").cast("int"))
             .where(F.col("n_slugs") >= 2))
+
+
+def neighborhood_dictionary_conflicts(spark: SparkSession, data_dir: str,
+                                      template: str = DIRECTORY_URL_TEMPLATE) -> DataFrame:
+    """Neighborhood names whose dictionary city (the city of their last occurrence) is not
+    the city they were first published under: ``key, value, first_city, n_cities`` with
+    ``n_cities`` the number of dictionary cities publishing the name. These are the names
+    whose city the dictionary decides by crawl order alone."""
+    occurrences = neighborhood_occurrences(_dictionary_cities(spark, data_dir), _directory(spark, data_dir, template))
+    per_name = occurrences.groupBy("name").agg(
+        F.max_by("city", "order").alias("value"),
+        F.min_by("city", "order").alias("first_city"),
+        F.countDistinct("city").alias("n_cities"))
+    return (per_name.where(F.col("value") != F.col("first_city"))
+            .select(F.col("name").alias("key"), "value", "first_city", "n_cities"))
