@@ -58,3 +58,13 @@ def test_bad_pages(spark):
                               ("a", 4, 0, 200, page(1, tail="</main>")), ("a", 5, 0, 200, page(1) + "  \n")])
     got = sorted((r.url.split("/")[-2], r.reason) for r in crawl.bad_pages(raw).collect())
     assert got == [("2", "http_status"), ("3", "empty"), ("4", "truncated")]
+
+
+def test_retry_list(spark):
+    rows = ROWS + [("beta", 2, 9, 503, page(0))]
+    pages = crawl.directory_pages(pages_frame(spark, rows), TEMPLATE)
+    slugs = spark.createDataFrame([("alpha",), ("beta",), ("gamma",), ("delta",), ("unknown",)], "slug string")
+    got = sorted((r.slug, r.page, r.reason) for r in crawl.retry_list(slugs, pages, 40, TEMPLATE).collect())
+    # delta's page 2 is cut short but still has a card, so the crawl goes on to page 3.
+    assert got == [("beta", 2, "http_status"), ("delta", 2, "truncated"), ("delta", 3, "not_fetched"),
+                   ("gamma", 1, "http_status"), ("unknown", 1, "not_fetched")]

@@ -64,7 +64,8 @@ def bad_pages(pages: DataFrame) -> DataFrame:
 
 def directory_pages(pages: DataFrame, template: str) -> DataFrame:
     """The current fetch of every directory URL, with ``slug``, ``page``, ``cards`` (names,
-    null entries for cards without a name) and ``n_cards``. Other URLs are left out.
+    null entries for cards without a name), ``n_cards`` and ``problem`` (why the fetch is
+    not trustworthy, or null). Other URLs are left out.
 
     Each page is parsed once: the parsed table (without the page bodies) is kept for the
     several steps that read it."""
@@ -74,7 +75,8 @@ def directory_pages(pages: DataFrame, template: str) -> DataFrame:
               .withColumn("slug", F.regexp_extract("url", pattern, 1))
               .withColumn("page", F.regexp_extract("url", pattern, 2).cast("int")))
     with_cards = parsed.withColumn("cards", F.coalesce(page_cards(F.col("html")), F.array().cast("array<string>")))
-    return reused(with_cards.withColumn("n_cards", F.size("cards").cast("int")).drop("html"))
+    with_problem = with_cards.withColumn("problem", page_problem(F.col("html"), F.col("http_status")))
+    return reused(with_problem.withColumn("n_cards", F.size("cards").cast("int")).drop("html"))
 
 
 def first_gap(pages: DataFrame) -> DataFrame:
@@ -110,3 +112,16 @@ def frontier(slugs: DataFrame, pages: DataFrame, max_pages: int) -> DataFrame:
     return answered.select("slug", F.col("page").cast("int").alias("page"),
                            F.col("n_cards").isNotNull().alias("found"),
                            F.coalesce(F.col("n_cards"), F.lit(0)).cast("int").alias("n_cards"))
+
+
+def retry_list(slugs: DataFrame, pages: DataFrame, max_pages: int, template: str) -> DataFrame:
+    """URLs to fetch again to complete each slug's page run: pages the crawl requests that
+    were never fetched ('not_fetched'), and requested pages whose current fetch is an
+    error, empty or cut short (the fetch's problem)."""
+    requests = frontier(slugs, pages, max_pages)
+    problems = pages.select("slug", "page", "problem")
+    judged = requests.join(problems, ["slug", "page"], "left")
+    reason = F.when(~F.col("found"), F.lit("not_fetched")).otherwise(F.col("problem"))
+    return (judged.select(page_url(template, F.col("slug"), F.col("page")).alias("url"), "slug", "page",
+                          reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))

@@ -171,3 +171,11 @@ def neighborhood_dictionary_conflicts(spark: SparkSession, data_dir: str,
         F.countDistinct("city").alias("n_cities"))
     return (per_name.where(F.col("value") != F.col("first_city"))
             .select(F.col("name").alias("key"), "value", "first_city", "n_cities"))
+
+
+def crawl_retry_list(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES,
+                     template: str = DIRECTORY_URL_TEMPLATE) -> DataFrame:
+    """Directory URLs to fetch again so that every dictionary city's page run is complete:
+    ``url, slug, page, reason`` ('not_fetched', 'http_status', 'empty' or 'truncated')."""
+    slugs = dictionary.dictionary_cities(city_dictionary(spark, data_dir)).select("slug")
+    return crawl.retry_list(slugs, _directory(spark, data_dir, template), max_pages, template)
