@@ -76,22 +76,13 @@ def data_job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return job_dir(spark, dataset_tag(data_dir), *parts)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the executors' Python workers.
-
-    Zips the installed package on the driver and hands it to ``SparkContext.addPyFile``,
-    which is how Spark distributes Python code to a cluster (the same as
-    ``spark-submit --py-files``). Does nothing when it was already shipped to this
-    context.
-    """
+def package_archive() -> str:
+    """A zip of this package, built on the driver, to hand to Spark's Python file
+    distribution (``SparkContext.addPyFile`` or ``spark-submit --py-files``)."""
     import os
     import tempfile
     import zipfile
 
-    sc = spark.sparkContext
-    marker = "_toponorm_shipped"
-    if getattr(sc, marker, False):
-        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="toponorm-pyfiles-"), "toponorm.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -100,5 +91,19 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    return archive
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the executors' Python workers.
+
+    Hands a zip of the package to ``SparkContext.addPyFile``, which is how Spark
+    distributes Python code to a cluster (the same as ``spark-submit --py-files``). Does
+    nothing when it was already shipped to this context.
+    """
+    sc = spark.sparkContext
+    marker = "_toponorm_shipped"
+    if getattr(sc, marker, False):
+        return
+    sc.addPyFile(package_archive())
     setattr(sc, marker, True)
