@@ -38,7 +38,8 @@ from pyspark.sql import types as T
 
 from toponorm.operators.joins import reused
 
-DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# Each Python worker of an executor holds its own copy of a shipped matrix.
+DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 DEFAULT_CELL_ROWS = 20_000
 # Upper bound on the entries of one score matrix slice (queries x candidates).
 SLICE_ENTRIES = 1 << 22

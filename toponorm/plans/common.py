@@ -3,7 +3,8 @@
 Every job is a function of ``(spark, data_dir)``: ``data_dir`` is the folder holding the
 input tables (``property_listings``, ``municipality_payloads``, ``neighborhood_pages``,
 ``key_vectors``, ``text_vectors``) as Parquet. Jobs that write tables put them under the
-session's shared folder (see ``toponorm.session.job_dir``) unless given a location.
+session's shared folder, in a subfolder for the data folder (see
+``toponorm.session.data_job_dir``), unless given a location.
 """
 
 from __future__ import annotations
