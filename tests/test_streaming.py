@@ -77,3 +77,16 @@ def test_stream_normalize_cities_writes_each_row_once(spark, sf0001, scratch):
     result = streams.stream_normalize_cities(spark, data, out, ckpt)
     rows = result.collect()
     assert len(rows) == len({r.row_id for r in rows}) == tables.read_listings(spark, sf0001).count()
+
+
+def test_stream_lookup_beyond_broadcast_limit(spark, sf0001, scratch):
+    from toponorm.operators.joins import lookup_join
+
+    stream = streams.listing_stream(spark, sf0001).select("row_id", "cidade")
+    lookup = tables.read_listings(spark, sf0001).select("cidade").distinct().withColumn("seen", F.lit(True))
+    joined = lookup_join(stream, lookup, "cidade", limit=1)
+    out = os.path.join(scratch, "out")
+    query = (joined.writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(out).count() == tables.read_listings(spark, sf0001).count()

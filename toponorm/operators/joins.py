@@ -80,7 +80,9 @@ def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str
         return big.join(F.broadcast(small), on=on, how=how)
     small.unpersist()
     keys = [on] if isinstance(on, str) else list(on)
-    hot = hot_keys(big, keys) if how in ("left", "inner", "left_semi", "left_anti") else []
+    # A stream cannot be sampled ahead of time; its micro-batches rely on adaptive skew splitting.
+    splittable = how in ("left", "inner", "left_semi", "left_anti") and not big.isStreaming
+    hot = hot_keys(big, keys) if splittable else []
     if hot:
         return skew_split_join(big, small, keys, how, hot)
     return big.join(small, on=on, how=how)
