@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from tests.compare import row_bag
 from toponorm.operators import cleaning
 
+# Made-up listing rows for the test: test ids, blanks, NaN, an empty row and a column set only on
+# excluded rows.
 SCHEMA = ("row_id bigint, id bigint, id_modalidade bigint, status bigint, cidade string, bairro string, "
           "preco double, only_excluded string, always_blank string")
 NAN = float("nan")

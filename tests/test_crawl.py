@@ -8,6 +8,7 @@ from toponorm.sources import tables
 TEMPLATE = "https://dir.test/mg/{slug}/bairros/{page}/"
 
 
+# Made-up directory pages for the test: gaps, empty and stale pages, refetches and a page cut short.
 def page(n_cards, names=None, tail="</main></html>"):
     names = names or [f"N{i}" for i in range(n_cards)]
     cards = "".join(f'<div class="card-header"><strong>{n}</strong></div>' for n in names[:n_cards])

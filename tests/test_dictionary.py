@@ -8,6 +8,7 @@ from toponorm.operators import dictionary
 from toponorm.sources import payloads, tables
 
 
+# Made-up municipality records and payloads for the test, with truncated and error bodies.
 def record(i, nome, uf="MG"):
     return {"id": i, "nome": nome, "microrregiao": {"id": 1, "nome": "m", "mesorregiao": {"id": 2, "UF": {"sigla": uf}}}}
 

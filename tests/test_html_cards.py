@@ -5,6 +5,9 @@ from __future__ import annotations
 from toponorm.functions.html_cards import read_cards
 
 
+# The pages below are made up for the test, including malformed and cut-short markup.
+
+
 def test_hand_written_pages():
     assert read_cards('<div class="x card-header"><a><strong> Centro </strong></a><strong>no</strong></div>') == ["Centro"]
     assert read_cards("<div class='card-header'><div>i</div><strong>S&atilde;o <i>Bento</i></strong></div>") == ["São Bento"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from toponorm.functions import text
 
-# Names with accents, ligatures, typographic quotes, tabs and padding.
+# Made-up names for the test, with accents, decomposed marks, ligatures, quotes and padding.
 CASES = [
     ("São João del Rei", "sao joao del rei", "Sao Joao Del Rei", "sao-joao-del-rei", "são joão del rei"),
     ("Pingo-d'Água", "pingo-d'agua", "Pingo-D'Agua", "pingo-d'agua", "pingo-d'água"),

@@ -8,6 +8,9 @@ import random
 from toponorm.operators import versions
 
 
+# Listing versions below are made up for the test.
+
+
 def test_late_versions_match_brute_force(spark):
     rng = random.Random(5)
     t0 = dt.datetime(2026, 1, 1)
