@@ -123,12 +123,20 @@ def test_crawl_jobs(spark, data_dir):
     readable = sorted((s, n, len(cards)) for s, run in runs.items() for n, cards in run)
     got = sorted((r.slug, r.page, r.n_cards) for r in crawl_jobs.until_first_empty_page(spark, data_dir).collect())
     assert got == readable
-    coverage = {r.slug: (r.read_pages, r.end_kind, r.beyond_pages, r.names) for r in
+    coverage = {r.slug: (r.read_pages, r.end_kind, r.beyond_pages, r.names, r.fetches, r.not_ok) for r in
                 crawl_jobs.crawl_coverage(spark, data_dir).collect()}
+    fetches, not_ok = {}, {}
+    for row in table(data_dir, "neighborhood_pages"):
+        m = TEMPLATE_RE.match(row["url"])
+        if m:
+            fetches[m.group(1)] = fetches.get(m.group(1), 0) + 1
+            not_ok[m.group(1)] = not_ok.get(m.group(1), 0) + (row["http_status"] != 200)
+    assert set(coverage) == set(by_slug)
     for slug, pages in by_slug.items():
         k = len(runs[slug]) + 1
         names = sum(1 for _, cards in runs[slug] for c in cards if c)
-        want = (k - 1, "empty" if k in pages else "missing", sum(1 for n in pages if n > k), names)
+        want = (k - 1, "empty" if k in pages else "missing", sum(1 for n in pages if n > k), names,
+                fetches[slug], not_ok[slug])
         assert coverage[slug] == want, slug
 
 
