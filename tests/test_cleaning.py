@@ -41,6 +41,9 @@ def test_clean_records_hand_written(spark):
     assert "only_excluded" not in out.columns
     assert "always_blank" in out.columns
     assert "preco" not in out.columns
+    assert {r.always_blank for r in out.collect()} == {""}
+    every_text = cleaning.clean_records(listings(spark), drop_columns=True, blank_all_text=True)
+    assert "always_blank" in every_text.columns and {r.always_blank for r in every_text.collect()} == {None}
 
 
 def test_census_treats_nan_as_missing(spark):

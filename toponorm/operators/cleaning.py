@@ -98,12 +98,19 @@ def drop_empty_columns(df: DataFrame, protect: Sequence[str] = (ROW_ID,)) -> Dat
     return df.select([c for c in df.columns if c not in empty])
 
 
+def text_columns(df: DataFrame) -> list[str]:
+    """Names of the string columns of ``df``."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+
 def clean_records(df: DataFrame, *, ids: Iterable[int] = TEST_LISTING_IDS, city: str = "cidade",
-                  neighborhood: str = "bairro", drop_columns: bool = False,
+                  neighborhood: str = "bairro", drop_columns: bool = False, blank_all_text: bool = False,
                   protect: Sequence[str] = (ROW_ID, "id", "id_modalidade", "status", "cidade", "bairro")) -> DataFrame:
     """Prepare listings for matching, in this order: drop excluded ids, drop empty rows,
-    optionally drop all-empty columns, turn '' into null in the name columns, drop rows
-    without a city, and decode the code columns."""
+    optionally drop all-empty columns, turn '' into null in the name columns (in every text
+    column with ``blank_all_text``), drop rows without a city, and decode the code columns.
+    The column census comes before the blanks, so a column holding only '' is kept (and
+    then holds only nulls)."""
     out = exclude_ids(df, ids)
     if not drop_columns:
         # Rows without a city are dropped in the end anyway; dropping them first lets the
@@ -112,7 +119,8 @@ def clean_records(df: DataFrame, *, ids: Iterable[int] = TEST_LISTING_IDS, city:
     out = drop_empty_rows(out)
     if drop_columns:
         out = drop_empty_columns(out, protect=protect)
-    out = blanks_to_null(out, [c for c in (city, neighborhood) if c in out.columns])
+    blanks = text_columns(out) if blank_all_text else [c for c in (city, neighborhood) if c in out.columns]
+    out = blanks_to_null(out, blanks)
     out = require_columns(out, [city])
     return decode_codes(out)
 

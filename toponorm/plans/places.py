@@ -168,7 +168,7 @@ def normalize_places(spark: SparkSession, data_dir: str, encoder=None, output: s
     it embeds are appended to the key-vector store and reused by later runs."""
     encoder_id = encoder.encoder_id if encoder is not None else CURRENT_ENCODER
     listings = tables.read_listings(spark, data_dir)
-    cleaned = cleaning.clean_records(listings, drop_columns=True, protect=REQUIRED_COLUMNS)
+    cleaned = cleaning.clean_records(listings, drop_columns=True, blank_all_text=True, protect=REQUIRED_COLUMNS)
     names = _name_columns(cleaned)
     city_dict = ensure_city_dictionary(spark, data_dir, city_dictionary_location)
     texts = stored_text_vectors(spark, data_dir, encoder_id)
@@ -198,7 +198,7 @@ def normalize_places_trigram(spark: SparkSession, data_dir: str, output: str | N
     """The whole job with the trigram stand-in encoder, from the raw tables to the
     committed enriched table."""
     listings = tables.read_listings(spark, data_dir)
-    cleaned = cleaning.clean_records(listings, drop_columns=True, protect=REQUIRED_COLUMNS)
+    cleaned = cleaning.clean_records(listings, drop_columns=True, blank_all_text=True, protect=REQUIRED_COLUMNS)
     names = _name_columns(cleaned)
     city_location = city_dictionary_location or data_job_dir(spark, data_dir, "dictionaries", "places_trigram_city")
     city_dict = ensure_city_dictionary(spark, data_dir, city_location)
