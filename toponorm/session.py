@@ -18,13 +18,20 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "toponorm", shuffle_partitions: int = 8,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  extra: dict[str, str] | None = None, event_log_dir: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``event_log_dir`` makes Spark write its event log there, for stage and task times
+    without a web UI.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
+    if event_log_dir:
+        conf["spark.eventLog.enabled"] = "true"
+        conf["spark.eventLog.dir"] = event_log_dir
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
