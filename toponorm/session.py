@@ -114,3 +114,13 @@ def ship_package(spark: SparkSession) -> None:
         return
     sc.addPyFile(package_archive())
     setattr(sc, marker, True)
+
+
+def release_cached(spark: SparkSession) -> None:
+    """Drop every table the jobs kept in memory or on local disk for reuse.
+
+    Jobs keep small lookup sides and parsed pages once computed, for the steps that
+    read them again. A long-running session that runs many jobs calls this between
+    them; anything dropped is recomputed from its lineage if it is needed again.
+    """
+    spark.catalog.clearCache()
