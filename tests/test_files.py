@@ -65,3 +65,18 @@ def test_read_records_with_declared_schema(spark, scratch):
     assert df.columns == tables.LISTINGS_SCHEMA.names
     assert [(r.row_id, r.id, r.cidade, r.bairro) for r in df.orderBy("row_id").collect()] == \
         [(0, 5, "Uberaba", None), (1, None, None, "Centro")]
+
+
+def test_read_json_array_records_numbers_rows(spark, scratch):
+    from toponorm.sources import tables
+
+    path = os.path.join(scratch, "export.json")
+    # A made-up export for the test: one JSON array, with a missing field and an extra one.
+    records = [{"id": 7, "cidade": "Uberaba", "bairro": "Centro"}, {"id": 8, "cidade": "Pibu"},
+               {"id": 9, "cidade": "Gata", "extra": True}]
+    with open(path, "w", encoding="utf-8") as handle:
+        json.dump(records, handle, indent=2)
+    df = tables.read_json_array_records(spark, path, tables.LISTINGS_SCHEMA)
+    assert df.columns == tables.LISTINGS_SCHEMA.names
+    assert [(r.row_id, r.id, r.cidade, r.bairro) for r in df.orderBy("row_id").collect()] == \
+        [(0, 7, "Uberaba", "Centro"), (1, 8, "Pibu", None), (2, 9, "Gata", None)]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LISTINGS_SCHEMA = T.StructType([
@@ -113,3 +114,20 @@ def read_records(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     (``multiLine``) cannot be split, so prefer JSON Lines or Parquet for large exports.
     """
     return spark.read.format(fmt).schema(schema).options(**options).load(path)
+
+
+def read_json_array_records(spark: SparkSession, path: str, schema: T.StructType,
+                            position: str = "row_id") -> DataFrame:
+    """Records of a JSON file holding one array of objects, with their array position as
+    ``position`` (the record's identity), read against a declared schema.
+
+    The array is one JSON value, so each file is read whole by one task; exports this
+    large should be written as JSON Lines or Parquet, which split.
+    """
+    fields = [f for f in schema.fields if f.name != position]
+    record = T.StructType(fields)
+    whole = spark.read.text(path, wholetext=True)
+    elements = whole.select(F.posexplode(F.from_json("value", "array<string>")).alias("_pos", "_element"))
+    parsed = elements.select(F.col("_pos").cast("bigint").alias(position),
+                             F.from_json("_element", record).alias("_record"))
+    return parsed.select(position, *[F.col(f"_record.{f.name}").alias(f.name) for f in fields])
