@@ -55,3 +55,16 @@ def test_first_seen(spark):
     df = spark.createDataFrame([(3, "a"), (1, "b"), (2, "a"), (4, None)], "row_id long, cidade string")
     out = {r.cidade: (r.first_row_id, r.n_rows) for r in dictionary.first_seen(df, "cidade").collect()}
     assert out == {"a": (2, 2), "b": (1, 1)}
+
+
+def test_dictionary_changes_between_downloads(spark):
+    from toponorm.plans.dictionary_jobs import dictionary_changes
+
+    first = json.dumps([record(1, "Ipirá"), record(2, "Uberaba"), record(3, "Abaeté")], ensure_ascii=False)
+    second = json.dumps([record(1, "Ipira"), record(2, "Uberaba"), record(4, "Araxá")], ensure_ascii=False)
+    other = json.dumps([record(5, "Salvador", "BA")], ensure_ascii=False)
+    df = payload_frame(spark, [(1, "MG", None, 200, first), (2, "MG", None, 503, "{}"), (3, "MG", None, 200, second),
+                               (4, "BA", None, 200, other), (5, "BA", None, 200, other[:10])])
+    got = sorted(tuple(r) for r in dictionary_changes(df).collect())
+    assert got == [("MG", "abaete", "dropped", "Abaeté", None, 1, 3), ("MG", "araxa", "added", None, "Araxá", 1, 3),
+                   ("MG", "ipira", "respelled", "Ipirá", "Ipira", 1, 3)]

@@ -3,7 +3,7 @@ it, auditing it against the listings and against the stored key-vector cache."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,3 +182,37 @@ def validate_key_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("n_rows") > 1, F.lit("repeated")),
         F.when(F.col("unknown_encoder"), F.lit("unknown_encoder"))), lambda p: p.isNotNull())
     return per_entry.select("kind", "key", "encoder_id", F.explode(problems).alias("problem"), "n_rows")
+
+
+def dictionary_changes(payloads: DataFrame) -> DataFrame:
+    """Per state with at least two usable downloads, how the latest one changes the
+    previous one: ``uf, key, change`` ('added', 'dropped' or 'respelled'), ``old_value``,
+    ``new_value``, ``old_fetch_id``, ``new_fetch_id``. Within a download a key keeps the
+    spelling of its last record, as in the dictionary."""
+    usable = (payloads.select("fetch_id", "uf", payload_source.payload_problem(payloads).alias("_problem"))
+              .where(F.col("_problem").isNull()).drop("_problem"))
+    ranked = usable.withColumn("_rank", F.row_number().over(Window.partitionBy("uf").orderBy(F.desc("fetch_id"))))
+    pair = ranked.where(F.col("_rank") <= 2)
+    records = dictionary.city_records(payloads).select("fetch_id", "pos", "nome", "key")
+    per_key = (records.groupBy("fetch_id", "key").agg(F.max_by("nome", "pos").alias("nome"))
+               .join(pair, "fetch_id", "inner"))
+    new = per_key.where(F.col("_rank") == 1).select("uf", "key", F.col("nome").alias("new_value"),
+                                                    F.col("fetch_id").alias("new_fetch_id"))
+    old = per_key.where(F.col("_rank") == 2).select("uf", "key", F.col("nome").alias("old_value"),
+                                                    F.col("fetch_id").alias("old_fetch_id"))
+    states = pair.groupBy("uf").agg(F.min("fetch_id").alias("_old"), F.max("fetch_id").alias("_new"),
+                                    F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 2)
+    both = (new.join(old, ["uf", "key"], "full_outer").join(states, "uf", "inner")
+            .withColumn("old_fetch_id", F.coalesce("old_fetch_id", "_old"))
+            .withColumn("new_fetch_id", F.coalesce("new_fetch_id", "_new")))
+    change = (F.when(F.col("old_value").isNull(), F.lit("added"))
+              .when(F.col("new_value").isNull(), F.lit("dropped"))
+              .when(F.col("old_value") != F.col("new_value"), F.lit("respelled")))
+    return (both.withColumn("change", change).where(F.col("change").isNotNull())
+            .select("uf", "key", "change", "old_value", "new_value", "old_fetch_id", "new_fetch_id"))
+
+
+def city_dictionary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys added, dropped or respelled between the two latest usable downloads of each
+    state, so a dictionary refresh can be reviewed before it replaces the stored one."""
+    return dictionary_changes(tables.read_payloads(spark, data_dir))
