@@ -8,8 +8,8 @@ densification). Bands of the signature are buckets; documents that share one are
 Within a bucket, candidates form a star around one centre, so that a bucket of n documents
 gives n - 1 pairs. The centre is the document with most company over all buckets, which is
 the common origin of a family of copies. Links count only if the full sets confirm them.
-Where a star leaves documents of a bucket unlinked, the unlinked ones become centres in
-turn, until each pair that could still join two groups has been compared.
+Where a star leaves a bucket in several groups, one of the unlinked documents becomes the next
+centre, and so on for as long as this finds links.
 
 Equal sets are one class from the start: a thousand exact copies cost as much as one.
 """
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toponorm.llm.bytetext import joined_hashes, mix, stretches, utf8_column, word_bounds, word_hashes
@@ -30,7 +30,6 @@ from toponorm.llm.worktables import WorkTables
 SHINGLE_WORDS = 5
 BIN_BITS = 7
 BANDS = 32
-CENTRES_PER_ROUND = 64
 
 SIGNATURES = "row_key long, doc_id long, n_shingles long, node long, bands array<long>"
 
@@ -141,42 +140,40 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _linked(members: DataFrame, sets: DataFrame, tables: WorkTables, percent: int) -> DataFrame:
     """Components of the nodes in ``members`` over confirmed links.
 
-    In the first round each bucket's centre meets all its members. Each further round takes
-    the members outside the bucket's largest group that were no centres yet, and compares
-    them with the members of other groups; it ends when none is left. So each pair of a
-    bucket is compared unless both already belong to one group.
+    In the first round each bucket's centre meets all its members. In each further round, buckets
+    whose members fall into several groups get a new centre from outside their largest group,
+    which meets the members of the other groups. It ends with a round that confirms no link.
     """
     centres = (members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("centre"))
                .withColumn("centre_group", F.lit(None).cast("long")))
     grouped = members.withColumn("component", F.col("node"))
-    groups = links = tested = spent = None
+    groups = links = spent = None
     number = 0
     while True:
         number += 1
         pairs = (grouped.join(centres, "bucket")
                  .where("node != centre and (centre_group is null or component != centre_group)")
                  .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = tables.keep(f"pairs-{number}", pairs)
-        tested = pairs if tested is None else tested.unionByName(pairs)
+        fresh = tables.keep(f"confirmed-{number}", _confirmed(pairs, sets, percent))
+        if groups is not None and fresh.isEmpty():
+            return groups
+        links = fresh if links is None else links.unionByName(fresh)
+        groups = components(links, tables, f"links-{number}")
+        grouped = tables.keep(f"grouped-{number}", members.join(groups, "node", "left")
+                              .withColumn("component", F.coalesce("component", "node")))
+        if number > 1:
+            tables.drop(f"grouped-{number - 1}")
         used = centres.select("bucket", F.col("centre").alias("node"))
         spent = used if spent is None else spent.unionByName(used)
-        fresh = tables.keep(f"confirmed-{number}", _confirmed(pairs, sets, percent))
-        if groups is None or not fresh.isEmpty():
-            links = fresh if links is None else links.unionByName(fresh)
-            groups = components(links, tables, f"links-{number}")
-            grouped = tables.keep(f"grouped-{number}", members.join(groups, "node", "left")
-                                  .withColumn("component", F.coalesce("component", "node")))
         sizes = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
         largest = (sizes.groupBy("bucket").agg(F.max(F.struct("size", "component"))["component"].alias("main"),
                                                F.count(F.lit(1)).alias("groups")).where("groups > 1"))
-        apart = (grouped.join(largest, "bucket").where("component != main")
-                 .join(spent, ["bucket", "node"], "left_anti"))
-        order = Window.partitionBy("bucket").orderBy(F.desc("company"), "node")
-        centres = tables.keep(f"centres-{number}", apart.withColumn("place", F.row_number().over(order))
-                              .where(F.col("place") <= CENTRES_PER_ROUND)
-                              .select("bucket", F.col("node").alias("centre"), F.col("component").alias("centre_group")))
+        next_one = F.max(F.struct("company", "node", "component"))
+        centres = tables.keep(f"centres-{number}", grouped.join(largest, "bucket").where("component != main")
+                              .join(spent, ["bucket", "node"], "left_anti").groupBy("bucket")
+                              .agg(next_one.alias("next"))
+                              .select("bucket", F.col("next.node").alias("centre"),
+                                      F.col("next.component").alias("centre_group")))
         if centres.isEmpty():
             return groups
 
