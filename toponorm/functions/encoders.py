@@ -25,6 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from toponorm.functions.trigram import TRIGRAM_ENCODER_ID, trigram_vector_py
+from toponorm.session import spread
+
+WINDOWS_AT_ONCE = 64
 
 _LOADED: dict[str, tuple] = {}
 
@@ -64,18 +67,29 @@ class OnnxSentenceEncoder:
         return _LOADED[self.model_dir]
 
     def encode(self, texts: Sequence[str]) -> np.ndarray:
+        """The mean of the token vectors, at unit length. Texts beyond ``max_length`` tokens are
+        read in windows of that length, and the mean is over the tokens of all windows."""
         tokenizer, session = self._load()
-        encoded = tokenizer.encode_batch(list(texts))
-        ids = np.array([e.ids for e in encoded], dtype=np.int64)
-        mask = np.array([e.attention_mask for e in encoded], dtype=np.int64)
-        feeds = {"input_ids": ids, "attention_mask": mask}
-        if any(i.name == "token_type_ids" for i in session.get_inputs()):
-            feeds["token_type_ids"] = np.zeros_like(ids)
-        tokens = session.run(None, feeds)[0]
-        weights = mask[:, :, None].astype(np.float64)
-        pooled = (tokens * weights).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-9)
-        norms = np.linalg.norm(pooled, axis=1, keepdims=True)
-        return pooled / np.maximum(norms, 1e-12)
+        windows, owners = [], []
+        for owner, encoded in enumerate(tokenizer.encode_batch(list(texts))):
+            for window in (encoded, *encoded.overflowing):
+                windows.append(window)
+                owners.append(owner)
+        sums, counts = None, np.zeros(len(texts))
+        for at in range(0, len(windows), WINDOWS_AT_ONCE):
+            part, rows = windows[at:at + WINDOWS_AT_ONCE], owners[at:at + WINDOWS_AT_ONCE]
+            ids = np.array([w.ids for w in part], dtype=np.int64)
+            mask = np.array([w.attention_mask for w in part], dtype=np.int64)
+            feeds = {"input_ids": ids, "attention_mask": mask}
+            if any(i.name == "token_type_ids" for i in session.get_inputs()):
+                feeds["token_type_ids"] = np.zeros_like(ids)
+            tokens = session.run(None, feeds)[0]
+            if sums is None:
+                sums = np.zeros((len(texts), tokens.shape[2]))
+            np.add.at(sums, rows, (tokens * mask[:, :, None].astype(np.float64)).sum(axis=1))
+            np.add.at(counts, rows, mask.sum(axis=1))
+        pooled = sums / np.maximum(counts, 1e-9)[:, None]
+        return pooled / np.maximum(np.linalg.norm(pooled, axis=1, keepdims=True), 1e-12)
 
 
 def embed_texts(df: DataFrame, text: str, encoder, output: str = "embedding", batch_size: int = 64) -> DataFrame:
@@ -93,7 +107,7 @@ def embed_texts(df: DataFrame, text: str, encoder, output: str = "embedding", ba
                     vectors[i] = vec.astype(np.float64).tolist()
             yield pdf.assign(**{output: vectors})
 
-    return df.mapInPandas(run, schema)
+    return spread(df).mapInPandas(run, schema)
 
 
 def encoder_from_conf(spark) -> object:

@@ -45,20 +45,21 @@ class _CardReader(HTMLParser):
                 self.slots.append(None)
                 self.done.append(False)
                 self.open_cards.append([len(self.slots) - 1, self.depth, "before", [], 0])
-        elif tag == self.name_tag and self.open_cards:
-            card = self.open_cards[-1]
-            if card[2] == "before":
-                card[2], card[4] = "inside", 1
-            elif card[2] == "inside":
-                card[4] += 1
+        elif tag == self.name_tag:
+            # A card inside a card lies in both, so its name is offered to both.
+            for card in self.open_cards:
+                if card[2] == "before":
+                    card[2], card[4] = "inside", 1
+                elif card[2] == "inside":
+                    card[4] += 1
 
     def handle_endtag(self, tag):
-        if tag == self.name_tag and self.open_cards:
-            card = self.open_cards[-1]
-            if card[2] == "inside":
-                card[4] -= 1
-                if card[4] == 0:
-                    card[2] = "after"
+        if tag == self.name_tag:
+            for card in self.open_cards:
+                if card[2] == "inside":
+                    card[4] -= 1
+                    if card[4] == 0:
+                        card[2] = "after"
         elif tag == self.card_tag and self.depth > 0:
             if self.open_cards and self.open_cards[-1][1] == self.depth:
                 slot, _, state, parts, _ = self.open_cards.pop()
@@ -67,8 +68,9 @@ class _CardReader(HTMLParser):
             self.depth -= 1
 
     def handle_data(self, data):
-        if self.open_cards and self.open_cards[-1][2] == "inside":
-            self.open_cards[-1][3].append(data)
+        for card in self.open_cards:
+            if card[2] == "inside":
+                card[3].append(data)
 
     def cards(self) -> list[str | None]:
         return [name for name, complete in zip(self.slots, self.done) if complete]

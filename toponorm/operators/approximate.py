@@ -76,10 +76,11 @@ def _probe_schema(queries: DataFrame, query_cols: Sequence[str]) -> T.StructType
 
 def approx_nearest(queries: DataFrame, candidates: DataFrame, *, query_cols: Sequence[str], key: str = "key",
                    query_vector: str = "embedding", candidate_vector: str = "embedding",
-                   n_lists: int | None = None, n_probe: int = 4, slack: float = 1.2,
+                   n_lists: int | None = None, n_probe: int = 4, slack: float = 1.0,
                    cell_rows: int = DEFAULT_CELL_ROWS, strategy: str = "auto") -> DataFrame:
     """Nearest candidate of each query, within ``slack`` times the true nearest distance:
-    ``query_cols, key, distance`` (the true distance to the returned key).
+    ``query_cols, key, distance`` (the true distance to the returned key). With the default
+    of 1, the index's hits are proven exact and all other queries are searched exactly.
 
     ``strategy="auto"`` searches exactly when the candidate matrix fits the broadcast
     budget of the exact join (``toponorm.nearest.maxBroadcastBytes``): one pass over a

@@ -112,13 +112,13 @@ def clean_records(df: DataFrame, *, ids: Iterable[int] = TEST_LISTING_IDS, city:
     The column census comes before the blanks, so a column holding only '' is kept (and
     then holds only nulls)."""
     out = exclude_ids(df, ids)
-    if not drop_columns:
-        # Rows without a city are dropped in the end anyway; dropping them first lets the
-        # scan skip them. The column census must still see them, so not when it runs.
-        out = out.where(F.col(city).isNotNull() & (F.col(city) != ""))
-    out = drop_empty_rows(out)
     if drop_columns:
-        out = drop_empty_columns(out, protect=protect)
+        out = drop_empty_columns(drop_empty_rows(out), protect=protect)
+    else:
+        # A row with a city is not empty, so the empty-row rule has nothing left to drop and
+        # the scan reads only the columns that the result uses. The column census above must
+        # see the rows without a city too.
+        out = out.where(F.col(city).isNotNull() & (F.col(city) != ""))
     blanks = text_columns(out) if blank_all_text else [c for c in (city, neighborhood) if c in out.columns]
     out = blanks_to_null(out, blanks)
     out = require_columns(out, [city])
@@ -127,10 +127,10 @@ def clean_records(df: DataFrame, *, ids: Iterable[int] = TEST_LISTING_IDS, city:
 
 def kept_rows(df: DataFrame, *, ids: Iterable[int] = TEST_LISTING_IDS, city: str = "cidade",
               blank_columns: Sequence[str] = ("cidade",)) -> DataFrame:
-    """The rows the cleaning keeps, with their raw codes: excluded ids, empty rows and rows
-    without a city removed, '' turned into null in ``blank_columns``."""
+    """The rows the cleaning keeps, with their raw codes: excluded ids and rows without a city
+    (all empty rows among them) removed, '' turned into null in ``blank_columns``."""
     out = exclude_ids(df, ids).where(F.col(city).isNotNull() & (F.col(city) != ""))
-    return blanks_to_null(drop_empty_rows(out), list(blank_columns))
+    return blanks_to_null(out, list(blank_columns))
 
 
 def drop_reason(df: DataFrame, *, ids: Iterable[int] = TEST_LISTING_IDS, city: str = "cidade") -> Column:

@@ -99,14 +99,16 @@ def page_names(pages: DataFrame) -> DataFrame:
     return pages.select("slug", "page", F.posexplode("cards").alias("card", "name"))
 
 
-def frontier(slugs: DataFrame, pages: DataFrame, max_pages: int) -> DataFrame:
+def frontier(slugs: DataFrame, pages: DataFrame, max_pages: int | None) -> DataFrame:
     """Replay the crawl for ``slugs``: one row per page requested (slug, page, found,
     n_cards). Page 1 is requested first; page n+1 only when page n has cards; no slug
-    goes past ``max_pages``."""
+    goes past ``max_pages``, unless that is None."""
     present = pages.select("slug", "page", "n_cards")
     gaps = first_gap(present)
     with_k = lookup_join(slugs.select("slug").distinct(), gaps, "slug")
-    last = F.least(F.coalesce(F.col("k"), F.lit(1)), F.lit(max_pages))
+    last = F.coalesce(F.col("k"), F.lit(1))
+    if max_pages is not None:
+        last = F.least(last, F.lit(max_pages))
     requests = with_k.select("slug", F.explode(F.sequence(F.lit(1), last)).alias("page"))
     answered = requests.join(present, ["slug", "page"], "left")
     return answered.select("slug", F.col("page").cast("int").alias("page"),
@@ -114,7 +116,7 @@ def frontier(slugs: DataFrame, pages: DataFrame, max_pages: int) -> DataFrame:
                            F.coalesce(F.col("n_cards"), F.lit(0)).cast("int").alias("n_cards"))
 
 
-def retry_list(slugs: DataFrame, pages: DataFrame, max_pages: int, template: str) -> DataFrame:
+def retry_list(slugs: DataFrame, pages: DataFrame, max_pages: int | None, template: str) -> DataFrame:
     """URLs to fetch again to complete each slug's page run: pages the crawl requests that
     were never fetched ('not_fetched'), and requested pages whose current fetch is an
     error, empty or cut short (the fetch's problem)."""

@@ -12,11 +12,12 @@ the lookup side holds one row per key, so splitting never multiplies work.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
@@ -24,10 +25,32 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("toponorm.broadcast.maxRows", str(DEFAULT_MAX_BROADCAST_ROWS)))
 
 
-def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
-    """Whether ``df`` has at most ``limit`` rows; counts at most ``limit + 1`` of them."""
-    limit = max_broadcast_rows(df.sparkSession) if limit is None else limit
-    return df.limit(limit + 1).count() <= limit
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: texts and arrays by their length, the rest 8 each."""
+    size = F.lit(0)
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            part = F.octet_length(F.col(field.name))
+        elif isinstance(field.dataType, T.ArrayType):
+            part = F.lit(8) * F.size(F.col(field.name))
+        else:
+            part = F.lit(8)
+        size = size + F.coalesce(part, F.lit(0))
+    return size.cast("long")
+
+
+def fits_broadcast(df: DataFrame, limit: int | None = None, max_bytes: int | None = None) -> bool:
+    """Whether ``df`` has at most ``limit`` rows and ``max_bytes`` bytes
+    (``toponorm.broadcast.maxBytes``); looks at no more than ``limit + 1`` rows."""
+    spark = df.sparkSession
+    limit = max_broadcast_rows(spark) if limit is None else limit
+    if max_bytes is None:
+        max_bytes = int(spark.conf.get("toponorm.broadcast.maxBytes", str(DEFAULT_MAX_BROADCAST_BYTES)))
+    rows, size = df.limit(limit + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes(df)), F.lit(0))).first()
+    return rows <= limit and size <= max_bytes
+
+
+_kept: list[DataFrame] = []
 
 
 def reused(df: DataFrame) -> DataFrame:
@@ -35,21 +58,27 @@ def reused(df: DataFrame) -> DataFrame:
 
     Memory first, disk beyond; a lost executor's blocks are recomputed from the lineage.
     """
+    _kept.append(df)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def hot_keys(big: DataFrame, on: list[str], fraction: float = 0.01, min_share: float = 0.01,
-             max_keys: int = 1000) -> list[tuple]:
+def release_reused() -> None:
+    """Let go of all tables that ``reused`` keeps, and of no others."""
+    while _kept:
+        _kept.pop().unpersist()
+
+
+def hot_keys(big: DataFrame, on: list[str], fraction: float = 0.01, min_share: float = 0.01) -> list[tuple]:
     """Join keys that hold at least ``min_share`` of a sample of ``big``.
 
-    The sample only finds the keys; no row is dropped. At most ``max_keys`` keys can
-    reach the share (1 / ``min_share`` of them), so the result is bounded.
+    The sample only finds the keys; no row is dropped. At most 1 / ``min_share`` keys can
+    reach the share, so the result is bounded.
     """
     counts = reused(big.sample(fraction=fraction, seed=13).groupBy(*on).agg(F.count(F.lit(1)).alias("_n")))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     if total == 0:
         return []
-    rows = counts.where(F.col("_n") >= F.lit(min_share * total)).limit(max_keys).collect()
+    rows = counts.where(F.col("_n") >= F.lit(min_share * total)).collect()
     return [tuple(row[c] for c in on) for row in rows]
 
 
@@ -78,11 +107,15 @@ def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str
     small = reused(small)
     if fits_broadcast(small, limit):
         return big.join(F.broadcast(small), on=on, how=how)
-    small.unpersist()
     keys = [on] if isinstance(on, str) else list(on)
     # A stream cannot be sampled ahead of time; its micro-batches rely on adaptive skew splitting.
-    splittable = how in ("left", "inner", "left_semi", "left_anti") and not big.isStreaming
-    hot = hot_keys(big, keys) if splittable else []
-    if hot:
-        return skew_split_join(big, small, keys, how, hot)
-    return big.join(small, on=on, how=how)
+    if how not in ("left", "inner", "left_semi", "left_anti") or big.isStreaming:
+        return big.join(small, on=on, how=how)
+    # A null key meets nothing, so its rows, which may be many, stay where they are.
+    unmatched = F.exists(F.array(*(F.col(k).isNull() for k in keys)), lambda missing: missing)
+    keyed = big.where(~unmatched)
+    hot = hot_keys(keyed, keys)
+    joined = skew_split_join(keyed, small, keys, how, hot) if hot else keyed.join(small, on=on, how=how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(big.where(unmatched), allowMissingColumns=True)

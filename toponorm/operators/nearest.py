@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from toponorm.operators.joins import reused
+from toponorm.session import spread
 
 # Each Python worker of an executor holds its own copy of a shipped matrix.
 DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
@@ -190,13 +191,28 @@ def nearest(queries: DataFrame, candidates: DataFrame, *, query_cols: Sequence[s
         strategy = "broadcast" if n_cands * max(width, 1) * 8 <= max_broadcast_bytes else "blocked"
     schema = _result_schema(queries, query_cols, candidates.schema[key].dataType, metric)
     if strategy == "broadcast":
-        return _nearest_broadcast(qs, cands, query_cols, key, order, k, metric, schema, query_encoder, candidate_encoder)
+        # Distinct texts are few bytes, so Spark would merge them into one task just before
+        # the most expensive step.
+        return _nearest_broadcast(spread(qs), cands, query_cols, key, order, k, metric, schema, query_encoder, candidate_encoder)
     if strategy == "blocked":
         return _nearest_blocked(qs, cands, query_cols, key, order, k, metric, schema, n_cands, cell_rows,
                                 query_encoder, candidate_encoder)
     raise ValueError(f"unknown strategy {strategy!r}")
 
 
+def _encoded(df: DataFrame, encoder) -> DataFrame:
+    """``df`` with the text in ``_vec`` replaced by its vector, computed once a row."""
+    fields = [f for f in df.schema.fields if f.name != "_vec"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            vectors = [None if v is None else np.asarray(v, dtype=np.float64).tolist() for v in _vectors(pdf["_vec"], encoder)]
+            yield pdf.assign(_vec=pd.Series(vectors, index=pdf.index, dtype=object))[[*(f.name for f in fields), "_vec"]]
+
+    return reused(spread(df.select(*(f.name for f in fields), "_vec")).mapInPandas(
+        run, T.StructType([*fields, T.StructField("_vec", T.ArrayType(T.DoubleType()))])))
+
+
 def _sorted_candidates(pdf: pd.DataFrame, order: Sequence[str]) -> pd.DataFrame:
     # Python compares strings by code point, which is also UTF-8 byte order.
     return pdf.sort_values(list(order), kind="mergesort").reset_index(drop=True)
@@ -245,8 +261,7 @@ def _nearest_broadcast(qs, cands, query_cols, key, order, k, metric, schema, que
 
 
 def score_cells(q_cells: DataFrame, c_cells: DataFrame, cell_cols: Sequence[str], query_cols: Sequence[str],
-                key: str, order: Sequence[str], k: int, metric: str, query_encoder=None,
-                candidate_encoder=None) -> DataFrame:
+                key: str, order: Sequence[str], k: int, metric: str) -> DataFrame:
     """Score every cell of a partition of the (query x candidate) space in one task each.
 
     ``q_cells`` holds ``cell_cols``, ``query_cols`` and ``_vec``; ``c_cells`` holds
@@ -274,14 +289,16 @@ def score_cells(q_cells: DataFrame, c_cells: DataFrame, cell_cols: Sequence[str]
 
     def score_cell(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty:
-            return pd.DataFrame({n: [] for n in names})
+            return pd.DataFrame([], columns=names)
         if cpdf.empty:
             results = [[] for _ in range(len(qpdf))]
             order_values, keys = [], []
         else:
             cpdf = _sorted_candidates(cpdf, order_internal)
-            cand_matrix, _ = _as_matrix(_vectors(cpdf["_cvec"], candidate_encoder))
-            q, valid = _as_matrix(_vectors(qpdf["_vec"], query_encoder), cand_matrix.shape[1])
+            cand_matrix, ok = _as_matrix(list(cpdf["_cvec"]))
+            if not ok.all():
+                raise ValueError("nearest: candidate vectors must be non-null and of one width")
+            q, valid = _as_matrix(list(qpdf["_vec"]), cand_matrix.shape[1])
             results = score_top_k(q, valid, cand_matrix, k, metric)
             order_values = list(cpdf[order_internal].itertuples(index=False, name=None))
             keys = list(cpdf[key_internal])
@@ -320,6 +337,8 @@ def merge_cells(local: DataFrame, query_cols: Sequence[str], order: Sequence[str
 
 def _nearest_blocked(qs, cands, query_cols, key, order, k, metric, schema, n_cands, cell_rows, query_encoder=None,
                      candidate_encoder=None) -> DataFrame:
+    qs = qs if query_encoder is None else _encoded(qs, query_encoder)
+    cands = cands if candidate_encoder is None else _encoded(cands, candidate_encoder)
     n_queries = qs.count()
     cand_blocks = max(1, math.ceil(n_cands / cell_rows))
     query_blocks = max(1, math.ceil(n_queries / cell_rows))
@@ -328,6 +347,5 @@ def _nearest_blocked(qs, cands, query_cols, key, order, k, metric, schema, n_can
                .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(cand_blocks - 1)))))
     c_cells = (cands.withColumn("_cb", F.pmod(F.xxhash64(key), F.lit(cand_blocks)).cast("int"))
                .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
-    local = score_cells(q_cells, c_cells, ["_qb", "_cb"], query_cols, key, order, k, metric, query_encoder,
-                        candidate_encoder)
+    local = score_cells(q_cells, c_cells, ["_qb", "_cb"], query_cols, key, order, k, metric)
     return merge_cells(local, query_cols, order, k, metric)

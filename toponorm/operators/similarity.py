@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 from toponorm.operators.nearest import SHORTLIST_TOLERANCE, _as_matrix
 
 DEFAULT_BLOCK_ROWS = 20_000
+# Rows of a block compared at once: the distance matrix of a slice holds at most this many
+# times the rows of a block.
+SLICE_ROWS = 256
 
 
 def pairs_within(candidates: DataFrame, radius: float, *, key: str = "key", vector: str = "embedding",
@@ -42,13 +45,18 @@ def pairs_within(candidates: DataFrame, radius: float, *, key: str = "key", vect
 
     def score_cell(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         if lpdf.empty or rpdf.empty:
-            return pd.DataFrame({"key_a": [], "key_b": [], "distance": []})
+            return pd.DataFrame([], columns=["key_a", "key_b", "distance"])
         a, a_ok = _as_matrix(list(lpdf["_vec"]))
         b, b_ok = _as_matrix(list(rpdf["_rvec"]), a.shape[1])
         a_sq = np.einsum("ij,ij->i", a, a)
         b_sq = np.einsum("ij,ij->i", b, b)
-        approx = np.sqrt(np.maximum(a_sq[:, None] + b_sq[None, :] - 2.0 * (a @ b.T), 0.0))
-        rows_a, rows_b = np.nonzero(approx <= radius + SHORTLIST_TOLERANCE)
+        close = []
+        for at in range(0, len(a), SLICE_ROWS):
+            part = slice(at, at + SLICE_ROWS)
+            approx = np.sqrt(np.maximum(a_sq[part, None] + b_sq[None, :] - 2.0 * (a[part] @ b.T), 0.0))
+            rows, columns = np.nonzero(approx <= radius + SHORTLIST_TOLERANCE)
+            close.append((rows + at, columns))
+        rows_a, rows_b = (np.concatenate(side) for side in zip(*close))
         ka, kb = list(lpdf["_key"]), list(rpdf["_rkey"])
         out = []
         for i, j in zip(rows_a, rows_b):

@@ -173,9 +173,10 @@ def neighborhood_dictionary_conflicts(spark: SparkSession, data_dir: str,
             .select(F.col("name").alias("key"), "value", "first_city", "n_cities"))
 
 
-def crawl_retry_list(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES,
+def crawl_retry_list(spark: SparkSession, data_dir: str, max_pages: int | None = None,
                      template: str = DIRECTORY_URL_TEMPLATE) -> DataFrame:
-    """Directory URLs to fetch again so that every dictionary city's page run is complete:
+    """Directory URLs to fetch again so that every dictionary city's page run is complete,
+    however long (the dictionary build has no page limit either):
     ``url, slug, page, reason`` ('not_fetched', 'http_status', 'empty' or 'truncated')."""
     slugs = dictionary.dictionary_cities(city_dictionary(spark, data_dir)).select("slug")
     return crawl.retry_list(slugs, _directory(spark, data_dir, template), max_pages, template)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. AQE re-plans joins and coalesces small shuffle
 # partitions at run time, and splits skewed join partitions.
@@ -83,6 +83,12 @@ def data_job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return job_dir(spark, dataset_tag(data_dir), *parts)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows evenly over all cores, for a step that costs much more than its rows weigh.
+    A stream keeps the partitions of its micro-batches."""
+    return df if df.isStreaming else df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def package_archive() -> str:
     """A zip of this package, built on the driver, to hand to Spark's Python file
     distribution (``SparkContext.addPyFile`` or ``spark-submit --py-files``)."""
@@ -121,6 +127,9 @@ def release_cached(spark: SparkSession) -> None:
 
     Jobs keep small lookup sides and parsed pages once computed, for the steps that
     read them again. A long-running session that runs many jobs calls this between
-    them; anything dropped is recomputed from its lineage if it is needed again.
+    them; anything dropped is recomputed from its lineage if it is needed again. Tables that
+    the user cached stay.
     """
-    spark.catalog.clearCache()
+    from toponorm.operators.joins import release_reused
+
+    release_reused()

@@ -24,8 +24,12 @@ RECORD_FIELDS = {
 }
 
 
-def _body(payload: Column) -> Column:
-    return F.try_parse_json(payload)
+def _body(payloads: DataFrame) -> Column:
+    """The payload as one JSON value, or null. The parser ignores what follows a value, so the
+    body is parsed as the only element of a list; fields that an object repeats are allowed."""
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(listed) == 1, F.try_element_at(listed, F.lit(1)))
 
 
 def _is_array(body: Column) -> Column:
@@ -34,7 +38,7 @@ def _is_array(body: Column) -> Column:
 
 def payload_problem(payloads: DataFrame) -> Column:
     """Why a payload cannot feed the dictionary ('http_status' or 'not_json_array'), or null."""
-    body = _body(F.col("payload"))
+    body = _body(payloads)
     return (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_status"))
             .when(~_is_array(body), F.lit("not_json_array")))
 
@@ -57,7 +61,7 @@ def gazetteer_records(payloads: DataFrame) -> DataFrame:
     Columns: ``fetch_id``, ``pos`` (0-based array position) and the declared record
     fields. Repeated downloads give repeated records under their own ``fetch_id``.
     """
-    body = _body(F.col("payload"))
+    body = _body(payloads)
     usable = (payloads.where((F.col("http_status") == 200))
               .select("fetch_id", body.alias("body"))
               .where(_is_array(F.col("body"))))
