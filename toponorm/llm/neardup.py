@@ -5,11 +5,10 @@ signature: the hashes are dealt into bins by their leading bits and each bin kee
 hash; an empty bin borrows from a bin that a fixed random sequence of its own picks (optimal
 densification). Bands of the signature are buckets; documents that share one are candidates.
 
-Within a bucket, candidates form a star around one centre, so that a bucket of n documents
-gives n - 1 pairs. The centre is the document with most company over all buckets, which is
-the common origin of a family of copies. Links count only if the full sets confirm them.
-Where a star leaves a bucket in several groups, one of the unlinked documents becomes the next
-centre, and so on for as long as this finds links.
+Within a bucket, candidates form stars around up to five centres, so that the number of pairs
+grows with the bucket and not with its square. The first centre is the document with most
+company over all buckets, which is the common origin of a family of copies; the others differ
+from bucket to bucket. Links count only if the full sets confirm them.
 
 Equal sets are one class from the start: a thousand exact copies cost as much as one.
 """
@@ -138,44 +137,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _linked(members: DataFrame, sets: DataFrame, tables: WorkTables, percent: int) -> DataFrame:
-    """Components of the nodes in ``members`` over confirmed links.
+    """Components of the nodes in ``members`` over confirmed links from stars.
 
-    In the first round each bucket's centre meets all its members. In each further round, buckets
-    whose members fall into several groups get a new centre from outside their largest group,
-    which meets the members of the other groups. It ends with a round that confirms no link.
+    Each bucket has up to five centres: the member with most company, and four that hashes of
+    bucket and node pick, others in each bucket. They tie in copies of copies, which are near
+    each other but no longer near the common origin.
     """
-    centres = (members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("centre"))
-               .withColumn("centre_group", F.lit(None).cast("long")))
-    grouped = members.withColumn("component", F.col("node"))
-    groups = links = spent = None
-    number = 0
-    while True:
-        number += 1
-        pairs = (grouped.join(centres, "bucket")
-                 .where("node != centre and (centre_group is null or component != centre_group)")
-                 .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct())
-        fresh = tables.keep(f"confirmed-{number}", _confirmed(pairs, sets, percent))
-        if groups is not None and fresh.isEmpty():
-            return groups
-        links = fresh if links is None else links.unionByName(fresh)
-        groups = components(links, tables, f"links-{number}")
-        grouped = tables.keep(f"grouped-{number}", members.join(groups, "node", "left")
-                              .withColumn("component", F.coalesce("component", "node")))
-        if number > 1:
-            tables.drop(f"grouped-{number - 1}")
-        used = centres.select("bucket", F.col("centre").alias("node"))
-        spent = used if spent is None else spent.unionByName(used)
-        sizes = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
-        largest = (sizes.groupBy("bucket").agg(F.max(F.struct("size", "component"))["component"].alias("main"),
-                                               F.count(F.lit(1)).alias("groups")).where("groups > 1"))
-        next_one = F.max(F.struct("company", "node", "component"))
-        centres = tables.keep(f"centres-{number}", grouped.join(largest, "bucket").where("component != main")
-                              .join(spent, ["bucket", "node"], "left_anti").groupBy("bucket")
-                              .agg(next_one.alias("next"))
-                              .select("bucket", F.col("next.node").alias("centre"),
-                                      F.col("next.component").alias("centre_group")))
-        if centres.isEmpty():
-            return groups
+    chance = [F.struct(F.xxhash64("bucket", "node", F.lit(turn)), "node") for turn in range(2)]
+    picks = [F.max(F.struct("company", "node")), *map(F.min, chance), *map(F.max, chance)]
+    stars = (members.groupBy("bucket").agg(F.array(*(pick["node"] for pick in picks)).alias("centres"))
+             .select("bucket", F.explode(F.array_distinct("centres")).alias("centre")))
+    pairs = (members.join(stars, "bucket").where("node != centre")
+             .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct())
+    return components(tables.keep("links", _confirmed(pairs, sets, percent)), tables, "groups")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
