@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,11 +28,9 @@ LEAST_COUNT = 0.1
 # No word is empty, so the empty one stands for the end of a document.
 END = b""
 
-_BLOCK = pa.schema([("block", pa.int64()), ("place", pa.int32()), ("word", pa.binary()), ("trained", pa.int64()),
-                    ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
-                    ("sizes", pa.list_(pa.int64())), ("words", pa.binary())])
-BLOCKS = ("block long, place int, word binary, trained long, doc_ids array<long>, held_out array<boolean>, "
-          "sizes array<long>, words binary")
+# A block's first row, at place -1, has its documents in place of a word.
+_BLOCK = pa.schema([("block", pa.int64()), ("place", pa.int32()), ("word", pa.binary()), ("trained", pa.int64())])
+BLOCKS = "block long, place int, word binary, trained long"
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
           "score double")
 
@@ -55,15 +54,14 @@ class _Block:
         words = np.concatenate(self.parts)
         training = np.repeat(~np.array(self.held), self.sizes)
         trained = np.bincount(words[training], minlength=len(self.index))
-        one = [[block], [-1], [None], [None], [self.ids], [self.held], [self.sizes], [words.tobytes()]]
+        one = [[block], [-1], [pickle.dumps((self.ids, self.held, self.sizes, words))], [0]]
         yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(one, _BLOCK)], schema=_BLOCK)
         texts = list(self.index)
         for at in range(0, len(texts), 50_000):
             part = texts[at:at + 50_000]
             columns = [np.full(len(part), block), np.arange(at, at + len(part), dtype=np.int32), part,
                        trained[at:at + 50_000]]
-            yield pa.RecordBatch.from_arrays([*(pa.array(x, f.type) for x, f in zip(columns, _BLOCK)),
-                                              *(pa.nulls(len(part), f.type) for f in list(_BLOCK)[4:])], schema=_BLOCK)
+            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(columns, _BLOCK)], schema=_BLOCK)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,14 +104,15 @@ def train_pieces(counts: DataFrame, vocabulary: str) -> tuple[list[bytes], np.nd
 
 
 def _scores(pieces: list[bytes], logs: np.ndarray, end: float, tokens: int, distinct: int):
-    def scored(head: dict, words: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
+    def scored(head: bytes, words: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
         likely = lattice_of().log_probabilities(words[1:], logs) / np.log(10)
         likely = np.concatenate(([end / np.log(10)], likely))
         base = np.log10(counts + 1) - np.log10(tokens + distinct + 1)
-        numbers, sizes = np.frombuffer(head["words"], np.int32), np.array(head["sizes"])
+        ids, held_out, sizes, numbers = pickle.loads(head)
+        sizes = np.array(sizes)
         heads = np.concatenate(([0], np.cumsum(sizes)[:-1]))
         return pa.RecordBatch.from_arrays(
-            [pa.array(head["doc_ids"], pa.int64()), pa.array(head["held_out"], pa.bool_()), pa.array(sizes),
+            [pa.array(ids, pa.int64()), pa.array(held_out, pa.bool_()), pa.array(sizes),
              pa.array(np.add.reduceat((counts > 0)[numbers].astype(np.int64), heads)),
              pa.array(np.full(len(sizes), tokens)), pa.array(np.add.reduceat(base[numbers], heads)),
              pa.array(np.add.reduceat(likely[numbers], heads))],
@@ -137,10 +136,10 @@ def _scores(pieces: list[bytes], logs: np.ndarray, end: float, tokens: int, dist
                     if places[low] < 0:
                         if head is not None:
                             yield scored(head, words, np.concatenate(counts))
-                        head, words, counts = part.slice(0, 1).to_pylist()[0], [], []
+                        head, words, counts = part.column("word")[0].as_py(), [], []
                         part = part.slice(1)
                     words += part.column("word").to_pylist()
-                    counts.append(part.column("count").fill_null(0).to_numpy(zero_copy_only=False))
+                    counts.append(part.column("count").to_numpy())
         if head is not None:
             yield scored(head, words, np.concatenate(counts))
     return run
@@ -170,6 +169,6 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: str) -> DataF
     pieces, logs, end = train_pieces(counts, vocabulary)
     known = (lists.withColumn("count", F.sum("trained").over(Window.partitionBy("word")))
              .select("block", "place", "word", "count"))
-    whole = known.unionByName(blocks.where("place < 0").drop("word", "trained"), allowMissingColumns=True)
+    whole = known.unionByName(blocks.where("place < 0").withColumnRenamed("trained", "count"))
     return (whole.repartition("block").sortWithinPartitions("block", "place")
             .mapInArrow(_scores(pieces, logs, end, tokens, distinct), SCORES))
