@@ -173,6 +173,22 @@ def neighborhood_dictionary_conflicts(spark: SparkSession, data_dir: str,
             .select(F.col("name").alias("key"), "value", "first_city", "n_cities"))
 
 
+def page_limit_report(spark: SparkSession, data_dir: str, max_pages: int = 1,
+                      template: str = DIRECTORY_URL_TEMPLATE) -> DataFrame:
+    """Cities whose crawl would end at ``max_pages`` and not at an empty page, and what that
+    costs: ``slug``, ``cut_pages`` (readable pages beyond the limit, perhaps none) and
+    ``lost_names`` (names published only on those pages). The default shows what a crawl of
+    first pages alone would miss."""
+    pages = crawl.readable_pages(_directory(spark, data_dir, template))
+    runs = pages.groupBy("slug").agg(F.max("page").alias("last")).where(F.col("last") >= max_pages)
+    names = crawl.page_names(pages).where(F.col("name") != "").groupBy("slug", "name").agg(F.min("page").alias("first"))
+    lost = (names.where(F.col("first") > max_pages).groupBy("slug")
+            .agg(F.sort_array(F.collect_list("name")).alias("lost_names")))
+    return runs.join(lost, "slug", "left").select(
+        "slug", (F.col("last") - max_pages).cast("int").alias("cut_pages"),
+        F.coalesce("lost_names", F.array().cast("array<string>")).alias("lost_names"))
+
+
 def crawl_retry_list(spark: SparkSession, data_dir: str, max_pages: int | None = None,
                      template: str = DIRECTORY_URL_TEMPLATE) -> DataFrame:
     """Directory URLs to fetch again so that every dictionary city's page run is complete,

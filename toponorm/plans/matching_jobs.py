@@ -24,6 +24,7 @@ from toponorm.operators.nearest import nearest
 from toponorm.plans.common import CITY_KIND, NEIGHBORHOOD_KIND, stored_keys, stored_text_vectors
 from toponorm.session import data_job_dir
 from toponorm.sources import store, tables
+from toponorm.sources.payloads import gazetteer_records
 
 MATCH_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()),
@@ -137,6 +138,24 @@ def listing_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_id.groupBy("city", "modalidade").agg(F.sum("_n").alias("n_rows"), F.count("id").alias("n_ids"))
 
 
+def attach_municipality_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The official code and state of each cleaned listing's matched city: ``row_id, key,
+    municipio_id, uf, candidates``. Municipalities may share a name; then ``candidates`` lists
+    their codes and the other two stay null."""
+    records = gazetteer_records(tables.read_payloads(spark, data_dir)).where("nome is not null and municipio_id is not null")
+    current = records.groupBy("municipio_id").agg(F.max_by(F.struct("nome", "uf"), F.struct("fetch_id", "pos")).alias("_last"))
+    per_key = (current.select("municipio_id", "_last.uf", text.fold_key("_last.nome").alias("key")).groupBy("key")
+               .agg(F.sort_array(F.collect_list("municipio_id")).alias("candidates"), F.first("uf").alias("uf")))
+    listings = cleaning.kept_rows(tables.read_listings(spark, data_dir)).select("row_id", "cidade")
+    keys = lookup_join(stored_keys(spark, data_dir, CITY_KIND), per_key.select("key"), "key", how="left_semi")
+    matches = match_texts(listing_texts(listings, "cidade"), stored_text_vectors(spark, data_dir), keys)
+    coded = lookup_join(matches.select(F.col("text").alias("cidade"), "key"), per_key, "key")
+    only = F.size("candidates") == 1
+    return lookup_join(listings, coded, "cidade").select(
+        "row_id", "key", F.when(only, F.col("candidates")[0]).alias("municipio_id"), F.when(only, F.col("uf")).alias("uf"),
+        F.coalesce("candidates", F.array().cast("array<bigint>")).alias("candidates"))
+
+
 def far_city_matches(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Listing rows whose city value is farther than ``threshold`` from every stored city key."""
     listings = tables.read_listings(spark, data_dir).where(F.col("cidade").isNotNull()).select("row_id", "cidade")

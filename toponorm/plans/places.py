@@ -27,7 +27,7 @@ from toponorm.functions import text
 from toponorm.functions.encoders import embed_texts
 from toponorm.operators import cleaning, crawl, dictionary
 from toponorm.operators.joins import lookup_join, reused
-from toponorm.operators.nearest import nearest
+from toponorm.operators.nearest import DEFAULT_CELL_ROWS, nearest, score_cells
 from toponorm.plans.common import (CITY_KIND, CURRENT_ENCODER, DIRECTORY_URL_TEMPLATE, NEIGHBORHOOD_KIND,
                                    stored_keys, stored_text_vectors)
 from toponorm.plans.crawl_jobs import (NEIGHBORHOOD_DICTIONARY_SCHEMA, neighborhood_dictionary_from,
@@ -80,19 +80,53 @@ def neighborhood_city_mismatch(spark: SparkSession, data_dir: str, template: str
     city_matches = match_texts(listing_texts(listings, "cidade"), vectors, stored_keys(spark, data_dir, CITY_KIND))
     titled = city_matches.withColumn("key", text.title_letters(F.col("key")))
     nb_matches = match_texts(listing_texts(listings, "bairro"), vectors, stored_keys(spark, data_dir, NEIGHBORHOOD_KIND))
-    with_city = attach_matches(listings, "cidade", titled, "cidade_estimada")
+    cities = titled.select(F.col("text").alias("cidade"), F.col("key").alias("cidade_estimada"),
+                           text.slugify(F.col("key")).alias("slug"))
+    with_city = lookup_join(listings, cities, "cidade")
     both = attach_matches(with_city, "bairro", nb_matches, "bairro_estimado").where(
         F.col("cidade_estimada").isNotNull() & F.col("bairro_estimado").isNotNull())
     pages = crawl.directory_pages(tables.read_pages(spark, data_dir), template)
-    names = crawl.page_names(crawl.readable_pages(pages)).where(F.col("name").isNotNull())
-    published = names.groupBy("name").agg(F.sort_array(F.collect_set("slug")).alias("published_slugs"))
-    joined = lookup_join(both, published.withColumnRenamed("name", "bairro_estimado"), "bairro_estimado", how="inner")
-    own_slug = text.slugify(F.col("cidade_estimada"))
-    return (joined.withColumn("_slug", own_slug)
-            .where(~F.array_contains("published_slugs", F.col("_slug")))
+    names = (crawl.page_names(crawl.readable_pages(pages)).where(F.col("name").isNotNull())
+             .select(F.col("name").alias("bairro_estimado"), "slug").distinct())
+    # The lists of cities, long for common names, meet only the rows that are reported.
+    elsewhere = lookup_join(both, names, ["bairro_estimado", "slug"], how="left_anti")
+    published = names.groupBy("bairro_estimado").agg(F.sort_array(F.collect_list("slug")).alias("published_slugs"))
+    return (lookup_join(elsewhere, published, "bairro_estimado", how="inner")
             .select("row_id", "cidade_estimada", "bairro_estimado", "published_slugs"))
 
 
+def neighborhoods_within_city(spark: SparkSession, data_dir: str,
+                              template: str = DIRECTORY_URL_TEMPLATE) -> DataFrame:
+    """Each listing's neighborhood matched only against those that its matched city publishes:
+    ``row_id, city_key, bairro, bairro_estimado``. Null where the city publishes none that has a
+    stored vector, or where a value has no vector.
+
+    Each distinct pair of city and neighborhood text is matched once. A city's pairs are scored
+    together with its names; a city with many pairs is dealt over several tasks.
+    """
+    listings = tables.read_listings(spark, data_dir).select("row_id", "cidade", "bairro")
+    vectors = stored_text_vectors(spark, data_dir)
+    cities = match_texts(listing_texts(listings, "cidade"), vectors, stored_keys(spark, data_dir, CITY_KIND))
+    with_city = attach_matches(listings, "cidade", cities, "city_key").withColumn("slug", text.key_to_slug("city_key"))
+    pairs = (with_city.where(F.col("slug").isNotNull() & (F.col("bairro") != ""))
+             .select("slug", F.col("bairro").alias("text")).distinct())
+    queries = reused(lookup_join(pairs, vectors, "text", how="inner").withColumnRenamed("embedding", "_vec"))
+    sizes = queries.groupBy("slug").agg(F.ceil(F.count(F.lit(1)) / DEFAULT_CELL_ROWS).cast("int").alias("_parts"))
+
+    pages = crawl.directory_pages(tables.read_pages(spark, data_dir), template)
+    names = (crawl.page_names(crawl.readable_pages(pages)).where(F.col("name").isNotNull())
+             .select("slug", F.col("name").alias("key")).distinct())
+    named = (lookup_join(names, stored_keys(spark, data_dir, NEIGHBORHOOD_KIND), "key", how="inner")
+             .withColumnRenamed("embedding", "_vec"))
+    query_cells = lookup_join(queries, sizes, "slug").withColumn("_part", F.pmod(F.xxhash64("text"), F.col("_parts")).cast("int"))
+    name_cells = (lookup_join(named, sizes, "slug", how="inner")
+                  .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))))
+    scored = score_cells(query_cells, name_cells, ["slug", "_part"], ["slug", "text"], "key", ["key"], 1, "l2")
+    matches = scored.select("slug", F.col("text").alias("bairro"), F.col("_key").alias("bairro_estimado"))
+    return (lookup_join(with_city, matches, ["slug", "bairro"])
+            .select("row_id", "city_key", "bairro", "bairro_estimado"))
+
+
 def _vectors_for(texts: DataFrame, stored: DataFrame, encoder=None) -> DataFrame:
     """Vectors of ``texts`` (``text``): stored ones, plus the encoder's for the rest when
     an encoder is given (texts without a vector otherwise get no match)."""
