@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from toponorm.llm.components import components
-from toponorm.llm.neardup import near_duplicates
+from toponorm.llm.neardup import SETS, _full_sets, _linked, near_duplicates
 from toponorm.llm.worktables import WorkTables
 
 from .conftest import prose
@@ -51,6 +51,15 @@ def test_groups(spark, documents):
         i: (len(sets[i]), want[i], want[i] == i) for i in ids}
 
 
+def test_links_away_from_the_centres(spark):
+    # One bucket of 60 texts that are near copies in pairs only: few pairs can hold a centre.
+    texts = [(2 * seed + turn, prose(seed, 80) + end) for seed in range(1, 31) for turn, end in enumerate(("", " more"))]
+    sets = spark.createDataFrame(texts, "node long, text string").mapInArrow(_full_sets, SETS)
+    members = spark.createDataFrame([(7, node, 60) for node, _ in texts], "bucket long, node long, company long")
+    got = {r.node: r.component for r in _linked(members, sets, WorkTables(spark, "pairs"), 75).collect()}
+    assert got == {2 * seed + 1: 2 * seed for seed in range(1, 31)}
+
+
 def test_odd_rows(spark, documents):
     text = prose(1, 30)
     rows = [(None, text, None), (7, text, "a"), (7, text, "a"), (9, text, "b"), (None, None, None), (8, None, "x")]

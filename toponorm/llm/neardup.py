@@ -5,10 +5,12 @@ signature: the hashes are dealt into bins by their leading bits and each bin kee
 hash; an empty bin borrows from a bin that a fixed random sequence of its own picks (optimal
 densification). Bands of the signature are buckets; documents that share one are candidates.
 
-Within a bucket, candidates form stars around up to five centres, so that the number of pairs
-grows with the bucket and not with its square. The first centre is the document with most
+Within a bucket, candidates first form stars around up to five centres, so that the number of
+pairs grows with the bucket and not with its square. The first centre is the document with most
 company over all buckets, which is the common origin of a family of copies; the others differ
-from bucket to bucket. Links count only if the full sets confirm them.
+from bucket to bucket. Copies of copies may be near each other and near no centre, so members that
+the stars leave in different groups are then compared with each other. Links count only if the
+full sets confirm them.
 
 Equal sets are one class from the start: a thousand exact copies cost as much as one.
 """
@@ -29,8 +31,10 @@ from toponorm.llm.worktables import WorkTables
 SHINGLE_WORDS = 5
 BIN_BITS = 7
 BANDS = 32
+PARITY_BITS = 512
 
 SIGNATURES = "row_key long, doc_id long, n_shingles long, node long, bands array<long>"
+SETS = "node long, shingles array<long>, parity array<long>"
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -113,17 +117,26 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["row_key", "doc_id", "n_shingles", "node", "bands"])
 
 
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    """Whether each of 512 parts of a set holds an odd number of hashes, as bits. Each hash that
+    only one of two sets has changes one bit, so the sets differ in as many hashes as bits or more."""
+    odd = np.bincount((hashes & np.uint64(PARITY_BITS - 1)).view(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes = batch.column("node")
-        pending, at, held = [], 0, 0
+        pending, parities, at, held = [], [], 0, 0
         for number, hashes in enumerate(shingle_sets(batch)):
             pending.append(hashes.view(np.int64))
+            parities.append(_parity(hashes))
             held += len(hashes)
             if held > 1_000_000 or number == batch.num_rows - 1:
-                yield pa.RecordBatch.from_arrays([nodes.slice(at, len(pending)), pa.array(pending, pa.list_(pa.int64()))],
-                                                 names=["node", "shingles"])
-                at, pending, held = number + 1, [], 0
+                yield pa.RecordBatch.from_arrays([nodes.slice(at, len(pending)), pa.array(pending, pa.list_(pa.int64())),
+                                                  pa.array(parities, pa.list_(pa.int64()))],
+                                                 names=["node", "shingles", "parity"])
+                at, pending, parities, held = number + 1, [], [], 0
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -137,19 +150,41 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _linked(members: DataFrame, sets: DataFrame, tables: WorkTables, percent: int) -> DataFrame:
-    """Components of the nodes in ``members`` over confirmed links from stars.
+    """Components of the nodes in ``members`` over all confirmed links within buckets.
 
-    Each bucket has up to five centres: the member with most company, and four that hashes of
-    bucket and node pick, others in each bucket. They tie in copies of copies, which are near
-    each other but no longer near the common origin.
+    First each bucket compares its members with up to five centres: the member with most company,
+    and four that hashes of bucket and node pick, others in each bucket. This joins most copies.
+    Then the members that were no centre are compared with each other wherever they still lie in
+    different components, so no pair is left that could join two.
     """
     chance = [F.struct(F.xxhash64("bucket", "node", F.lit(turn)), "node") for turn in range(2)]
     picks = [F.max(F.struct("company", "node")), *map(F.min, chance), *map(F.max, chance)]
-    stars = (members.groupBy("bucket").agg(F.array(*(pick["node"] for pick in picks)).alias("centres"))
-             .select("bucket", F.explode(F.array_distinct("centres")).alias("centre")))
+    stars = tables.keep("stars", members.groupBy("bucket").agg(F.array(*(pick["node"] for pick in picks)).alias("centres"))
+                        .select("bucket", F.explode(F.array_distinct("centres")).alias("centre")))
     pairs = (members.join(stars, "bucket").where("node != centre")
              .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct())
-    return components(tables.keep("links", _confirmed(pairs, sets, percent)), tables, "groups")
+    links = tables.keep("links", _confirmed(pairs, sets, percent))
+    groups = components(links, tables, "groups")
+
+    untested = (members.join(stars.withColumnRenamed("centre", "node"), ["bucket", "node"], "left_anti")
+                .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    split = (untested.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where("least != most").select("bucket"))
+    sized = sets.select("node", F.size("shingles").alias("size"), "parity")
+    apart = tables.keep("apart", untested.join(split, "bucket").select("bucket", "node", "component").join(sized, "node"))
+    left, right = apart.alias("left"), apart.alias("right")
+    # Sets that share ``percent`` of their union differ in few hashes, so most pairs need no look at the full sets.
+    differ = sum(F.bit_count(F.col("left.parity")[at].bitwiseXOR(F.col("right.parity")[at])) for at in range(PARITY_BITS // 64))
+    across = left.join(right, (F.col("left.bucket") == F.col("right.bucket")) & (F.col("left.node") > F.col("right.node"))
+                       & (F.col("left.component") != F.col("right.component"))
+                       & (F.lit(100 + percent) * F.greatest(differ, F.abs(F.col("left.size") - F.col("right.size")))
+                          <= F.lit(100 - percent) * (F.col("left.size") + F.col("right.size"))))
+    across = across.select(F.col("left.node").alias("a"), F.col("right.node").alias("b")).distinct()
+    more = tables.keep("more-links", _confirmed(across, sets, percent))
+    if more.isEmpty():
+        return groups
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return components(known.unionByName(more), tables, "joined-groups")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -177,7 +212,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = tables.keep("members", placed.join(shared, "bucket"))
     company = members.groupBy("node").agg(F.sum("size").alias("company"), F.min("row_key").alias("row_key"))
     sets = tables.keep("sets", source.join(company.select("node", "row_key"), "row_key").select("node", "text")
-                       .mapInArrow(_full_sets, "node long, shingles array<long>"))
+                       .mapInArrow(_full_sets, SETS))
     members = tables.keep("ranked", members.select("bucket", "node").join(company.select("node", "company"), "node"))
     tables.drop("members")
     groups = _linked(members, sets, tables, percent)
