@@ -44,3 +44,20 @@ def test_drops_what_recurs_in_different_documents(spark, documents):
     for r in got:
         assert (r.kept, r.dropped) == want[r.row.doc_id], r.row.doc_id
     assert drop_boilerplate_lines(documents([])).count() == 0
+
+
+def test_drops_lines_that_stand_often_in_each_document(spark, documents):
+    bodies = [[prose(i * 10 + k, 12).replace("\n", " ") for k in range(4)] for i in range(8)]
+    rows = [(i, "\nAdvertisement\n".join(body), "s") for i, body in enumerate(bodies)]
+    # Many copies of one more document that has the line too.
+    rows += [(100 + i, "\n".join([*(prose(7000 + k, 15).replace("\n", " ") for k in range(4)), "Advertisement"]), "s")
+             for i in range(30)]
+    got = {r.row.doc_id: r.dropped for r in drop_boilerplate_lines(documents(rows)).collect()}
+    assert got == {i: [1, 3, 5] for i in range(8)} | {100 + i: [4] for i in range(30)}
+
+
+def test_drops_shared_lines_that_make_up_most_of_the_text(spark, documents):
+    footer = [prose(9060 + k, 15).replace("\n", " ") for k in range(6)]
+    rows = [(i, "\n".join([*(prose(i * 10 + k, 15).replace("\n", " ") for k in range(4)), *footer]), "s") for i in range(12)]
+    got = drop_boilerplate_lines(documents(rows)).collect()
+    assert [r.dropped for r in got] == [[4, 5, 6, 7, 8, 9]] * 12

@@ -6,9 +6,8 @@ template gets a variable field. Words with digits are variable from the start. S
 and "Page 8 of 40" are one template, whatever the numbers.
 
 A template is boilerplate if it recurs in documents that are otherwise different. Copies of one
-document also share their lines, but not their surroundings: each line carries the least hash
-of its document's word triples, which near copies mostly have in common. What only copies share
-is left alone, so removing copies stays possible and loses no text.
+document also share their lines, so a group of copies counts as one document, however many
+they are. What only copies share is left alone, so removing copies stays possible and loses no text.
 
 Leaves meet distinct lines with their counts, not lines, so a line that every document has is
 one row there.
@@ -23,32 +22,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toponorm.llm.bytetext import joined_hashes, mix, stretches, utf8_column, word_bounds, word_hashes
+from toponorm.llm.bytetext import mix, stretches, utf8_column, word_bounds, word_hashes
+from toponorm.llm.neardup import near_duplicates
 from toponorm.llm.worktables import WorkTables
 
 DEPTH = 3
 SIMILAR = 0.7
 LEAST_DOCUMENTS = 5
-LEAST_SHARE = 0.5
+# Looser than for removing copies: heavily edited copies must not count as different documents.
+COPY_PERCENT = 50
 
-LINES = "row_key long, line int, leaf long, form_key long, form binary, company long"
+LINES = "row_key long, line int, leaf long, form_key long, form binary"
 
 _DIGIT = np.zeros(256, bool)
 _DIGIT[ord("0"):ord("9") + 1] = True
 
 
-def _least_triples(words: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The least hash of three neighbouring words of each text, all words of shorter ones."""
-    triples = joined_hashes(words, 3)
-    out = np.zeros(len(edges) - 1, np.uint64)
-    for at, (low, high) in enumerate(zip(edges.tolist(), edges[1:].tolist())):
-        if high - low >= 3:
-            out[at] = triples[low:high - 2].min()
-        elif high > low:
-            out[at] = joined_hashes(words[low:high], high - low)[0]
-    return out
-
-
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = utf8_column(batch)
@@ -59,7 +48,6 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(starts):
                 continue
             words = word_hashes(part, starts, ends)
-            company = _least_triples(words, np.searchsorted(starts, own))
             digits = np.concatenate(([0], np.cumsum(_DIGIT[part])))
             words[digits[ends] > digits[starts]] = 0
             # A line starts after a line feed or with its text.
@@ -81,8 +69,8 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                                     pa.py_buffer(codes.tobytes())])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[first + text]), pa.array(number.astype(np.int32)), pa.array(leaf.view(np.int64)),
-                 pa.array(form_key.view(np.int64)), forms, pa.array(company[text].view(np.int64))],
-                names=["row_key", "line", "leaf", "form_key", "form", "company"])
+                 pa.array(form_key.view(np.int64)), forms],
+                names=["row_key", "line", "leaf", "form_key", "form"])
 
 
 class Leaf:
@@ -139,8 +127,10 @@ def drop_boilerplate_lines(docs: DataFrame, carry: list[str] | None = None) -> D
 
     Returns ``row`` (the given row, or its ``carry`` columns), ``kept`` (the text with those
     lines taken out, line feeds included) and ``dropped`` (their numbers, from 0). A template
-    recurs if five documents or more have it whose other text differs, and these are at least
-    half as many as all that have it.
+    recurs if five documents or more have it that are not copies of each other; how often it
+    stands in each does not matter. Documents are copies if they, or others between them, have half
+    of their runs of five words in common, so where shared lines make up more than about two thirds
+    of each text, they stay.
 
     A null text stays null and an empty one empty. Blank lines stay. A text may end up empty.
     Repeated rows are treated alike. Other columns may have any name.
@@ -152,12 +142,18 @@ def drop_boilerplate_lines(docs: DataFrame, carry: list[str] | None = None) -> D
     forms = lines.groupBy("leaf", "form_key").agg(F.any_value("form").alias("form"), F.count(F.lit(1)).alias("times"))
     joined = tables.keep("joined", forms.repartition("leaf").sortWithinPartitions("leaf", F.desc("times"), "form_key")
                          .mapInArrow(_grow_tree, "form_key long, template long"))
-    found = tables.keep("found", lines.select("row_key", "line", "form_key", "company").join(joined, "form_key")
-                        .select("row_key", "line", "template", "company"))
+    found = tables.keep("found", lines.select("row_key", "line", "form_key").join(joined, "form_key")
+                        .select("row_key", "line", "template"))
     tables.drop("lines")
-    spread = (found.groupBy("template", "company").agg(F.count(F.lit(1)).alias("lines")).groupBy("template")
-              .agg(F.count(F.lit(1)).alias("companies"), F.sum("lines").alias("lines"))
-              .where((F.col("companies") >= LEAST_DOCUMENTS) & (F.col("companies") >= LEAST_SHARE * F.col("lines"))))
+    holders = tables.keep("holders", found.select("template", "row_key").distinct())
+    common = holders.groupBy("template").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= LEAST_DOCUMENTS)
+    holders = holders.join(common.select("template"), "template")
+    copies = near_duplicates(source.join(holders.select("row_key").distinct(), "row_key", "left_semi")
+                             .select(F.col("row_key").alias("doc_id"), "text"), COPY_PERCENT)
+    groups = tables.keep("copies", copies.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("original")).distinct())
+    spread = (holders.join(groups, "row_key").select("template", "original").distinct()
+              .groupBy("template").agg(F.count(F.lit(1)).alias("originals"))
+              .where(F.col("originals") >= LEAST_DOCUMENTS).select("template"))
     dropped = found.join(spread, "template").groupBy("row_key").agg(F.sort_array(F.collect_set("line")).alias("dropped"))
     rest = F.concat_ws("\n", F.filter(F.split("text", "\n", -1), lambda _, at: ~F.array_contains("dropped", at)))
     return (source.join(dropped, "row_key", "left")
