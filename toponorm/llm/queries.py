@@ -11,9 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from toponorm.llm.alignment import align_tokenizers
+from toponorm.llm.archives import read_archives, write_archives
 from toponorm.llm.chunking import remove_repeated_chunks
 from toponorm.llm.fingerprints import fingerprint_documents, with_near_copies
 from toponorm.llm.longmatch import remove_long_repeats
+from toponorm.llm.manifest import digest_of_fields, folded, merkle_manifest, path_digest
 from toponorm.llm.mixing import mix_sources
 from toponorm.llm.neardup import near_duplicates
 from toponorm.llm.packing import pack_documents
@@ -21,6 +24,7 @@ from toponorm.llm.repetition import judge_repetition
 from toponorm.llm.scoring import score_documents
 from toponorm.llm.sharding import place_on_shards
 from toponorm.llm.templates import drop_boilerplate_lines
+from toponorm.llm.worktables import new_folder
 
 SOURCE_WEIGHTS = [1, 2, 3]
 SHARDS = [f"shard-{number:03d}" for number in range(128)]
@@ -97,3 +101,38 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     found = with_near_copies(fingerprint_documents(_documents(spark, data_dir)))
     return found.withColumns({name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")}).select(
         "doc_id", *(name for name in found.columns if name != "doc_id"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle digests of all documents, by source, and a drill of the proofs: half of the texts, by a
+    checksum of their ids, lose their line feeds, and the proof tells which of them changed."""
+    docs = _documents(spark, data_dir)
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, digest_of_fields(*fields, F.replace("text", F.lit("\n"), F.lit(""))))
+    leaves = docs.select("doc_id", "source", digest_of_fields(*fields, F.col("text")).alias("leaf"), altered.alias("altered"))
+    proven = merkle_manifest(leaves, "source", "doc_id", "leaf", carry=["doc_id", "altered"])
+    return (proven.withColumn("folded_root", folded(F.coalesce("row.altered", "leaf"), F.col("path")))
+            .select("row.doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in each document."""
+    found = align_tokenizers(_documents(spark, data_dir), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"), carry=["doc_id"])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"), "n_overlaps")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What web archives of all pages give back: each payload's size and digest, and where it is stored."""
+    folder = new_folder(spark, "archives")
+    write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder, "2026-01-01T00:00:00Z")
+    read = read_archives(spark, folder)
+
+    def page(name: str):
+        return F.regexp_extract(name, "^<urn:page:(-?[0-9]*):", 1).try_cast("long")
+
+    revisit = F.col("record_type") == "revisit"
+    return read.select(page("record_id").alias("page_id"), F.when(revisit, F.col("declared_bytes")).otherwise(F.octet_length("payload").cast("long")).alias("payload_bytes"),
+                       F.when(revisit, F.substring_index("payload_digest", ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+                       "record_type", page("refers_to").alias("refers_to"), "complete")

@@ -23,7 +23,7 @@ _PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[!-&(-/:;=-@\[-`{-~]+")
 _PLAIN = re.compile(r"[a-zß-öø-ÿ0-9!-&(-/:;=-@\[-`{-~]+")
 
 
-def _bytes_of_letters() -> dict[str, int]:
+def bytes_of_letters() -> dict[str, int]:
     """The printable letter that byte-level vocabularies write for each byte, inverted:
     printable bytes stand for themselves, the others for the letters from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -42,7 +42,7 @@ class WordTokens(dict):
         self.whole = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
-        letters, special = _bytes_of_letters(), set(self.whole.get_added_tokens_decoder())
+        letters, special = bytes_of_letters(), set(self.whole.get_added_tokens_decoder())
         ranks = {}
         for token, number in vocabulary.items():
             if number not in special:

@@ -30,13 +30,18 @@ def freed_shuffles(spark: SparkSession):
             spark.conf.set(FREE_SHUFFLES, before)
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one run of an operator, in the shared folder of the cluster."""
+    return job_dir(spark, "work", f"{name}-{uuid.uuid4().hex}")
+
+
 class WorkTables:
     """Tables that one run of an operator writes for its own later steps."""
 
     def __init__(self, spark: SparkSession, name: str):
         ship_package(spark)
         self.spark = spark
-        self.folder = job_dir(spark, "work", f"{name}-{uuid.uuid4().hex}")
+        self.folder = new_folder(spark, name)
         self.paths: dict[str, str] = {}
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
