@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from toponorm.llm.alignment import Aligner, align_tokenizers
 from toponorm.llm.incidence import incidence, product
@@ -31,22 +33,32 @@ def paths():
     return [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
 
-def tokens(aligner: Aligner, text: str | None):
-    """Ids and byte ends of both vocabularies over the whole text, encoded in one piece."""
+class Whole:
+    """Both vocabularies by their own libraries, on whole texts."""
+
+    def __init__(self, a_path: str, b_path: str):
+        self.a, self.b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
+        self.a.encode_special_tokens = True
+        self.pieces = [side.pieces for side in Aligner(a_path, b_path).sides]
+
+    def encode(self, text: str):
+        return self.a.encode(" " + text, add_special_tokens=False).ids, self.b.encode(text)
+
+
+def tokens(whole: Whole, text: str | None):
+    """Ids and byte ends of both vocabularies."""
     if not text:
         return None
-    a = aligner.a.tokenizer.encode(" " + text, add_special_tokens=False).ids
-    b = aligner.b.model.encode(text)
-    sides = [(ids, [pieces[x] for x in ids]) for ids, pieces in ((a, aligner.a.pieces), (b, aligner.b.pieces))]
+    sides = [(ids, [pieces[x] for x in ids]) for ids, pieces in zip(whole.encode(text), whole.pieces)]
     if any(b"".join(parts) != (" " + text).encode() for _, parts in sides):
         return None
     return [list(zip(ids, np.cumsum([len(part) for part in parts]).tolist(), map(len, parts))) for ids, parts in sides]
 
 
-def brute_force(aligner: Aligner, texts: list[str | None]):
+def brute_force(whole: Whole, texts: list[str | None]):
     found, counts, out = [], Counter(), []
     for text in texts:
-        if (both := tokens(aligner, text)) is None:
+        if (both := tokens(whole, text)) is None:
             found.append(None)
             continue
         a, b = both
@@ -75,8 +87,7 @@ def test_equals_brute_force(spark, documents, paths, max_pairs):
         None, "", " ", "\n", "a", "  two  spaces ", "tab\tand\r\nline\n\n end\n ", "it's <|endoftext|> <s> <0x0A>", "x▁y", "a\xa0 b\x1c c  d",
         "".join(map(chr, range(0x4E00, 0x4F80))), "🙂🙃" * 30, "a" * 5000, "Zusammenhänge über naïve Ideen; 12345 67", "\x00 \x01", "ﬁ Å é"]
     texts += texts[:5]
-    aligner = Aligner(*paths)
-    want = brute_force(aligner, texts)
+    want = brute_force(Whole(*paths), texts)
     df = documents([(i, text, "s") for i, text in enumerate(texts)]).selectExpr("*", "1 as groups", "2 as rare").repartition(3)
     got = align_tokenizers(df, *paths, max_pairs=max_pairs).collect()
     assert len(got) == len(texts)
@@ -85,10 +96,9 @@ def test_equals_brute_force(spark, documents, paths, max_pairs):
     assert align_tokenizers(documents([]), *paths, max_pairs=max_pairs).count() == 0
 
 
-def test_forgets_segments_when_full(paths):
-    aligner = Aligner(*paths, kept_characters=1000)
+def test_forgets_words_when_full(paths):
+    aligner, whole = Aligner(*paths, most_words=100), Whole(*paths)
     for seed in range(5):
         text = prose(seed, 100)
-        places = aligner.segments([text])[0]
-        assert aligner.sums[places, 0].sum() == len(aligner.a.tokenizer.encode(" " + text, add_special_tokens=False).ids)
-    assert aligner.age > 1 and len(aligner.places) < 300
+        assert [ids.tolist() for ids, _ in aligner.encode([text])] == list(whole.encode(text))
+        assert len(aligner.words[0]) < 200

@@ -7,60 +7,62 @@ byte, a group ends; all tokens of a group are linked, which the product of the t
 (token, group) incidences counts. Group links tell which ids of one vocabulary stand for which of
 the other: an id pair that many documents link is a translation, a rare one an accident.
 
-Neither tokenizer joins text across the start of white space after a word, so a text is aligned
-segment by segment and a segment's alignment is kept: most words of a corpus are aligned once
-in each Python worker, and all figures of a text are sums over its segments.
+Neither tokenizer joins text across the start of white space after a word, so a text's ids are
+those of its words in a row, and the ids of recent words are kept.
 
-Corpus-wide counts take one pass and the figures that need them a second. The most common
-pairs, at most ``max_pairs``, go to the tasks as one array; what the rest adds is found by a join.
+Texts are aligned once. Then the documents that link each id pair are counted over the corpus, and
+the counts go back to the texts. The most common pairs, at most ``max_pairs``, go to the tasks as one
+array; what the rest adds is found by a join.
 """
 
 from __future__ import annotations
 
 import functools
 import json
-import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toponorm.llm.incidence import Incidence, gathered, incidence, product
+from toponorm.llm.incidence import incidence, product
 from toponorm.llm.wordtokens import bytes_of_letters
 from toponorm.llm.worktables import WorkTables
 
 MAX_PAIRS = 2_000_000
-KEPT_CHARACTERS = 16_000_000
-STRETCH_CHARACTERS = 1_000_000
+KEPT_WORDS = 400_000
+STRETCH_CHARACTERS = 500_000
 
-# A segment starts with white space after a word and ends before the next such place.
-_SEGMENTS = re.compile(r"[ \n](?:[^ \n]+|(?<=\s)[ \n])*")
+# A word starts with white space after another word and ends before the next such place.
+_WORDS = re.compile(r"[ \n](?:[^ \n]+|(?<=\s)[ \n])*")
+# How byte-level vocabularies split a text before they merge bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SUMS = ("n_a", "n_b", "n_groups", "n_links", "n_overlaps")
+COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_overlaps")
 
 
 class ByteLevel:
-    """Byte-level BPE of the ``tokenizers`` library. Names of special tokens are plain text."""
+    """Byte-level BPE from a file of the ``tokenizers`` library. Names of special tokens are plain text."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
-        letters = bytes_of_letters()
-        self.pieces = [b""] * self.tokenizer.get_vocab_size(with_added_tokens=True)
+            content = json.load(file)
+        special = {token["id"] for token in content["added_tokens"]}
+        letters, vocabulary = bytes_of_letters(), content["model"]["vocab"]
+        self.pieces = [b""] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
-            self.pieces[number] = bytes(letters.get(letter, 0) for letter in token)
+            if number not in special:
+                self.pieces[number] = bytes(letters[letter] for letter in token)
+        ranks = {piece: number for number, piece in enumerate(self.pieces) if piece}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, segments: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch(segments, add_special_tokens=False)]
+    def encode(self, words: list[str]) -> list[list[int]]:
+        return list(map(self.encoding.encode_ordinary, words))
 
 
 class Pieces:
@@ -77,92 +79,98 @@ class Pieces:
                        for number, name in enumerate(names)]
         self.space = names.index("▁")
 
-    def encode(self, segments: list[str]) -> list[list[int]]:
-        # The model adds a space: leave out the segment's own, or take the added one away again.
-        found = self.model.encode([s[1:] if s[0] == " " else s for s in segments], num_threads=1)
-        return [ids[s[0] != " ":] or [self.space] for s, ids in zip(segments, found)]
+    def encode(self, words: list[str]) -> list[list[int]]:
+        # The model adds a space: leave out the word's own, or take the added one away again.
+        found = self.model.encode([word[1:] if word[0] == " " else word for word in words], num_threads=1)
+        return [ids[word[0] != " ":] or [self.space] for word, ids in zip(words, found)]
 
 
 class Aligner:
-    """Alignments of segments, kept while they fit."""
-
-    def __init__(self, a_path: str, b_path: str, kept_characters: int = KEPT_CHARACTERS):
-        self.a, self.b = ByteLevel(a_path), Pieces(b_path)
-        self.a_sizes = np.array([len(piece) for piece in self.a.pieces])
-        self.b_sizes = np.array([len(piece) for piece in self.b.pieces])
-        self.width = len(self.a.pieces) * len(self.b.pieces)
-        self.kept_characters, self.age = kept_characters, 0
+    """Encodes texts with both vocabularies and tells where their tokens meet."""
+
+    def __init__(self, a_path: str, b_path: str, most_words: int = KEPT_WORDS):
+        self.sides = ByteLevel(a_path), Pieces(b_path)
+        self.sizes = [np.array([len(piece) for piece in side.pieces]) for side in self.sides]
+        self.widths = [len(side.pieces) for side in self.sides]
+        numbers = range(max(self.widths))
+        self.written = [f"{mark}{number}" for mark in ",;|" for number in numbers]
+        self.most_words = most_words
         self._forget()
 
     def _forget(self) -> None:
-        self.age += 1
-        self.places: dict[str, int] = {}
-        self.characters = 0
-        self.groups: list[str] = []
-        self.fits = np.zeros(0, bool)
-        self.sums = np.zeros((0, len(SUMS)), np.int64)
-        self.links = incidence([], [], 0, self.width)
-
-    def segments(self, texts: list[str]) -> list[list[int]]:
-        """The places of each text's segments in this object's arrays; align those that are new.
-        Places hold until the next call."""
-        if self.characters > self.kept_characters:
+        self.kept_words = 0
+        self.words: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
+        self.misread: set[str] = set()
+
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of new words; none if a vocabulary does not give the word back."""
+        self.kept_words += len(words)
+        for side, kept in zip(self.sides, self.words):
+            found = side.encode(words)
+            ends = np.cumsum([0, *map(len, found)]) * 4
+            flat = list(chain.from_iterable(found))
+            raw = np.array(flat, np.uint32).tobytes()
+            kept.update(zip(words, (raw[low:high] for low, high in pairwise(ends.tolist()))))
+            if b"".join(map(side.pieces.__getitem__, flat)) != "".join(words).encode():
+                self.misread.update(word for word, ids in zip(words, found) if b"".join(map(side.pieces.__getitem__, ids)) != word.encode())
+        # A long word weighs more than its share.
+        self.kept_words += sum(map(len, words)) // 64
+
+    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vocabulary, the ids of all texts in a row and how many each text has. A text
+        that a vocabulary does not give back byte for byte has none."""
+        if self.kept_words > self.most_words:
             self._forget()
-        cut = [_SEGMENTS.findall(" " + text) if text else [] for text in texts]
-        new = [s for s in dict.fromkeys(chain.from_iterable(cut)) if s not in self.places]
-        if new:
-            self._align(new)
-        return [[self.places[s] for s in segments] for segments in cut]
-
-    def _align(self, new: list[str]) -> None:
-        a_ids, b_ids, fits = self.a.encode(new), self.b.encode(new), np.ones(len(new), bool)
-        for at, segment in enumerate(new):
-            written = segment.encode()
-            if (b"".join([self.a.pieces[x] for x in a_ids[at]]) != written
-                    or b"".join([self.b.pieces[x] for x in b_ids[at]]) != written):
-                a_ids[at], b_ids[at], fits[at] = [], [], False
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_ids, b_ids))
-        a_owner, b_owner = (np.repeat(np.arange(len(new)), [len(x) for x in ids]) for ids in (a_ids, b_ids))
-        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        shared = np.intersect1d(a_ends, b_ends)
-        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
-
-        size = int(a_ends[-1]) if len(a_ends) else 0
-        covers = incidence(np.repeat(np.arange(len(a)), self.a_sizes[a]), np.arange(size), len(a), size)
-        covered = incidence(np.arange(size), np.repeat(np.arange(len(b)), self.b_sizes[b]), size, len(b))
-        overlaps = product(covers, covered)
-
-        # Ids stand for tokens here, so a long group of few ids costs little.
-        wide = len(self.a.pieces)
-        kinds, kind = np.unique(a_owner * wide + a, return_inverse=True)
-        linked = product(incidence(kind, a_group, len(kinds), len(shared)),
-                         incidence(b_group, b, len(shared), len(self.b.pieces)))
-        owner = np.repeat(kinds // wide, np.diff(linked.starts))
-        pairs = np.repeat(kinds % wide, np.diff(linked.starts)) * len(self.b.pieces) + linked.columns
-
-        count = functools.partial(np.bincount, minlength=len(new))
-        group_owner = np.zeros(len(shared), np.int64)
-        group_owner[a_group] = a_owner
-        sums = [count(a_owner), count(b_owner), count(group_owner), count(owner, linked.values),
-                count(a_owner, np.diff(overlaps.starts))]
-        self.sums = np.concatenate((self.sums, np.stack(sums, 1).astype(np.int64)))
-        self.fits = np.concatenate((self.fits, fits))
-        self.links = Incidence(
-            np.concatenate((self.links.starts, self.links.starts[-1] + np.cumsum(count(owner)))).astype(np.int64),
-            np.concatenate((self.links.columns, pairs)), np.concatenate((self.links.values, linked.values)), self.width)
-        self._write_groups(len(new), group_owner, (a, a_group), (b, b_group))
-        for segment in new:
-            self.places[segment] = len(self.places)
-            self.characters += len(segment) + 100
-
-    def _write_groups(self, count: int, owner: np.ndarray, *sides: tuple[np.ndarray, np.ndarray]) -> None:
-        written = []
-        for ids, group in sides:
-            names, ends = list(map(str, ids.tolist())), np.searchsorted(group, np.arange(len(owner) + 1)).tolist()
-            written.append([",".join(names[low:high]) for low, high in zip(ends, ends[1:])])
-        groups = [f"{a}|{b}" for a, b in zip(*written)]
-        ends = np.searchsorted(owner, np.arange(count + 1)).tolist()
-        self.groups += [";".join(groups[low:high]) for low, high in zip(ends, ends[1:])]
+        cut = [_WORDS.findall(" " + text) if text else [] for text in texts]
+        known = self.words[0]
+        if new := [word for word in set(chain.from_iterable(cut)) if word not in known]:
+            self._learn(new)
+        if self.misread:
+            cut = [words if self.misread.isdisjoint(words) else [] for words in cut]
+        found = ([b"".join(map(kept.__getitem__, words)) for words in cut] for kept in self.words)
+        return [(np.frombuffer(b"".join(own), np.uint32).astype(np.int64), np.array([len(x) // 4 for x in own], np.int64)) for own in found]
+
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Counts and groups of each text, and its linked id pairs: how many, which, and how often each."""
+        (a, a_counts), (b, b_counts) = self.encode(texts)
+        text = np.arange(len(texts))
+        a_text, b_text = np.repeat(text, a_counts), np.repeat(text, b_counts)
+        a_sizes, b_sizes = self.sizes[0][a], self.sizes[1][b]
+        a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+        size = int(a_ends[-1]) if len(a) else 0
+        ends_at = np.zeros((2, size + 1), bool)
+        ends_at[0, a_ends] = ends_at[1, b_ends] = True
+        a_last, b_last = ends_at[1, a_ends], ends_at[0, b_ends]
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        groups = int(a_last.sum())
+
+        covers = incidence(np.repeat(np.arange(len(a)), a_sizes), np.arange(size), len(a), size)
+        covered = incidence(np.arange(size), np.repeat(np.arange(len(b)), b_sizes), size, len(b))
+        overlaps = np.diff(product(covers, covered).starts)
+
+        # A text's equal ids are one row here, so a long group of few ids costs little.
+        rows, row = np.unique(a_text * self.widths[0] + a, return_inverse=True)
+        links = product(incidence(row, a_group, len(rows), groups), incidence(b_group, b, groups, self.widths[1]))
+        row = np.repeat(rows, np.diff(links.starts))
+        owner, pairs = row // self.widths[0], row % self.widths[0] * self.widths[1] + links.columns
+
+        def total(owners: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(owners, values, len(texts)).astype(np.int64)
+
+        counts = np.stack([a_counts, b_counts, total(a_text, a_last), total(owner, links.values), total(a_text, overlaps)], 1)
+        return counts, self._groups((a, a_group), (b, b_group), a_counts + b_counts), total(owner), pairs, links.values
+
+    def _groups(self, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], counts: np.ndarray) -> list[str]:
+        """Both sides' ids in one row, group by group, each led by the mark that parts it from the one before."""
+        out = np.zeros(len(a[0]) + len(b[0]), np.int64)
+        a_upto, b_upto = (np.cumsum(np.bincount(group)) for _, group in (a, b))
+        others = np.append(0, b_upto)[a[1]], a_upto[b[1]]
+        for mark, (ids, group), before in zip((1, 2), (a, b), others):
+            first = np.ones(len(ids), bool)
+            np.not_equal(group[1:], group[:-1], out=first[1:])
+            out[np.arange(len(ids)) + before] = ids + first * mark * max(self.widths)
+        names, ends = list(map(self.written.__getitem__, out.tolist())), np.cumsum(counts).tolist()
+        return ["".join(names[low:high])[1:] for low, high in pairwise([0, *ends])]
 
 
 @functools.lru_cache(maxsize=1)
@@ -170,99 +178,72 @@ def _aligner(a_path: str, b_path: str) -> Aligner:
     return Aligner(a_path, b_path)
 
 
-def _aligned(aligner: Aligner, batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[list[int]]]]:
-    """Stretches of a batch's texts: first and last row, and the segments of each text. A text
-    that a tokenizer does not give back byte for byte has none."""
-    texts, first = batch.column("text").to_pylist(), 0
-    while first < len(texts):
-        last, held = first, 0
-        while last < len(texts) and (last == first or held < STRETCH_CHARACTERS):
-            held += len(texts[last] or "")
-            last += 1
-        found = aligner.segments([text or "" for text in texts[first:last]])
-        yield first, last, [places if aligner.fits[places].all() else [] for places in found]
-        first = last
+def _lists(counts: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    ends = pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32))
+    return [pa.ListArray.from_arrays(ends, pa.array(column)) for column in columns]
 
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def _align(a_path: str, b_path: str):
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(a_path, b_path)
+        for batch in batches:
+            texts, first = batch.column("text").to_pylist(), 0
+            while first < len(texts):
+                last, held = first, 0
+                while last < len(texts) and (last == first or held < STRETCH_CHARACTERS):
+                    held += len(texts[last] or "")
+                    last += 1
+                counts, groups, sizes, pairs, times = aligner.align(texts[first:last])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row").slice(first, last - first), *(pa.array(counts[:, x]) for x in range(len(COUNTS))),
+                     pa.array(groups, pa.string()), *_lists(sizes, pairs, times.astype(np.int32))],
+                    names=["row", *COUNTS, "groups", "pairs", "times"])
+                first = last
+    return align
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
     keys, at = np.unique(np.concatenate([keys for keys, _ in parts]), return_inverse=True)
-    return keys, np.bincount(at, np.concatenate([counts for _, counts in parts]), len(keys)).astype(np.int64)
+    return [(keys, np.bincount(at, np.concatenate([counts for _, counts in parts]), len(keys)).astype(np.int64))]
 
 
-def _count_pairs(a_path: str, b_path: str):
-    """How many of a task's documents link each id pair, added up before they leave the task."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, held, size = _aligner(a_path, b_path), [], 0
-        width = len(aligner.b.pieces)
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's documents link each pair, added up before they leave the task."""
+    held, size = [], 0
 
-        def sent() -> pa.RecordBatch:
-            keys, counts = _merged(held)
-            return pa.RecordBatch.from_arrays([pa.array((keys // width).astype(np.int32)), pa.array((keys % width).astype(np.int32)),
-                                               pa.array(counts)], names=["a", "b", "docs"])
+    def sent() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in _merged(held)[0]], names=["pair", "docs"])
 
-        for batch in batches:
-            for _, _, found in _aligned(aligner, batch):
-                rows = np.repeat(np.arange(len(found)), [len(places) for places in found])
-                has = incidence(rows, np.fromiter(chain.from_iterable(found), np.int64), len(found), len(aligner.fits))
-                pairs = product(has, aligner.links)
-                held.append(np.unique(pairs.columns, return_counts=True))
-                size += len(held[-1][0])
-                if size > 4_000_000:
-                    held = [_merged(held)]
-                    size = len(held[0][0])
-                    if size > 2_000_000:
-                        yield sent()
-                        held, size = [], 0
-        if held:
-            yield sent()
-    return count
-
-
-def _weigh(a_path: str, b_path: str, table, exact: bool):
-    """Figures of each text. Pairs outside ``table`` are linked by one document each if
-    ``exact``; otherwise they are listed for a join."""
+    for batch in batches:
+        held.append(np.unique(batch.column("pairs").flatten().to_numpy(), return_counts=True))
+        size += len(held[-1][0])
+        if size > 4_000_000:
+            held = _merged(held)
+            size = len(held[0][0])
+            if size > 2_000_000:
+                yield sent()
+                held, size = [], 0
+    if held:
+        yield sent()
+
+
+def _weigh(table, width: int, exact: bool):
+    """Add up the counts of each text's pairs. A pair outside ``table`` is linked by one document
+    if ``exact``; otherwise it is listed for a join."""
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, age = _aligner(a_path, b_path), None
         keys, counts, best = table.value
-        width = len(aligner.b.pieces)
         for batch in batches:
-            for first, last, found in _aligned(aligner, batch):
-                if age != aligner.age:
-                    age, known = aligner.age, 0
-                    scores, rare = np.zeros((0, 2), np.int64), incidence([], [], 0, aligner.width)
-                if known < len(aligner.fits):
-                    links, begin = aligner.links, aligner.links.starts[known]
-                    pairs, times = links.columns[begin:], links.values[begin:]
-                    owner = np.repeat(np.arange(len(aligner.fits) - known), np.diff(links.starts[known:]))
-                    at = np.minimum(np.searchsorted(keys, pairs), max(0, len(keys) - 1))
-                    listed = keys[at] == pairs if len(keys) else np.zeros(len(pairs), bool)
-                    docs = np.where(listed, counts[at] if len(keys) else 0, int(exact))
-                    new = np.stack([np.bincount(owner, times * (docs == best[pairs // width]) * (docs > 0), len(aligner.fits) - known),
-                                    np.bincount(owner, times * docs, len(aligner.fits) - known)], 1).astype(np.int64)
-                    scores = np.concatenate((scores, new))
-                    if not exact:
-                        more = np.cumsum(np.bincount(owner[~listed], minlength=len(aligner.fits) - known))
-                        rare = Incidence(np.concatenate((rare.starts, rare.starts[-1] + more)).astype(np.int64),
-                                         np.concatenate((rare.columns, pairs[~listed])),
-                                         np.concatenate((rare.values, times[~listed])), aligner.width)
-                    known = len(aligner.fits)
-                sizes = np.array([len(places) for places in found])
-                flat = np.fromiter(chain.from_iterable(found), np.int64)
-                each = np.concatenate((aligner.sums[flat], scores[flat]), 1)
-                ends = np.concatenate(([0], np.cumsum(sizes)))
-                running = np.concatenate((np.zeros((1, each.shape[1]), np.int64), np.cumsum(each, 0)))
-                sums = running[ends[1:]] - running[ends[:-1]]
-                groups = [";".join([aligner.groups[x] for x in places]) for places in found]
-                columns = [batch.column("row").slice(first, last - first), *(pa.array(sums[:, x]) for x in range(sums.shape[1])),
-                           pa.array(groups, pa.string())]
-                names = ["row", *SUMS, "n_best", "count_sum", "groups"]
-                if not exact:
-                    at, sizes = gathered(rare.starts, flat)
-                    ends = np.concatenate(([0], np.cumsum(sizes)))[ends]
-                    columns += [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values[at]))
-                                for values in (rare.columns, rare.values)]
-                    names += ["rare", "times"]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+            pairs, times = (batch.column(name).flatten().to_numpy() for name in ("pairs", "times"))
+            owner = np.repeat(np.arange(batch.num_rows), batch.column("pairs").value_lengths().to_numpy())
+            at = np.searchsorted(keys[:-1], pairs)
+            listed = keys[at] == pairs
+            docs = np.where(listed, counts[at], int(exact))
+            sums = [np.bincount(owner, times * x, batch.num_rows).astype(np.int64) for x in ((docs == best[pairs // width]) & (docs > 0), docs)]
+            rest = np.zeros(len(pairs), bool) if exact else ~listed
+            kept = ["row", *COUNTS, "groups"]
+            yield pa.RecordBatch.from_arrays(
+                [*map(batch.column, kept), *map(pa.array, sums), *_lists(np.bincount(owner[rest], minlength=batch.num_rows), pairs[rest], times[rest])],
+                names=[*kept, "n_best", "count_sum", "pairs", "times"])
     return weigh
 
 
@@ -284,8 +265,11 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str, carry: list[str]
     spark = docs.sparkSession
     tables = WorkTables(spark, "alignment")
     source = docs.select(F.struct(*(docs.columns if carry is None else carry)).alias("row"), "text")
-    pairs = tables.keep("pairs", source.select("text").mapInArrow(_count_pairs(a_path, b_path), "a int, b int, docs long")
-                        .groupBy("a", "b").agg(F.sum("docs").alias("docs")))
+    schema = (f"row {source.schema['row'].dataType.simpleString()}, " + ", ".join(f"{name} long" for name in COUNTS) + ", groups string")
+    lists = ", pairs array<long>, times array<int>"
+    aligned = tables.keep("aligned", source.mapInArrow(_align(a_path, b_path), schema + lists))
+    pairs = tables.keep("pairs", aligned.select("pairs").mapInArrow(_count, "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs")))
+
     # The number of pairs by the power of two below their count: at most 63 rows.
     power = F.length(F.bin("docs")) - 1
     sizes = {r.power: r.pairs for r in pairs.groupBy(power.alias("power")).agg(F.count(F.lit(1)).alias("pairs")).collect()}
@@ -294,30 +278,25 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str, carry: list[str]
         least -= 1
         listed += sizes.get(least, 0)
     exact = least == 1
-    aligner = _aligner(a_path, b_path)
-    width = len(aligner.b.pieces)
-    common = pairs.where(F.col("docs") >= 2 ** least).select((F.col("a").cast("long") * width + F.col("b")).alias("key"), "docs").toArrow()
-    order = np.argsort(common["key"].to_numpy())
-    highest = pairs.groupBy("a").agg(F.max("docs").alias("docs")).toArrow()
-    best = np.zeros(len(aligner.a.pieces), np.int64)
-    best[highest["a"].to_numpy()] = highest["docs"].to_numpy()
-    table = spark.sparkContext.broadcast((common["key"].to_numpy()[order], common["docs"].to_numpy()[order], best))
-
-    kind = source.select("row").schema["row"].dataType.simpleString()
-    schema = f"row {kind}, " + ", ".join(f"{name} long" for name in (*SUMS, "n_best", "count_sum")) + ", groups string"
+    a_width, width = _aligner(a_path, b_path).widths
+    common = pairs.where(F.col("docs") >= 2 ** least).toArrow().sort_by("pair")
+    first_id = F.expr(f"pair div {width}").alias("a")
+    top = pairs.groupBy(first_id).agg(F.max("docs").alias("best"))
+    highest, best = top.toArrow(), np.zeros(a_width, np.int64)
+    best[highest["a"].to_numpy()] = highest["best"].to_numpy()
+    # A last key that no pair has catches what lies beyond the others.
+    table = spark.sparkContext.broadcast((np.append(common["pair"].to_numpy(), -1), np.append(common["docs"].to_numpy(), 0), best))
+
+    out = ["row", *COUNTS, "n_best", "count_sum", "groups"]
+    weighed = aligned.mapInArrow(_weigh(table, width, exact), f"{schema}, n_best long, count_sum long{lists}")
     if exact:
-        return source.mapInArrow(_weigh(a_path, b_path, table, True), schema)
-    weighed = tables.keep("weighed", source.mapInArrow(_weigh(a_path, b_path, table, False),
-                                                       schema + ", rare array<long>, times array<long>")
-                          .withColumn("number", F.monotonically_increasing_id()))
-    top = pairs.groupBy("a").agg(F.max("docs").alias("best"))
-    rare = pairs.where(F.col("docs") < 2 ** least).join(top, "a").select(
-        (F.col("a").cast("long") * width + F.col("b")).alias("pair"), "docs", (F.col("docs") == F.col("best")).alias("is_best"))
-    more = (weighed.select("number", F.explode(F.arrays_zip("rare", "times")).alias("link"))
-            .groupBy("number", F.col("link.rare").alias("pair")).agg(F.sum("link.times").alias("times"))
-            .join(rare, "pair").groupBy("number").agg(F.sum(F.when(F.col("is_best"), F.col("times")).otherwise(0)).alias("more_best"),
-                                                      F.sum(F.col("times") * F.col("docs")).alias("more_sum")))
+        return weighed.select(*out)
+    weighed = tables.keep("weighed", weighed.withColumn("number", F.monotonically_increasing_id()))
+    rare = (pairs.where(F.col("docs") < 2 ** least).withColumn("a", first_id).join(top, "a")
+            .select("pair", "docs", (F.col("docs") == F.col("best")).cast("int").alias("is_best")))
+    more = (weighed.select("number", F.explode(F.arrays_zip("pairs", "times")).alias("link"))
+            .select("number", F.col("link.pairs").alias("pair"), "link.times").join(rare, "pair")
+            .groupBy("number").agg(F.sum(F.col("times") * F.col("is_best")).alias("more_best"), F.sum(F.col("times") * F.col("docs")).alias("more_sum")))
     return (weighed.join(more, "number", "left")
             .withColumn("n_best", F.col("n_best") + F.coalesce("more_best", F.lit(0)))
-            .withColumn("count_sum", F.col("count_sum") + F.coalesce("more_sum", F.lit(0)))
-            .select("row", *SUMS, "n_best", "count_sum", "groups"))
+            .withColumn("count_sum", F.col("count_sum") + F.coalesce("more_sum", F.lit(0))).select(*out))

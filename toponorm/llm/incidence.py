@@ -34,15 +34,16 @@ def gathered(starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _summed(rows: np.ndarray, columns: np.ndarray, values: np.ndarray | None, height: int, width: int) -> Incidence:
     """A matrix of entries in any order; entries of one place add up."""
     keys = rows * width + columns
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-    if values is None:
-        sums = np.diff(np.append(heads, len(keys)))
-    else:
-        sums = np.add.reduceat(values[order], heads) if len(heads) else np.zeros(0, np.int64)
-    places = keys[heads]
-    return Incidence(np.searchsorted(places, np.arange(height + 1) * width), places % width, sums, width)
+    if len(keys) == 0:
+        return Incidence(np.zeros(height + 1, np.int64), keys, keys, width)
+    if (keys[1:] < keys[:-1]).any():
+        order = np.argsort(keys)
+        keys, values = keys[order], None if values is None else values[order]
+    heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    sums = np.diff(np.append(heads, len(keys))) if values is None else np.add.reduceat(values, heads)
+    keys = keys[heads]
+    filled = keys // width
+    return Incidence(np.concatenate(([0], np.cumsum(np.bincount(filled, minlength=height)))), keys - filled * width, sums, width)
 
 
 def incidence(rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> Incidence:
