@@ -24,6 +24,8 @@ from toponorm.llm.worktables import WorkTables
 FANOUT = 3
 LEVELS = 5
 
+PATH = "array<struct<before:string,after:string>>"
+
 
 def digest_of_fields(*fields: Column) -> Column:
     """SHA-256 of a row's fields, each led by its length in bytes, so that no two rows read alike.
@@ -75,7 +77,7 @@ def _leaves(kids: Column, path: Column, size: Column, fanout: int, level: int) -
     """All leaves below ``kids`` with the digests beside their way up: those before and after it."""
     def step(kid: Column, at: Column) -> Column:
         beside = F.struct(_joined(F.slice(kids, 1, at)).alias("before"), _joined(F.slice(kids, at + 2, fanout)).alias("after"))
-        up = F.when(size > fanout ** level, F.concat(F.array(beside), path)).otherwise(path)
+        up = F.concat(F.when(size > fanout ** level, F.array(beside)).otherwise(F.array().cast(PATH)), path)
         if level:
             return _leaves(kid["below"], up, size, fanout, level - 1)
         return F.struct(kid["digest"].alias("digest"), kid["below"].alias("item"), up.alias("path"))
@@ -118,8 +120,7 @@ def merkle_manifest(leaves: DataFrame, tree: str, key: str, leaf: str, carry: li
                            F.struct("tree", "block").alias("item"))
     top = build(_ranked(tops, tables, "trees"))
 
-    nothing = F.array().cast("array<struct<before:string,after:string>>")
-    above = top.select("tree", "block", nothing.alias("path"), F.lit(None).cast("string").alias("subroot"), F.col("digest").alias("root"))
+    above = top.select("tree", "block", F.array().cast(PATH).alias("path"), F.lit(None).cast("string").alias("subroot"), F.col("digest").alias("root"))
     for number in reversed(range(len(tiers))):
         blocks = tiers[number].select("tree", "block", "size", "kids")
         met = (blocks.unionByName(above, allowMissingColumns=True).groupBy("tree", "block")
