@@ -33,8 +33,9 @@ from toponorm.llm.wordtokens import bytes_of_letters
 from toponorm.llm.worktables import WorkTables
 
 MAX_PAIRS = 2_000_000
-KEPT_WORDS = 400_000
+KEPT_WORDS = 250_000
 STRETCH_CHARACTERS = 500_000
+STRETCH_ROWS = 500
 
 # A word starts with white space after another word and ends before the next such place.
 _WORDS = re.compile(r"[ \n](?:[^ \n]+|(?<=\s)[ \n])*")
@@ -232,7 +233,7 @@ def _weigh(table, width: int, exact: bool):
     if ``exact``; otherwise it is listed for a join."""
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, best = table.value
-        for batch in batches:
+        for batch in (whole.slice(first, STRETCH_ROWS) for whole in batches for first in range(0, whole.num_rows, STRETCH_ROWS)):
             pairs, times = (batch.column(name).flatten().to_numpy() for name in ("pairs", "times"))
             owner = np.repeat(np.arange(batch.num_rows), batch.column("pairs").value_lengths().to_numpy())
             at = np.searchsorted(keys[:-1], pairs)
