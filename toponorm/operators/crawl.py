@@ -26,7 +26,7 @@ def url_pattern(template: str) -> str:
     """A regex with groups (slug, page) for URLs made from ``template`` ({slug}, {page})."""
     head, rest = template.split("{slug}")
     middle, tail = rest.split("{page}")
-    return "^" + re.escape(head) + "([^/]+)" + re.escape(middle) + "([0-9]+)" + re.escape(tail) + "$"
+    return "^" + re.escape(head) + "([^/]+)" + re.escape(middle) + "([1-9][0-9]*)" + re.escape(tail) + "$"
 
 
 def page_url(template: str, slug: Column, page: Column) -> Column:
@@ -65,7 +65,8 @@ def bad_pages(pages: DataFrame) -> DataFrame:
 def directory_pages(pages: DataFrame, template: str) -> DataFrame:
     """The current fetch of every directory URL, with ``slug``, ``page``, ``cards`` (names,
     null entries for cards without a name), ``n_cards`` and ``problem`` (why the fetch is
-    not trustworthy, or null). Other URLs are left out.
+    not trustworthy, or null). Other URLs are left out, as are page numbers with leading zeros
+    or beyond an int.
 
     Each page is parsed once: the parsed table (without the page bodies) is kept for the
     several steps that read it."""
@@ -73,7 +74,7 @@ def directory_pages(pages: DataFrame, template: str) -> DataFrame:
     current = latest_fetch(pages)
     parsed = (current.where(F.col("url").rlike(pattern))
               .withColumn("slug", F.regexp_extract("url", pattern, 1))
-              .withColumn("page", F.regexp_extract("url", pattern, 2).cast("int")))
+              .withColumn("page", F.regexp_extract("url", pattern, 2).try_cast("int")).where("page is not null"))
     with_cards = parsed.withColumn("cards", F.coalesce(page_cards(F.col("html")), F.array().cast("array<string>")))
     with_problem = with_cards.withColumn("problem", page_problem(F.col("html"), F.col("http_status")))
     return reused(with_problem.withColumn("n_cards", F.size("cards").cast("int")).drop("html"))

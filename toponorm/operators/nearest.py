@@ -172,7 +172,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, *, query_cols: Sequence[s
 
     Output: ``query_cols``, ``rank`` (1-based), ``key`` and ``distance`` (``l2``) or
     ``similarity`` (``cosine``). A query with no valid vector (null, wrong width, or zero
-    under cosine) gets one row with rank, key and score null.
+    under cosine) gets one row with rank, key and score null; without candidates, every query does.
     """
     spark = queries.sparkSession
     order = list(order or [key])
@@ -186,7 +186,8 @@ def nearest(queries: DataFrame, candidates: DataFrame, *, query_cols: Sequence[s
     else:
         n_cands, width = cands.count(), len(candidate_encoder(""))
     if n_cands == 0:
-        raise ValueError("nearest: the candidate table is empty")
+        score = F.lit(None).cast("double").alias(_score_name(metric))
+        return qs.select(*query_cols, F.lit(None).cast("int").alias("rank"), F.lit(None).cast(candidates.schema[key].dataType).alias("key"), score)
     if strategy == "auto":
         strategy = "broadcast" if n_cands * max(width, 1) * 8 <= max_broadcast_bytes else "blocked"
     schema = _result_schema(queries, query_cols, candidates.schema[key].dataType, metric)

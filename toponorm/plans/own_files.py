@@ -12,7 +12,8 @@ from toponorm.functions.codes import DEAL_LABELS, STATUS_LABELS, decode_code
 from toponorm.operators import cleaning
 from toponorm.operators.nearest import nearest
 from toponorm.plans.matching_jobs import attach_matches, listing_texts
-from toponorm.sources import files, store, tables
+from toponorm.sources import files, store
+from toponorm.sources.json_arrays import import_array
 
 
 def _nearest_entries(records: DataFrame, column: str, entries: DataFrame, encoder) -> DataFrame:
@@ -33,8 +34,7 @@ def normalize_own_files(spark: SparkSession, export: str, city_dictionary: str,
     official spelling) and ``bairro_estimado``. The rows are committed at ``output`` as Parquet
     under ``table`` and as CSV for spreadsheets under ``csv``.
     """
-    schema = spark.read.option("multiLine", True).json(export).schema
-    records = cleaning.exclude_ids(tables.read_json_array_records(spark, export, schema, "position"))
+    records = cleaning.exclude_ids(import_array(spark, export, f"{output}/import"))
     records = cleaning.require_columns(cleaning.blanks_to_null(records, cleaning.text_columns(records)), ["cidade"])
     for name, labels in (("id_modalidade", DEAL_LABELS), ("status", STATUS_LABELS)):
         if name in records.columns:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from toponorm.functions import text
-from toponorm.functions.encoders import embed_texts
+from toponorm.functions.encoders import embed_texts, encoder_from_conf
 from toponorm.operators import cleaning, crawl, dictionary
 from toponorm.operators.joins import lookup_join, reused
 from toponorm.operators.nearest import DEFAULT_CELL_ROWS, nearest, score_cells
@@ -198,8 +198,14 @@ def normalize_places(spark: SparkSession, data_dir: str, encoder=None, output: s
                      neighborhood_dictionary_location: str | None = None,
                      key_store_location: str | None = None) -> DataFrame:
     """The whole job with a sentence model's vectors: stored key and text vectors of the
-    current encoder, and ``encoder`` (when given) for texts and keys that have none; keys
-    it embeds are appended to the key-vector store and reused by later runs."""
+    current encoder, and the model for texts and keys that have none; keys it embeds are
+    appended to the key-vector store and reused by later runs.
+
+    The model is ``encoder``, or else the one that the session is configured with
+    (``toponorm.encoder.modelDir``). Without either, only stored vectors are matched. A stored
+    neighborhood dictionary is used as it is, so cities that are new in the listings add no names."""
+    if encoder is None and spark.conf.get("toponorm.encoder.modelDir", None):
+        encoder = encoder_from_conf(spark)
     encoder_id = encoder.encoder_id if encoder is not None else CURRENT_ENCODER
     listings = tables.read_listings(spark, data_dir)
     cleaned = cleaning.clean_records(listings, drop_columns=True, blank_all_text=True, protect=REQUIRED_COLUMNS)

@@ -6,6 +6,8 @@ so a dominant spelling is combined map-side), then works per value.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,15 +75,15 @@ def approx_spellings_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.groupBy("key").agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_spellings"))
 
 
-def approx_top_city_values(spark: SparkSession, data_dir: str, top: int = 20, min_share: float = 0.005) -> DataFrame:
-    """The most frequent raw city values (at most ``top``), with their counts.
+def approx_top_city_values(spark: SparkSession, data_dir: str, share: float = 0.0125, tracked: int = 10_000) -> DataFrame:
+    """The most frequent raw city values, with estimated counts, in one pass and bounded memory.
 
-    Counting is one aggregate with map-side combining; the top rows come from a
-    bounded top-k (``TakeOrderedAndProject``), not a global sort. Values below
-    ``min_share`` of the non-null rows are not reported.
+    A frequency sketch tracks at most ``tracked`` values in each task, and the tasks' sketches are merged.
+    Counts are off by less than 0.05% of the non-null rows. Values with an estimate of at least ``share`` of
+    these rows are reported: surely all with 2%, and none below 0.5%.
     """
     listings = tables.read_listings(spark, data_dir).where(F.col("cidade").isNotNull())
-    counts = listings.groupBy("cidade").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = listings.select(F.count(F.lit(1))).scalar()
-    ranked = counts.orderBy(F.col("n_rows").desc(), F.col("cidade")).limit(top)
-    return ranked.where(F.col("n_rows") >= total * F.lit(min_share)).select("cidade", "n_rows")
+    most = math.ceil(2 / share)
+    found = listings.agg(F.expr(f"approx_top_k(cidade, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select(F.explode("top").alias("value"), "total").where(F.col("value.count") >= F.col("total") * F.lit(share))
+            .select(F.col("value.item").alias("cidade"), F.col("value.count").alias("n_rows")))

@@ -16,7 +16,7 @@ from toponorm.sources import tables
 
 def approx_city_match(spark: SparkSession, data_dir: str, n_lists: int | None = None, n_probe: int = 4) -> DataFrame:
     """Every distinct stored text matched to a near stored city key through an IVF index
-    (k-means lists, ``n_probe`` lists probed per text), with the true distance."""
+    (lists around keys picked by hash, ``n_probe`` lists probed per text), with the true distance."""
     vectors = stored_text_vectors(spark, data_dir)
     return approx_nearest(vectors, stored_keys(spark, data_dir, CITY_KIND), query_cols=["text"],
                           n_lists=n_lists, n_probe=n_probe)

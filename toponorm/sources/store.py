@@ -77,6 +77,13 @@ def commit(df: DataFrame, location: str, fmt: str = "parquet", **options: str) -
     return batch
 
 
+def committed_tags(spark: SparkSession, location: str) -> set[str]:
+    """Tags of the batches that ``commit_once`` completed."""
+    prefix = "batch=tag-"
+    names = map(posixpath.basename, committed_batches(spark, location))
+    return {name.removeprefix(prefix).rpartition("-")[0] for name in names if name.startswith(prefix)}
+
+
 def commit_once(df: DataFrame, location: str, tag: str, fmt: str = "parquet", **options: str) -> str | None:
     """Commit ``df`` as the batch for ``tag`` unless a complete batch for ``tag`` exists.
 

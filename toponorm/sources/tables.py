@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from toponorm.sources.json_arrays import array_records
+
 LISTINGS_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()),
     T.StructField("id", T.LongType()),
@@ -110,8 +112,8 @@ def read_records(spark: SparkSession, path: str, schema: T.StructType, fmt: str
                  **options: str) -> DataFrame:
     """Read a record table in any file format Spark supports, against a declared schema.
 
-    JSON Lines, CSV and Parquet split across executors; a single JSON array file
-    (``multiLine``) cannot be split, so prefer JSON Lines or Parquet for large exports.
+    JSON Lines, CSV and Parquet split across executors; for a single JSON array file use
+    ``read_json_array_records`` or ``json_arrays.import_array``, which split it too.
     """
     return spark.read.format(fmt).schema(schema).options(**options).load(path)
 
@@ -119,15 +121,7 @@ def read_records(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 def read_json_array_records(spark: SparkSession, path: str, schema: T.StructType,
                             position: str = "row_id") -> DataFrame:
     """Records of a JSON file holding one array of objects, with their array position as
-    ``position`` (the record's identity), read against a declared schema.
-
-    The array is one JSON value, so each file is read whole by one task; exports this
-    large should be written as JSON Lines or Parquet, which split.
-    """
+    ``position`` (the record's identity), read against a declared schema. Many tasks read one file."""
     fields = [f for f in schema.fields if f.name != position]
-    record = T.StructType(fields)
-    whole = spark.read.text(path, wholetext=True)
-    elements = whole.select(F.posexplode(F.from_json("value", "array<string>")).alias("_pos", "_element"))
-    parsed = elements.select(F.col("_pos").cast("bigint").alias(position),
-                             F.from_json("_element", record).alias("_record"))
+    parsed = array_records(spark, path).select(F.col("position").alias(position), F.from_json("record", T.StructType(fields)).alias("_record"))
     return parsed.select(position, *[F.col(f"_record.{f.name}").alias(f.name) for f in fields])
