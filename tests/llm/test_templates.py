@@ -12,10 +12,21 @@ from .conftest import prose
 
 
 def test_templates_generalise():
-    leaf = Leaf(5)
-    lines = np.array([[1, 2, 3, 4, 5], [1, 2, 3, 9, 5], [7, 8, 3, 9, 5], [1, 2, 3, 4, 6]], np.uint16)
-    assert [leaf.join(line, 1) for line in lines] == [0, 0, 1, 2]
-    assert leaf.templates[0].tolist() == [1, 2, 3, 0, 5] and leaf.support == [2, 1, 1]
+    leaf = Leaf(8)
+    lines = np.array([[1, 2, 3, 4, 5, 6, 7, 8], [1, 2, 3, 9, 5, 6, 7, 8], [1, 2, 3, 9, 5, 9, 9, 8], [1, 2, 3, 4, 5, 6, 7, 7]], np.uint16)
+    assert [leaf.join(line, 5) for line in lines] == [0, 0, 1, 2]
+    assert leaf.templates[0].tolist() == [1, 2, 3, 0, 5, 6, 7, 8] and leaf.support == [10, 5, 5]
+    numbers = Leaf(3)
+    assert numbers.join(np.zeros(3, np.uint16), 9) == 0 and not numbers.recurs(0)
+
+
+def test_keeps_sentences_and_numbers_that_only_look_alike(spark, documents):
+    verbs = ["want", "need", "own", "fear", "owe", "sell", "hide", "mind"]
+    rows = []
+    for i, verb in enumerate(verbs):
+        body = [prose(i * 10 + k, 12).replace("\n", " ") for k in range(3)]
+        rows.append((i, "\n".join([*body, f"I do not {verb} anything", f"{i} {i * 7} {i + 100}", "Printed by the society of owls"]), "s"))
+    assert [r.dropped for r in drop_boilerplate_lines(documents(rows)).collect()] == [[5]] * len(rows)
 
 
 def test_drops_what_recurs_in_different_documents(spark, documents):

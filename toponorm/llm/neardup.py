@@ -5,12 +5,12 @@ signature: the hashes are dealt into bins by their leading bits and each bin kee
 hash; an empty bin borrows from a bin that a fixed random sequence of its own picks (optimal
 densification). Bands of the signature are buckets; documents that share one are candidates.
 
-Within a bucket, candidates first form stars around up to five centres, so that the number of
-pairs grows with the bucket and not with its square. The first centre is the document with most
-company over all buckets, which is the common origin of a family of copies; the others differ
-from bucket to bucket. Copies of copies may be near each other and near no centre, so members that
-the stars leave in different groups are then compared with each other. Links count only if the
-full sets confirm them.
+Links are looked for where they still join something. First each document is compared with one
+centre: of all documents it shares a bucket with, the one with most company, which is the common origin
+of a family of copies. This star-shaped step joins most copies with one link each. Then each bucket
+compares its members with up to five centres, but only across groups, and a link there joins two groups, not
+two documents. Copies of copies may be near each other and near no centre, so members that still lie in
+different groups are compared with each other at last. Links count only if the full sets confirm them.
 
 Equal sets are one class from the start: a thousand exact copies cost as much as one.
 """
@@ -149,42 +149,62 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _linked(members: DataFrame, sets: DataFrame, tables: WorkTables, percent: int) -> DataFrame:
-    """Components of the nodes in ``members`` over all confirmed links within buckets.
+def _grouped(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Members of buckets whose members lie in different groups, with their ``component``."""
+    if groups is not None:
+        members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = (members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where("least != most").select("bucket"))
+    return members.join(split, "bucket")
 
-    First each bucket compares its members with up to five centres: the member with most company,
-    and four that hashes of bucket and node pick, others in each bucket. This joins most copies.
-    Then the members that were no centre are compared with each other wherever they still lie in
-    different components, so no pair is left that could join two.
-    """
-    chance = [F.struct(F.xxhash64("bucket", "node", F.lit(turn)), "node") for turn in range(2)]
-    picks = [F.max(F.struct("company", "node")), *map(F.min, chance), *map(F.max, chance)]
-    stars = tables.keep("stars", members.groupBy("bucket").agg(F.array(*(pick["node"] for pick in picks)).alias("centres"))
+
+def _joined(groups: DataFrame, links: DataFrame, tables: WorkTables, name: str) -> DataFrame:
+    """``groups`` after the components ``a`` and ``b`` of each link became one."""
+    merged = components(links, tables, name)
+    roots = merged.select(F.col("node").alias("component"), F.col("component").alias("root"))
+    moved = groups.join(roots, "component", "left").select("node", F.coalesce("root", "component").alias("component"))
+    # The least node of a group is not listed in it, so no node is listed twice.
+    return tables.keep(f"{name}-groups", moved.unionByName(merged))
+
+
+def _linked(members: DataFrame, sets: DataFrame, tables: WorkTables, percent: int) -> DataFrame:
+    """Components of the nodes in ``members`` over all confirmed links within buckets. No pair within
+    a bucket is left untested that could join two components."""
+    def confirmed_across(pairs: DataFrame, name: str) -> DataFrame:
+        """Confirmed pairs of nodes, as links between their components."""
+        pairs = tables.keep(f"{name}-pairs", pairs.distinct())
+        ends = _confirmed(pairs.select("a", "b"), sets, percent).join(pairs, ["a", "b"])
+        return tables.keep(name, ends.select(F.greatest("a_group", "b_group").alias("a"), F.least("a_group", "b_group").alias("b")).distinct())
+
+    origin = F.max(F.struct("company", "node")).alias("origin")
+    origins = members.join(members.groupBy("bucket").agg(origin), "bucket").groupBy("node").agg(F.max("origin")["node"].alias("origin"))
+    first = origins.where("node != origin").select(F.greatest("node", "origin").alias("a"), F.least("node", "origin").alias("b")).distinct()
+    groups = tables.keep("first-groups", components(tables.keep("first-links", _confirmed(first, sets, percent)), tables, "first"))
+
+    apart = tables.keep("apart", _grouped(members, groups))
+    chance = [F.struct(F.xxhash64("bucket", "node", F.lit(turn)), "node", "component") for turn in range(2)]
+    picks = [F.max(F.struct("company", "node", "component")), *map(F.min, chance), *map(F.max, chance)]
+    stars = tables.keep("stars", apart.groupBy("bucket").agg(F.array(*(F.struct(pick["node"].alias("node"), pick["component"].alias("component"))
+                                                                       for pick in picks)).alias("centres"))
                         .select("bucket", F.explode(F.array_distinct("centres")).alias("centre")))
-    pairs = (members.join(stars, "bucket").where("node != centre")
-             .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct())
-    links = tables.keep("links", _confirmed(pairs, sets, percent))
-    groups = components(links, tables, "groups")
-
-    untested = (members.join(stars.withColumnRenamed("centre", "node"), ["bucket", "node"], "left_anti")
-                .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    split = (untested.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-             .where("least != most").select("bucket"))
+    pairs = apart.join(stars, "bucket").where("component != centre.component").select(
+        F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b"),
+        F.greatest("component", "centre.component").alias("a_group"), F.least("component", "centre.component").alias("b_group"))
+    groups = _joined(groups, confirmed_across(pairs, "star-links"), tables, "stars-joined")
+
+    untested = _grouped(apart.select("bucket", "node").join(stars.select("bucket", "centre.node"), ["bucket", "node"], "left_anti"), groups)
     sized = sets.select("node", F.size("shingles").alias("size"), "parity")
-    apart = tables.keep("apart", untested.join(split, "bucket").select("bucket", "node", "component").join(sized, "node"))
-    left, right = apart.alias("left"), apart.alias("right")
+    rest = tables.keep("rest", untested.join(sized, "node"))
+    left, right = rest.alias("left"), rest.alias("right")
     # Sets that share ``percent`` of their union differ in few hashes, so most pairs need no look at the full sets.
     differ = sum(F.bit_count(F.col("left.parity")[at].bitwiseXOR(F.col("right.parity")[at])) for at in range(PARITY_BITS // 64))
     across = left.join(right, (F.col("left.bucket") == F.col("right.bucket")) & (F.col("left.node") > F.col("right.node"))
                        & (F.col("left.component") != F.col("right.component"))
                        & (F.lit(100 + percent) * F.greatest(differ, F.abs(F.col("left.size") - F.col("right.size")))
                           <= F.lit(100 - percent) * (F.col("left.size") + F.col("right.size"))))
-    across = across.select(F.col("left.node").alias("a"), F.col("right.node").alias("b")).distinct()
-    more = tables.keep("more-links", _confirmed(across, sets, percent))
-    if more.isEmpty():
-        return groups
-    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return components(known.unionByName(more), tables, "joined-groups")
+    links = confirmed_across(across.select(F.col("left.node").alias("a"), F.col("right.node").alias("b"), F.col("left.component").alias("a_group"),
+                                           F.col("right.component").alias("b_group")), "last-links")
+    return groups if links.isEmpty() else _joined(groups, links, tables, "last-joined")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:

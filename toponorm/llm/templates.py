@@ -1,9 +1,10 @@
 """Removal of boilerplate lines that recur across documents, by a tree of line templates.
 
-A line's way through the tree is fixed: its number of words, then its first words. In the leaf
-it joins the template that it shares most words with, or founds one; where they differ, the
-template gets a variable field. Words with digits are variable from the start. So "Page 3 of 12"
-and "Page 8 of 40" are one template, whatever the numbers.
+A line's way through the tree is fixed: its number of words, then its first words without
+digits. In the leaf it joins the template that it shares most of its other words with, or founds one;
+where they differ, the template gets a variable field. Words with digits are variable from the
+start. So "Page 3 of 12" and "Page 8 of 40" are one template, whatever the numbers. A template with variable
+fields needs enough fixed words beside them: rows of numbers have nothing in common.
 
 A template is boilerplate if it recurs in documents that are otherwise different. Copies of one
 document also share their lines, so a group of copies counts as one document, however many
@@ -29,6 +30,7 @@ from toponorm.llm.worktables import WorkTables
 DEPTH = 3
 SIMILAR = 0.7
 LEAST_DOCUMENTS = 5
+LEAST_FIXED = 2
 # Looser than for removing copies: heavily edited copies must not count as different documents.
 COPY_PERCENT = 50
 
@@ -56,9 +58,12 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             heads = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
             sizes = np.diff(np.append(heads, len(starts)))
             leaf = mix(sizes.astype(np.uint64))
+            fixed = np.append(np.flatnonzero(words), len(words))
+            lead = np.searchsorted(fixed, heads)
             for place in range(DEPTH):
-                at = np.minimum(heads + place, len(words) - 1)
-                leaf = np.where(sizes > place, mix(leaf + words[at] + np.uint64(place + 1)), leaf)
+                at = fixed[np.minimum(lead + place, len(fixed) - 1)]
+                word = words[np.minimum(at, len(words) - 1)]
+                leaf = np.where(at < heads + sizes, mix(leaf + word + (at - heads + 1).astype(np.uint64)), leaf)
             codes = np.maximum(words >> np.uint64(48), words > 0).astype(np.uint16)
             places = mix((np.arange(len(words)) - np.repeat(heads, sizes)).astype(np.uint64) + np.uint64(1))
             form_key = mix(np.add.reduceat(mix(words + places), heads) ^ leaf)
@@ -74,7 +79,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Leaf:
-    """The templates of lines with one number of words and the same first words."""
+    """The templates of lines with one number of words and the same first words without digits."""
 
     def __init__(self, words: int):
         self.templates = np.zeros((16, words), np.uint16)
@@ -84,9 +89,13 @@ class Leaf:
         """The template that the line joins."""
         count = len(self.support)
         if count:
-            equal = (self.templates[:count] == form).sum(axis=1)
-            best = int(equal.argmax())
-            if equal[best] >= SIMILAR * len(form):
+            known, lead = self.templates[:count], min(DEPTH, np.count_nonzero(form))
+            # All lines of a leaf have the leading words in common, so these say nothing.
+            equal = ((known == form) & (form != 0)).sum(axis=1) - lead
+            fixed = ((known != 0) | (form != 0)).sum(axis=1) - lead
+            likeness = np.where(fixed > 0, equal / np.maximum(fixed, 1), 1.0)
+            best = int(likeness.argmax())
+            if likeness[best] >= SIMILAR:
                 self.templates[best][self.templates[best] != form] = 0
                 self.support[best] += times
                 return best
@@ -96,6 +105,11 @@ class Leaf:
         self.support.append(times)
         return count
 
+    def recurs(self, at: int) -> bool:
+        """Whether enough lines have a template, and it has enough words of its own."""
+        words, fixed = self.templates.shape[1], np.count_nonzero(self.templates[at])
+        return self.support[at] >= LEAST_DOCUMENTS and (fixed == words or fixed >= max(LEAST_FIXED, words / 2))
+
 
 def _grow_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["form_key", "template"]
@@ -105,7 +119,7 @@ def _grow_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return []
         tree = Leaf(len(rows[0][1]) // 2)
         joined = [(key, tree.join(np.frombuffer(form, np.uint16), times)) for key, form, times in rows]
-        return [(key, int(np.int64(leaf) ^ np.int64(at))) for key, at in joined if tree.support[at] >= LEAST_DOCUMENTS]
+        return [(key, int(np.int64(leaf) ^ np.int64(at))) for key, at in joined if tree.recurs(at)]
 
     current, rows, out = None, [], []
     for batch in batches:
