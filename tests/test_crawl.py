@@ -69,3 +69,9 @@ def test_retry_list(spark):
     # delta's page 2 is cut short but still has a card, so the crawl goes on to page 3.
     assert got == [("beta", 2, "http_status"), ("delta", 2, "truncated"), ("delta", 3, "not_fetched"),
                    ("gamma", 1, "http_status"), ("unknown", 1, "not_fetched")]
+
+
+def test_ignores_page_numbers_that_are_none(spark):
+    rows = [("alpha", number, 0, 200, page(1)) for number in ("1", "01", "0", "99999999999", "2")]
+    pages = crawl.directory_pages(pages_frame(spark, rows), TEMPLATE)
+    assert sorted((r.slug, r.page) for r in pages.collect()) == [("alpha", 1), ("alpha", 2)]

@@ -139,3 +139,11 @@ def test_encoders_inside_both_strategies(spark):
         found = nearest(q, c, query_cols=["qid"], query_vector="text", candidate_vector="name", strategy=strategy,
                         cell_rows=3, query_encoder=trigram_vector_py, candidate_encoder=trigram_vector_py)
         assert {r.qid: r.key for r in found.collect()} == want
+
+
+def test_no_candidates_match_nothing(spark):
+    queries = spark.createDataFrame([("a", [1.0, 2.0]), ("b", None)], "text string, embedding array<double>")
+    none = spark.createDataFrame([], "key string, embedding array<double>")
+    for metric in ("l2", "cosine"):
+        found = nearest(queries, none, query_cols=["text"], metric=metric)
+        assert sorted(map(tuple, found.collect())) == [("a", None, None, None), ("b", None, None, None)]

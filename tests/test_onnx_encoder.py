@@ -84,3 +84,27 @@ def test_onnx_encoder_pools_and_normalises(spark, scratch):
     assert rows[None] is None
     for t in texts:
         assert np.allclose(rows[t], expected(t), atol=1e-6)
+
+
+def test_normalize_places_uses_the_configured_model(spark, sf0001, scratch):
+    pytest.importorskip("onnxruntime")
+    pytest.importorskip("tokenizers")
+    from toponorm.plans import places
+    from toponorm.sources import store
+
+    os.makedirs(f"{scratch}/model")
+    write_tiny_model(f"{scratch}/model")
+    settings = {"toponorm.encoder.modelDir": f"{scratch}/model", "toponorm.encoder.id": "tiny"}
+    locations = {name: f"{scratch}/{name}" for name in ("output", "city_dictionary_location", "neighborhood_dictionary_location", "key_store_location")}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = places.normalize_places(spark, sf0001, **locations).collect()
+        assert rows and all(r.cidade_estimada is not None for r in rows)
+        batches = store.committed_batches(spark, locations["key_store_location"])
+        assert batches
+        places.normalize_places(spark, sf0001, **locations)
+        assert store.committed_batches(spark, locations["key_store_location"]) == batches
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

@@ -75,3 +75,13 @@ def test_properties_match_python(spark, values):
         assert t.isascii()
         assert lk == value.lower().rstrip()
     assert run(spark, titled, text.ascii_title("value")) == titled
+
+
+def test_top_city_values_have_no_fixed_number(spark, scratch):
+    from toponorm.plans import text_jobs
+
+    rows = spark.range(40_000).selectExpr("id as row_id", "if(id % 8 = 0, concat('rare ', id), concat('city ', id % 40)) as cidade")
+    rows.write.parquet(f"{scratch}/property_listings.parquet")
+    got = {r.cidade: r.n_rows for r in text_jobs.approx_top_city_values(spark, scratch).collect()}
+    assert set(got) == {f"city {at}" for at in range(40) if at % 8}
+    assert all(abs(count - 1000) <= 200 for count in got.values())
