@@ -18,6 +18,7 @@ array; what the rest adds is found by a join.
 from __future__ import annotations
 
 import functools
+import gc
 import json
 import re
 from collections.abc import Iterator
@@ -179,6 +180,13 @@ def _aligner(a_path: str, b_path: str) -> Aligner:
     return Aligner(a_path, b_path)
 
 
+def _free_words() -> None:
+    """Let go of the words that earlier tasks of this Python worker kept."""
+    _aligner.cache_clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def _lists(counts: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
     ends = pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32))
     return [pa.ListArray.from_arrays(ends, pa.array(column)) for column in columns]
@@ -210,6 +218,7 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of a task's documents link each pair, added up before they leave the task."""
+    _free_words()
     held, size = [], 0
 
     def sent() -> pa.RecordBatch:
@@ -232,6 +241,7 @@ def _weigh(table, width: int, exact: bool):
     """Add up the counts of each text's pairs. A pair outside ``table`` is linked by one document
     if ``exact``; otherwise it is listed for a join."""
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _free_words()
         keys, counts, best = table.value
         for batch in (whole.slice(first, STRETCH_ROWS) for whole in batches for first in range(0, whole.num_rows, STRETCH_ROWS)):
             pairs, times = (batch.column(name).flatten().to_numpy() for name in ("pairs", "times"))
