@@ -239,22 +239,24 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _weigh(table, width: int, exact: bool):
     """Add up the counts of each text's pairs. A pair outside ``table`` is linked by one document
-    if ``exact``; otherwise it is listed for a join."""
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _free_words()
+    if ``exact``; otherwise it is listed for a join. Only the pairs go to Python, not the texts."""
+    def part(pair_lists: pa.ListArray, time_lists: pa.ListArray) -> pa.StructArray:
         keys, counts, best = table.value
-        for batch in (whole.slice(first, STRETCH_ROWS) for whole in batches for first in range(0, whole.num_rows, STRETCH_ROWS)):
-            pairs, times = (batch.column(name).flatten().to_numpy() for name in ("pairs", "times"))
-            owner = np.repeat(np.arange(batch.num_rows), batch.column("pairs").value_lengths().to_numpy())
-            at = np.searchsorted(keys[:-1], pairs)
-            listed = keys[at] == pairs
-            docs = np.where(listed, counts[at], int(exact))
-            sums = [np.bincount(owner, times * x, batch.num_rows).astype(np.int64) for x in ((docs == best[pairs // width]) & (docs > 0), docs)]
-            rest = np.zeros(len(pairs), bool) if exact else ~listed
-            kept = ["row", *COUNTS, "groups"]
-            yield pa.RecordBatch.from_arrays(
-                [*map(batch.column, kept), *map(pa.array, sums), *_lists(np.bincount(owner[rest], minlength=batch.num_rows), pairs[rest], times[rest])],
-                names=[*kept, "n_best", "count_sum", "pairs", "times"])
+        pairs, times, rows = pair_lists.flatten().to_numpy(), time_lists.flatten().to_numpy(), len(pair_lists)
+        owner = np.repeat(np.arange(rows), pair_lists.value_lengths().to_numpy())
+        at = np.searchsorted(keys[:-1], pairs)
+        listed = keys[at] == pairs
+        docs = np.where(listed, counts[at], int(exact))
+        sums = [np.bincount(owner, times * x, rows).astype(np.int64) for x in ((docs == best[pairs // width]) & (docs > 0), docs)]
+        rest = np.zeros(len(pairs), bool) if exact else ~listed
+        return pa.StructArray.from_arrays([*map(pa.array, sums), *_lists(np.bincount(owner[rest], minlength=rows), pairs[rest], times[rest])],
+                                          names=["n_best", "count_sum", "pairs", "times"])
+
+    @F.arrow_udf("n_best long, count_sum long, pairs array<long>, times array<int>")
+    def weigh(pairs: pa.Array, times: pa.Array) -> pa.Array:
+        _free_words()
+        starts = range(0, max(1, len(pairs)), STRETCH_ROWS)
+        return pa.concat_arrays([part(pairs.slice(at, STRETCH_ROWS), times.slice(at, STRETCH_ROWS)) for at in starts])
     return weigh
 
 
@@ -299,7 +301,8 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str, carry: list[str]
     table = spark.sparkContext.broadcast((np.append(common["pair"].to_numpy(), -1), np.append(common["docs"].to_numpy(), 0), best))
 
     out = ["row", *COUNTS, "n_best", "count_sum", "groups"]
-    weighed = aligned.mapInArrow(_weigh(table, width, exact), f"{schema}, n_best long, count_sum long{lists}")
+    weighed = (aligned.withColumn("sums", _weigh(table, width, exact)("pairs", "times"))
+               .select("row", *COUNTS, "groups", "sums.*"))
     if exact:
         return weighed.select(*out)
     weighed = tables.keep("weighed", weighed.withColumn("number", F.monotonically_increasing_id()))
