@@ -98,7 +98,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of each text and its edited text, and near copies found through them."""
-    found = with_near_copies(fingerprint_documents(_documents(spark, data_dir)))
+    docs = _documents(spark, data_dir)
+    found = with_near_copies(fingerprint_documents(docs), docs).drop("text_key")
     return found.withColumns({name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")}).select(
         "doc_id", *(name for name in found.columns if name != "doc_id"))
 
