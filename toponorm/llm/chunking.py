@@ -1,12 +1,17 @@
 """Removal of repeated passages by content-defined chunks.
 
-A gear hash rolls over the bytes of a text, and a chunk ends where the hash of the last 32
+A gear hash rolls over the bytes of a text, and a chunk ends where the hash of the last 16
 bytes is small. An insertion so moves only the cuts next to it, and a passage shared by two
-texts falls into the same chunks in both, wherever it stands. A chunk whose digest starts
-earlier in the corpus (smaller ``doc_id``, or earlier in the same text) is a repeat.
+texts falls into the same chunks in both, wherever it stands.
 
-Only digests are shuffled. Their first holders are plain minima, which Spark combines before
-the shuffle, and only the rows of repeated chunks go on to the texts.
+The chunks are short, so that a passage of 150 bytes holds several, and a single one says
+little: in a large corpus most phrases of a few words stand somewhere earlier. The unit that is
+compared is therefore a *stretch*: a chunk with those after it, up to the first cut at 100 bytes
+or more. A stretch whose digest starts earlier in the corpus (smaller ``doc_id``, or earlier in
+the same text) is a repeat as a whole, never one put together from several texts.
+
+Only digests are shuffled at first, with two numbers that tell whether there are several;
+places follow for the repeated ones alone.
 """
 
 from __future__ import annotations
@@ -22,34 +27,35 @@ from toponorm.llm.bytetext import mix, stretches, utf8_column, word_hashes
 from toponorm.llm.spans import without_spans
 from toponorm.llm.worktables import WorkTables
 
-MEAN_CHUNK = 32
-LEAST_RUN = 100
-ROLL = 32
+MEAN_CHUNK = 16
+LEAST_STRETCH = 100
+ROLL = 16
 LAST_ID = np.iinfo(np.int64).max
 
-CHUNKS = "row_key long, doc_id long, start long, stop long, digest long"
+STRETCHES = "row_key long, doc_id long, start long, stop long, digest long"
 
-_GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
+_GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The gear hash of the (up to) 32 bytes that end at each position: each byte shifts the
+    """The gear hash of the (up to) 16 bytes that end at each position: each byte shifts the
     hash by one bit and adds its random number. Computed by doubling the reach."""
     hashes = _GEAR[data]
     reach = 1
     while reach < ROLL and reach < len(data):
         longer = hashes.copy()
-        longer[reach:] += hashes[:-reach] << np.uint32(reach)
+        longer[reach:] += hashes[:-reach] << np.uint16(reach)
         hashes, reach = longer, 2 * reach
     return hashes
 
 
 def chunk_bounds(data: np.ndarray, bounds: np.ndarray, mean: int = MEAN_CHUNK) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the chunks of the texts at ``bounds``. Cuts fall between characters,
-    and none within the first 32 bytes of a text, where the hash still reaches beyond it."""
+    and none within the first 16 bytes of a text, where the hash still reaches beyond it."""
     if len(data) == 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    cut = gear_hashes(data) < np.uint32((1 << 32) // mean)
+    cut = gear_hashes(data) < np.uint16((1 << 16) // mean)
     cut[:-1] &= (data[1:] & 0xC0) != 0x80
     starts = bounds[:-1][np.diff(bounds) > 0]
     for start in starts.tolist():
@@ -59,25 +65,44 @@ def chunk_bounds(data: np.ndarray, bounds: np.ndarray, mean: int = MEAN_CHUNK) -
     return np.concatenate(([0], ends[:-1])), ends
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def chunk_stretches(data: np.ndarray, bounds: np.ndarray, least: int = LEAST_STRETCH) -> tuple[np.ndarray, ...]:
+    """The stretch of each chunk that has one: the text's number, start, end and digest. It ends at the
+    first cut that is ``least`` bytes or more from its start; texts do not run into each other.
+
+    A digest is a polynomial in the hashes of the chunks, taken from sums over all of them, so
+    overlapping stretches cost no more than the chunks."""
+    starts, ends = chunk_bounds(data, bounds)
+    text = np.searchsorted(bounds, starts, side="right") - 1
+    last = np.searchsorted(ends, starts + least)
+    first = np.flatnonzero(starts + least <= bounds[text + 1])
+    last = last[first]
+    powers = np.full(len(starts) + 1, _FACTOR, np.uint64)
+    inverse = np.full(len(starts) + 1, pow(_FACTOR, -1, 1 << 64), np.uint64)
+    powers[0] = inverse[0] = 1
+    sums = np.zeros(len(starts) + 1, np.uint64)
+    np.cumsum(word_hashes(data, starts, ends, lower=False) * np.multiply.accumulate(powers)[:-1], out=sums[1:])
+    digests = mix((sums[last + 1] - sums[first]) * np.multiply.accumulate(inverse)[first])
+    return text[first], starts[first], ends[last], digests.view(np.int64)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = utf8_column(batch)
         keys, ids = batch.column("row_key").to_numpy(), batch.column("place").to_numpy()
         for first, last in stretches(bounds):
             part, own = data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
-            starts, ends = chunk_bounds(part, own)
-            text = np.searchsorted(own, starts, side="right") - 1
-            digests = word_hashes(part, starts, ends, lower=False).view(np.int64)
+            text, starts, stops, digests = chunk_stretches(part, own)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (keys[first + text], ids[first + text], starts - own[text], ends - own[text], digests)],
+                [pa.array(x) for x in (keys[first + text], ids[first + text], starts - own[text], stops - own[text], digests)],
                 names=["row_key", "doc_id", "start", "stop", "digest"])
 
 
-def remove_repeated_chunks(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Each document's text without passages that start earlier in the corpus.
 
-    Chunks are about 32 bytes long; repeated ones are removed where they follow one another for
-    ``least_run`` bytes or more, so chance repeats of a few words stay. Returns ``doc_id``,
+    What is removed consists of stretches of 100 bytes or more that each stand earlier as a whole. A
+    repeated passage keeps the bytes before its first cut and after its last, about 30 and 15; one
+    of under some 150 bytes may have too few cuts and stay. Returns ``doc_id``,
     ``kept`` (the remaining UTF-8 bytes, cut between characters) and ``removed`` (the runs taken
     out, as byte positions).
 
@@ -87,12 +112,15 @@ def remove_repeated_chunks(docs: DataFrame, least_run: int = LEAST_RUN) -> DataF
     """
     tables = WorkTables(docs.sparkSession, "chunks")
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    chunks = tables.keep("chunks", source.withColumn("place", F.coalesce("doc_id", F.lit(LAST_ID)))
-                         .mapInArrow(_chunks, CHUNKS))
+    found = tables.keep("stretches", source.withColumn("place", F.coalesce("doc_id", F.lit(LAST_ID)))
+                        .mapInArrow(_stretches, STRETCHES))
+    mark = F.xxhash64("row_key", "start")
+    several = (found.groupBy("digest").agg(F.min(mark).alias("least"), F.max(mark).alias("greatest"))
+               .where("least != greatest").select("digest"))
+    repeated = tables.keep("repeated", found.join(several, "digest"))
     where = F.struct("doc_id", "start")
-    owners = tables.keep("owners", chunks.groupBy("digest").agg(F.min(where).alias("first"), F.max(where).alias("last"))
-                         .where("first != last").select("digest", "first"))
-    repeats = tables.keep("repeats", chunks.join(owners, "digest").where(where > F.col("first"))
+    firsts = repeated.groupBy("digest").agg(F.min(where).alias("first"))
+    repeats = tables.keep("repeats", repeated.join(firsts, "digest").where(where > F.col("first"))
                           .select("row_key", "start", "stop"))
-    tables.drop("chunks", "owners")
-    return without_spans(source, repeats, least_run)
+    tables.drop("stretches", "repeated")
+    return without_spans(source, repeats)
