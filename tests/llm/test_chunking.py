@@ -17,17 +17,10 @@ def test_gear_hash_rolls():
         assert got[at] == rolling
 
 
-def chunks(text: bytes) -> list[bytes]:
-    starts, ends = chunk_bounds(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
-    return [text[a:b] for a, b in zip(starts, ends)]
-
-
 def stretches_of(text: bytes) -> list[tuple[int, int]]:
-    """Each chunk start with the first cut at 100 bytes or more from it."""
-    cuts = [0]
-    for chunk in chunks(text):
-        cuts.append(cuts[-1] + len(chunk))
-    return [(a, next(b for b in cuts if b >= a + 100)) for a in cuts if a + 100 <= len(text)]
+    """From each chunk that begins a stretch to the first cut at 100 bytes or more."""
+    starts, ends, leads = (x.tolist() for x in chunk_bounds(np.frombuffer(text, np.uint8), np.array([0, len(text)])))
+    return [(a, next(b for b in ends if b >= a + 100)) for a, lead in zip(starts, leads) if lead and a + 100 <= len(text)]
 
 
 def test_removes_what_starts_earlier(spark, documents):
