@@ -6,9 +6,11 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from toponorm.plans import update_jobs
-from toponorm.sources import store
+from toponorm.plans.common import CITY_KIND, stored_keys, stored_text_vectors
+from toponorm.sources import store, tables
 
 LISTINGS = "row_id long, id long, updated_at timestamp, status long, preco double, cidade string"
 NAMES = ["ana", "bela", "caxias", "doze", "elo", "fama", "gota", "hora"]
@@ -123,3 +125,24 @@ def test_applies_dictionaries(spark, scratch, seed):
         batches = store.committed_batches(spark, f"{scratch}/listings")
         assert update_jobs.apply_dictionary(spark, entries(new), texts, keys, scratch).count() == 0
         assert store.committed_batches(spark, f"{scratch}/listings") == batches
+
+
+def test_neighborhoods_of_new_cities_join_the_dictionary(spark, sf001, scratch):
+    listings, pages = tables.read_listings(spark, sf001), tables.read_pages(spark, sf001)
+    vectors, keys = stored_text_vectors(spark, sf001), stored_keys(spark, sf001, CITY_KIND)
+    middle = listings.selectExpr("percentile_approx(row_id, 0.01)").first()[0]
+
+    def grow(part, read, name):
+        table = update_jobs.grow_neighborhoods(spark, part, read, vectors, keys, f"{scratch}/{name}")
+        return {r.name: r.city for r in table.collect()}
+
+    early = grow(listings.where(F.col("row_id") <= middle), pages, "grown")
+    known = [r.slug for r in spark.read.parquet(f"{scratch}/grown/*").select(F.translate("city", " ", "-").alias("slug")).distinct().collect()]
+    # Pages of known cities are not read again: the result is the same without them.
+    others = pages.where(~F.regexp_extract("url", "/mg/([^/]+)/", 1).isin(known))
+    later = grow(listings.where(F.col("row_id") > middle), others, "grown")
+    assert 0 < len(early) < len(later)
+    assert later == grow(listings, pages, "at-once")
+    batches = len(store.committed_batches(spark, f"{scratch}/grown"))
+    assert grow(listings, pages, "grown") == later
+    assert len(store.committed_batches(spark, f"{scratch}/grown")) == batches

@@ -80,6 +80,17 @@ def directory_pages(pages: DataFrame, template: str) -> DataFrame:
     return reused(with_problem.withColumn("n_cards", F.size("cards").cast("int")).drop("html"))
 
 
+def page_fetches(pages: DataFrame, template: str) -> DataFrame:
+    """Every fetch of a directory page, older ones included: ``slug``, ``page``, ``fetched_at`` and
+    ``has_cards``. Other URLs and fetches without a time are left out. Works on a stream too."""
+    pattern = url_pattern(template)
+    found = (pages.where(F.col("url").rlike(pattern) & F.col("fetched_at").isNotNull())
+             .select(F.regexp_extract("url", pattern, 1).alias("slug"),
+                     F.regexp_extract("url", pattern, 2).try_cast("int").alias("page"), "fetched_at", "html"))
+    has_cards = F.coalesce(F.size(page_cards(F.col("html"))) > 0, F.lit(False))
+    return found.where("page is not null").select("slug", "page", "fetched_at", has_cards.alias("has_cards"))
+
+
 def first_gap(pages: DataFrame) -> DataFrame:
     """Per slug present in ``pages`` (slug, page, n_cards): ``k``, the first page that is
     missing or has no cards."""

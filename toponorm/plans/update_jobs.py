@@ -1,24 +1,33 @@
 """Keeping matched listings current without matching them all again.
 
 ``merge_load`` brings a later export into a stored table with one row for each listing;
-``apply_dictionary`` carries a changed city dictionary into listings that were matched before. Both
-replace the stored table in one commit, and repeating either changes nothing.
+``apply_dictionary`` carries a changed city dictionary into listings that were matched before;
+``grow_neighborhoods`` adds the neighborhoods of cities that are new in the listings. Each changes its
+stored table in one commit, and repeating it changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from toponorm.functions import text
-from toponorm.operators import cleaning
+from toponorm.operators import cleaning, crawl
 from toponorm.operators.joins import lookup_join, reused
 from toponorm.operators.nearest import TIE_DECIMALS, nearest
+from toponorm.plans.common import DIRECTORY_URL_TEMPLATE
 from toponorm.plans.matching_jobs import attach_matches, listing_texts, match_texts
 from toponorm.sources import store
 
 LISTING_COLUMNS = ("row_id", "updated_at", "status", "preco", "cidade")
 
+PUBLISHED_SCHEMA = T.StructType([
+    T.StructField("city", T.StringType()),
+    T.StructField("first_row", T.LongType()),
+    T.StructField("name", T.StringType()),
+])
+
 
 def _is_later(left: str, right: str):
     """Whether one time is strictly later than another; no time is the earliest."""
@@ -124,3 +133,34 @@ def apply_dictionary(spark: SparkSession, dictionary: DataFrame, vectors: DataFr
     store.commit(entries.select("key", "value"), f"{location}/entries")
     return (joined.where(F.col("new").isNotNull() & ~F.col("city").eqNullSafe(F.col("new.city")))
             .select("row_id", F.col("city").alias("old_city"), F.col("new.city").alias("new_city")))
+
+
+def stored_neighborhoods(spark: SparkSession, location: str) -> DataFrame:
+    """The dictionary that ``grow_neighborhoods`` keeps at ``location``: each ``name`` with the ``city``
+    that publishes it; of several, the one that came last in the listings."""
+    published = store.read_appended(spark, location, PUBLISHED_SCHEMA).where("name is not null")
+    return published.groupBy("name").agg(text.title_letters(F.max_by("city", "first_row")).alias("city"))
+
+
+def grow_neighborhoods(spark: SparkSession, listings: DataFrame, pages: DataFrame, vectors: DataFrame, keys: DataFrame,
+                       location: str, template: str = DIRECTORY_URL_TEMPLATE) -> DataFrame:
+    """Add the neighborhoods of cities that are new in ``listings`` to the dictionary at ``location``;
+    return the dictionary (``name``, ``city``).
+
+    Stored are the names that each city publishes, and cities that publish none, so no city is read
+    twice: only the pages of new ones are parsed, and only their names are written, in one commit. Later
+    listings with greater ``row_id`` so give the dictionary that one build over all listings would give; a known
+    city keeps its place. Test listings and rows without a city that can be matched are left out."""
+    usable = cleaning.exclude_ids(listings).select("row_id", "cidade")
+    matches = match_texts(listing_texts(usable, "cidade"), vectors, keys)
+    cities = (attach_matches(usable, "cidade", matches, "city").where("city is not null")
+              .groupBy("city").agg(F.min("row_id").alias("first_row")))
+    known = store.read_appended(spark, location, PUBLISHED_SCHEMA).select("city").distinct()
+    new = reused(cities.join(known, "city", "left_anti").withColumn("slug", text.key_to_slug("city")))
+    if not new.isEmpty():
+        slug = F.regexp_extract("url", crawl.url_pattern(template), 1)
+        own = lookup_join(pages.withColumn("slug", slug), new.select("slug").distinct(), "slug", how="inner").drop("slug")
+        names = (crawl.page_names(crawl.readable_pages(crawl.directory_pages(own, template)))
+                 .where("name is not null").select("slug", "name").distinct())
+        store.commit(new.join(names, "slug", "left").select("city", "first_row", "name"), location)
+    return stored_neighborhoods(spark, location)

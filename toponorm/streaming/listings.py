@@ -20,8 +20,6 @@ stop. The same code runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +31,8 @@ from toponorm.plans.cleaning_jobs import CLEAN_COLUMNS
 from toponorm.plans.common import CITY_KIND, stored_keys, stored_text_vectors
 from toponorm.plans.matching_jobs import MATCH_SCHEMA, match_texts
 from toponorm.session import data_job_dir
-from toponorm.sources import store, tables
+from toponorm.sources import store
+from toponorm.streaming.arrivals import run_available, table_stream
 
 CLEAN_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()),
@@ -56,24 +55,8 @@ COUNTS_SCHEMA = T.StructType([
 
 
 def listing_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The listings table read as a stream of arriving files, with the declared schema.
-
-    A table stored as a folder of part files is streamed as it is; a table stored as a
-    single file is streamed from its folder, filtered to that file's name.
-    """
-    path = tables.table_path(data_dir, "property_listings")
-    reader = spark.readStream.schema(tables.LISTINGS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, hpath = store._hadoop_fs(spark, path)
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
-    return reader.parquet(path)
-
-
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    """The listings table read as a stream of arriving files, with the declared schema."""
+    return table_stream(spark, data_dir, "property_listings", max_files_per_trigger)
 
 
 def stream_clean_records(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -93,7 +76,7 @@ def stream_clean_records(spark: SparkSession, data_dir: str, output: str | None
         finally:
             batch.unpersist()
 
-    _run(listing_stream(spark, data_dir).writeStream.foreachBatch(write_batch), checkpoint)
+    run_available(listing_stream(spark, data_dir).writeStream.foreachBatch(write_batch), checkpoint)
     return store.read_appended(spark, output, CLEAN_SCHEMA)
 
 
@@ -118,7 +101,7 @@ def stream_normalize_cities(spark: SparkSession, data_dir: str, output: str | No
     stream = listing_stream(spark, data_dir).select("row_id", "cidade")
     enriched = _with_city_key(spark, data_dir, stream, titled=True).select(
         "row_id", "cidade", F.col("_key").alias("cidade_estimada"))
-    _run(enriched.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+    run_available(enriched.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
     return spark.read.schema(enriched.schema).parquet(output)
 
 
@@ -136,5 +119,5 @@ def stream_city_counts(spark: SparkSession, data_dir: str, output: str | None =
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         store.commit_once(batch, output, f"{batch_id:012d}")
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
     return store.read_snapshot(spark, output, COUNTS_SCHEMA)
