@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from toponorm.plans import cleaning_jobs
-from toponorm.sources import tables
+from toponorm.sources import store, tables
 from toponorm.streaming import listings as streams
 
 OTHER_TABLES = ("municipality_payloads", "neighborhood_pages", "key_vectors", "text_vectors")
@@ -67,6 +67,17 @@ def test_stream_city_counts_resume_without_double_counting(spark, sf0001, scratc
     assert counts == {r.key: r["count"] for r in joined.collect()}
 
 
+def test_files_that_arrived_together_are_counted_together(spark, sf0001, scratch):
+    data = os.path.join(scratch, "data")
+    deliver = arriving_tables(spark, sf0001, data)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    deliver("a")
+    deliver("b")
+    counts = streams.stream_city_counts(spark, data, out, ckpt)
+    assert sum(r.n_rows for r in counts.collect()) == tables.read_listings(spark, sf0001).count()
+    assert len(store.committed_batches(spark, out)) == 1
+
+
 def test_stream_normalize_cities_writes_each_row_once(spark, sf0001, scratch):
     data = os.path.join(scratch, "data")
     deliver = arriving_tables(spark, sf0001, data)

@@ -89,7 +89,13 @@ def score_top_k(queries: np.ndarray, valid: np.ndarray, cands: np.ndarray, k: in
         stop = min(n, start + step)
         block = queries[start:stop]
         gram = block @ cands.T
-        if metric == "l2":
+        if metric == "l2" and kk == 1:
+            # Half the squared distance but for the query's own norm orders candidates alike, in few passes.
+            q_sq = np.einsum("ij,ij->i", block, block)
+            part = np.subtract(c_sq / 2, gram, out=gram)
+            best = np.sqrt(np.maximum(q_sq + 2.0 * part.min(axis=1), 0.0))
+            shortlist = part <= (((best + SHORTLIST_TOLERANCE) ** 2 - q_sq) / 2)[:, None]
+        elif metric == "l2":
             q_sq = np.einsum("ij,ij->i", block, block)
             approx = np.sqrt(np.maximum(q_sq[:, None] + c_sq[None, :] - 2.0 * gram, 0.0))
             kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]

@@ -32,7 +32,7 @@ from toponorm.plans.common import CITY_KIND, stored_keys, stored_text_vectors
 from toponorm.plans.matching_jobs import MATCH_SCHEMA, match_texts
 from toponorm.session import data_job_dir
 from toponorm.sources import store
-from toponorm.streaming.arrivals import run_available, table_stream
+from toponorm.streaming.arrivals import MAX_BYTES_PER_TRIGGER, run_available, table_stream
 
 CLEAN_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()),
@@ -54,9 +54,9 @@ COUNTS_SCHEMA = T.StructType([
 ])
 
 
-def listing_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def listing_stream(spark: SparkSession, data_dir: str, max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
     """The listings table read as a stream of arriving files, with the declared schema."""
-    return table_stream(spark, data_dir, "property_listings", max_files_per_trigger)
+    return table_stream(spark, data_dir, "property_listings", max_bytes_per_trigger)
 
 
 def stream_clean_records(spark: SparkSession, data_dir: str, output: str | None = None,
