@@ -52,6 +52,21 @@ def test_same_records_for_any_blocks(spark, scratch, blocks, size, indent, count
         assert spark.read.text(path).rdd.getNumPartitions() > 20
 
 
+def test_array_that_goes_on_in_further_files(spark, scratch, blocks):
+    blocks(500)
+    records = made_up_records(7, 50)
+    lines = json.dumps(records, indent=1, ensure_ascii=False).splitlines(keepends=True)
+    cuts = [0, 1, 20, 21, 90, len(lines)]
+    for part, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        path = write(f"{scratch}/in", f"part-{part}.json", "".join(lines[low:high]))
+    assert {r.position: json.loads(r.record) for r in array_records(spark, path).collect()} == dict(enumerate(records))
+    for missing in ("part-4.json", "part-0.json"):
+        rest = [write(f"{scratch}/without-{missing}", f"part-{part}.json", "".join(lines[low:high]))
+                for part, (low, high) in enumerate(zip(cuts, cuts[1:])) if missing != f"part-{part}.json"]
+        with pytest.raises(ValueError, match="cut off"):
+            array_records(spark, rest[0])
+
+
 def test_imports_columns_and_types(spark, scratch, blocks):
     blocks(50)
     records = [{"id": 1, "preco": 2.5, "position": "x"}, {}, {"id": None, "tags": [], "at": {"cep": None, "rua": "a}\"{"}}, {"tags": ["b"]}]
