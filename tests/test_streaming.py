@@ -90,6 +90,16 @@ def test_stream_normalize_cities_writes_each_row_once(spark, sf0001, scratch):
     assert len(rows) == len({r.row_id for r in rows}) == tables.read_listings(spark, sf0001).count()
 
 
+def test_cities_of_files_that_arrived_together_are_looked_up_once(spark, sf0001, scratch):
+    data = os.path.join(scratch, "data")
+    deliver = arriving_tables(spark, sf0001, data)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    deliver("a")
+    deliver("b")
+    assert streams.stream_normalize_cities(spark, data, out, ckpt).count() == tables.read_listings(spark, sf0001).count()
+    assert [name for name in os.listdir(os.path.join(ckpt, "commits")) if name.isdigit()] == ["0"]
+
+
 def test_stream_lookup_beyond_broadcast_limit(spark, sf0001, scratch):
     from toponorm.operators.joins import lookup_join
 
