@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import row_bag
-from toponorm.operators.joins import hot_keys, lookup_join
+from toponorm.operators.joins import fits_broadcast, hot_keys, lookup_join
 
 
 @pytest.fixture()
@@ -31,3 +31,9 @@ def test_same_rows_as_plain_join(skewed, how, limit):
     expected = big.join(small, "k", how)
     got = lookup_join(big, small, "k", how=how, limit=limit).select(*expected.columns)
     assert row_bag(got.collect()) == row_bag(expected.collect())
+
+
+def test_large_lookup_tables_are_not_sent_through_the_driver(spark):
+    texts = spark.range(400).select("id", F.repeat(F.lit("x"), F.lit(100_000)).alias("text"))
+    assert fits_broadcast(texts.limit(100))
+    assert not fits_broadcast(texts)
