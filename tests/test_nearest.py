@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from toponorm.operators import nearest as nearest_module
 from toponorm.operators.approximate import approx_nearest
 from toponorm.operators.nearest import nearest
 from toponorm.operators.similarity import pairs_within
@@ -147,3 +149,17 @@ def test_no_candidates_match_nothing(spark):
     for metric in ("l2", "cosine"):
         found = nearest(queries, none, query_cols=["text"], metric=metric)
         assert sorted(map(tuple, found.collect())) == [("a", None, None, None), ("b", None, None, None)]
+
+
+def test_many_cells_are_dealt_over_as_many_partitions(spark, monkeypatch):
+    points = spark.range(100).select(F.col("id").cast("string").alias("key"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("embedding"))
+    merge, partitions = nearest_module.merge_cells, []
+
+    def counted(local, *args):
+        partitions.append(local.rdd.getNumPartitions())
+        return merge(local, *args)
+
+    monkeypatch.setattr(nearest_module, "merge_cells", counted)
+    found = nearest_module.nearest(points.withColumnRenamed("key", "text"), points, query_cols=["text"], strategy="blocked", cell_rows=10)
+    assert all(r.text == r.key for r in found.collect())
+    assert partitions == [100]

@@ -267,6 +267,13 @@ def _nearest_broadcast(qs, cands, query_cols, key, order, k, metric, schema, que
     return qs.mapInPandas(score_partition, schema)
 
 
+def dealt_cells(cells: DataFrame, cell_cols: Sequence[str], n_cells: int) -> DataFrame:
+    """``cells`` in as many partitions as there are cells, so that a task's memory follows the size of
+    a cell and not their number."""
+    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cells.repartition(max(n_cells, partitions), *cell_cols)
+
+
 def score_cells(q_cells: DataFrame, c_cells: DataFrame, cell_cols: Sequence[str], query_cols: Sequence[str],
                 key: str, order: Sequence[str], k: int, metric: str) -> DataFrame:
     """Score every cell of a partition of the (query x candidate) space in one task each.
@@ -354,5 +361,7 @@ def _nearest_blocked(qs, cands, query_cols, key, order, k, metric, schema, n_can
                .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(cand_blocks - 1)))))
     c_cells = (cands.withColumn("_cb", F.pmod(F.xxhash64(key), F.lit(cand_blocks)).cast("int"))
                .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
-    local = score_cells(q_cells, c_cells, ["_qb", "_cb"], query_cols, key, order, k, metric)
+    cell_cols, n_cells = ["_qb", "_cb"], query_blocks * cand_blocks
+    local = score_cells(dealt_cells(q_cells, cell_cols, n_cells), dealt_cells(c_cells, cell_cols, n_cells), cell_cols,
+                        query_cols, key, order, k, metric)
     return merge_cells(local, query_cols, order, k, metric)

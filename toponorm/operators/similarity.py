@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from toponorm.operators.nearest import SHORTLIST_TOLERANCE, _as_matrix
+from toponorm.operators.nearest import SHORTLIST_TOLERANCE, _as_matrix, dealt_cells
 
 DEFAULT_BLOCK_ROWS = 20_000
 # Rows of a block compared at once: the distance matrix of a slice holds at most this many
@@ -71,5 +71,6 @@ def pairs_within(candidates: DataFrame, radius: float, *, key: str = "key", vect
                 out.append((lo, hi, dist))
         return pd.DataFrame(out, columns=["key_a", "key_b", "distance"])
 
+    left, right = (dealt_cells(side, ["_i", "_j"], blocks * (blocks + 1) // 2) for side in (left, right))
     return (left.groupBy("_i", "_j").cogroup(right.groupBy("_i", "_j"))
             .applyInPandas(score_cell, schema))
