@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter, defaultdict
+from glob import glob
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from toponorm.llm.alignment import Aligner, align_tokenizers
+from toponorm.llm.alignment import Aligner, _align, align_tokenizers
 from toponorm.llm.incidence import incidence, product
+from toponorm.llm.worktables import WorkTables, small_batches
 
 from .conftest import prose
 
@@ -102,3 +107,33 @@ def test_forgets_words_when_full(paths):
         text = prose(seed, 100)
         assert [ids.tolist() for ids, _ in aligner.encode([text])] == list(whole.encode(text))
         assert len(aligner.words[0]) < 200
+
+
+def test_memory_does_not_follow_the_batch(paths):
+    text = prose(1, 500)
+
+    def peak(texts: int) -> int:
+        batch = pa.RecordBatch.from_pydict({"row": range(texts), "text": [text] * texts})
+        tracemalloc.start()
+        next(_align(*paths, "int32")(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    peak(200)  # the vocabularies are read once
+    assert peak(10_000) < peak(200) + 5_000_000
+
+
+def test_long_rows_travel_in_small_batches_and_row_groups(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+
+    rows = spark.range(0, 3000, 1, 1).selectExpr("id", "sha2(string(id), 512) as text")
+    tables = WorkTables(spark, "test")
+    with small_batches(spark, 700):
+        assert [r.rows for r in rows.mapInArrow(sizes, "rows long").collect()] == [700, 700, 700, 700, 200]
+    assert [r.rows for r in rows.mapInArrow(sizes, "rows long").collect()] == [3000]
+    assert tables.keep("rows", rows, 50_000).count() == 3000
+    file, = glob(f"{tables.folder.removeprefix('file:')}/rows/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 3
